@@ -34,7 +34,7 @@ def _select_list(con, relation: str) -> str:
         if typ in ("DOUBLE", "FLOAT") or typ.startswith("DECIMAL"):
             out.append(f"round(CAST({q} AS DOUBLE), 6) AS {q}")
         elif typ in ("DOUBLE[]", "FLOAT[]"):
-            out.append(f"list_transform({q}, x -> round(CAST(x AS DOUBLE), 6)) AS {q}")
+            out.append(f"list_transform({q}, lambda x: round(CAST(x AS DOUBLE), 6)) AS {q}")
         elif typ in ("TIMESTAMP WITH TIME ZONE", "TIMESTAMP"):
             out.append(f"CAST({q} AS TIMESTAMPTZ) AS {q}")
         else:
