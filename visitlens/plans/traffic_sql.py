@@ -310,3 +310,21 @@ UNION ALL SELECT calendar_dt, hour_local, poi_id, provider_id, target_group_id,
 FROM t WHERE null_count
 UNION ALL SELECT calendar_dt, hour_local, poi_id, provider_id, target_group_id, num_tracking, loaded_at, 'late'
 FROM t WHERE late"""
+
+_CHUNKS = _hourly("2025-04-01", "2025-04-16") + """,
+chunks AS (
+  SELECT calendar_dt, hour_local, poi_id, provider_id, target_group_id, gender_age, num_tracking,
+         CAST((calendar_dt - DATE '2025-04-01') // 2 AS INTEGER) AS chunk,
+         CAST(DATE '2025-04-01' + 2 * ((calendar_dt - DATE '2025-04-01') // 2) AS DATE) AS chunk_start,
+         CAST(least(DATE '2025-04-01' + 2 * ((calendar_dt - DATE '2025-04-01') // 2) + 1, DATE '2025-04-16') AS DATE)
+           AS chunk_end
+  FROM hourly
+)"""
+
+HOURLY_EXTRACT_CHUNKS_SQL = _CHUNKS + "\nSELECT * FROM chunks"
+
+CHUNK_CAPPED_EXTRACT_SQL = _CHUNKS + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY chunk
+                               ORDER BY calendar_dt, hour_local, poi_id, provider_id, target_group_id) AS rn
+  FROM chunks) WHERE rn <= 1000"""
