@@ -315,9 +315,10 @@ _CHUNKS = _hourly("2025-04-01", "2025-04-16") + """,
 chunks AS (
   SELECT calendar_dt, hour_local, poi_id, provider_id, target_group_id, gender_age, num_tracking,
          CAST((calendar_dt - DATE '2025-04-01') // 2 AS INTEGER) AS chunk,
-         CAST(DATE '2025-04-01' + 2 * ((calendar_dt - DATE '2025-04-01') // 2) AS DATE) AS chunk_start,
-         CAST(least(DATE '2025-04-01' + 2 * ((calendar_dt - DATE '2025-04-01') // 2) + 1, DATE '2025-04-16') AS DATE)
-           AS chunk_end
+         CAST(DATE '2025-04-01' + CAST(2 * ((calendar_dt - DATE '2025-04-01') // 2) AS INTEGER) AS DATE)
+           AS chunk_start,
+         CAST(least(DATE '2025-04-01' + CAST(2 * ((calendar_dt - DATE '2025-04-01') // 2) + 1 AS INTEGER),
+                    DATE '2025-04-16') AS DATE) AS chunk_end
   FROM hourly
 )"""
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Options shared by writer and reader: a header row, NULL as an unquoted empty
-# field and an empty string as "" (so the two stay apart), white space kept,
-# quotes escaped by doubling, and records that may span lines.
+# NULL is written as this token, so that it stays apart from an empty string
+# (which is written as a quoted "").
+NULL_TOKEN = "\\N"
+# Options shared by writer and reader: a header row, the NULL token, white
+# space kept, quotes escaped by doubling, and records that may span lines.
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_TOKEN,
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
