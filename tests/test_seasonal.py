@@ -71,3 +71,13 @@ def test_per_poi_models_mostly_beat_their_mean(spark):
     assert len(judged) > 0
     assert (judged.mae_model < judged.mae_mean).mean() >= 0.5
     assert (out.train_days >= 60).all()
+
+
+def test_neural_forecast_beats_the_mean_on_held_out_days(spark):
+    out = P.seasonal_neural_forecast(spark, data_root("sf0.01")).toPandas()
+    series = P.per_poi_seasonal_forecast(spark, data_root("sf0.01")).toPandas()
+    out["err"] = (out.prediction - out.visitors).abs()
+    per_poi = out.groupby("poi_id").err.mean()
+    judged = series.set_index("poi_id").loc[per_poi.index]
+    assert (out.prediction >= 0).all()
+    assert (per_poi < judged.mae_mean).mean() >= 0.5

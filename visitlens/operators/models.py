@@ -125,3 +125,75 @@ def adapt(base: DataFrame, ratios: DataFrame) -> DataFrame:
     return base.join(F.broadcast(ratios), ["target_group_id"], "left").withColumn(
         "adapted_prediction", F.greatest(F.col("base_prediction") * F.coalesce("ratio", F.lit(1.0)), F.lit(0.0))
     ).drop("ratio")
+
+
+NEURAL_SCHEMA = T.StructType([
+    T.StructField("poi_id", T.LongType()), T.StructField("provider_id", T.LongType()),
+    T.StructField("calendar_dt", T.DateType()), T.StructField("visitors", T.LongType()),
+    T.StructField("prediction", T.DoubleType()),
+])
+
+
+def train_small_mlp(x: np.ndarray, y: np.ndarray, hidden: int = 5, epochs: int = 100, batch: int = 10,
+                    lr: float = 0.01, seed: int = 0):
+    """A one-hidden-layer ReLU regressor fitted with Adam on squared error; returns a predict function."""
+    rng = np.random.default_rng(seed)
+    n, d = x.shape
+    params = [rng.normal(0, np.sqrt(2.0 / d), (d, hidden)), np.zeros(hidden),
+              rng.normal(0, np.sqrt(2.0 / hidden), (hidden, 1)), np.zeros(1)]
+    m = [np.zeros_like(p) for p in params]
+    v = [np.zeros_like(p) for p in params]
+    b1, b2, eps, step = 0.9, 0.999, 1e-8, 0
+    for _ in range(epochs):
+        order = rng.permutation(n)
+        for s in range(0, n, batch):
+            idx = order[s:s + batch]
+            xb, yb = x[idx], y[idx].reshape(-1, 1)
+            h_pre = xb @ params[0] + params[1]
+            h = np.maximum(h_pre, 0.0)
+            out = h @ params[2] + params[3]
+            g_out = 2.0 * (out - yb) / len(idx)
+            g_w2 = h.T @ g_out
+            g_b2 = g_out.sum(axis=0)
+            g_h = (g_out @ params[2].T) * (h_pre > 0)
+            grads = [xb.T @ g_h, g_h.sum(axis=0), g_w2, g_b2]
+            step += 1
+            for i, g in enumerate(grads):
+                m[i] = b1 * m[i] + (1 - b1) * g
+                v[i] = b2 * v[i] + (1 - b2) * g * g
+                mh = m[i] / (1 - b1 ** step)
+                vh = v[i] / (1 - b2 ** step)
+                params[i] = params[i] - lr * mh / (np.sqrt(vh) + eps)
+
+    def predict_fn(xn: np.ndarray) -> np.ndarray:
+        return (np.maximum(xn @ params[0] + params[1], 0.0) @ params[2] + params[3]).ravel()
+
+    return predict_fn
+
+
+def fit_poi_neural(series: DataFrame, cutoff: str, min_train_days: int = 60, seed: int = 7) -> DataFrame:
+    """One small neural regressor per POI on the season features; forecasts of its held-out days.
+
+    Labels are scaled by the POI's training maximum so one learning rate
+    suits every POI; forecasts are clipped at zero.
+    """
+    cut = pd.Timestamp(cutoff).date()
+
+    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("calendar_dt")
+        train = pdf[pdf["calendar_dt"] < cut]
+        test = pdf[pdf["calendar_dt"] >= cut]
+        if len(train) < min_train_days or test.empty:
+            return pd.DataFrame(columns=[f.name for f in NEURAL_SCHEMA.fields])
+        scale = max(float(train["visitors"].max()), 1.0)
+        poi = int(pdf["poi_id"].iloc[0])
+        predict_fn = train_small_mlp(train[SEASONS].to_numpy(float), train["visitors"].to_numpy(float) / scale,
+                                     seed=seed + poi % 1000)
+        pred = np.maximum(predict_fn(test[SEASONS].to_numpy(float)) * scale, 0.0)
+        return pd.DataFrame({
+            "poi_id": test["poi_id"].astype("int64"), "provider_id": test["provider_id"].astype("int64"),
+            "calendar_dt": test["calendar_dt"], "visitors": test["visitors"].astype("int64"), "prediction": pred,
+        })
+
+    cols = ["poi_id", "provider_id", "calendar_dt", "visitors", *SEASONS]
+    return series.select(*cols).groupBy("poi_id", "provider_id").applyInPandas(fit_one, NEURAL_SCHEMA)

@@ -111,3 +111,12 @@ def adapt_forecast(spark: SparkSession, root: str, model_name: str = ADAPT_MODEL
     training = base_in(*train).join(counts, CELL_KEY, "inner").join(F.broadcast(groups), ["target_group_id"])
     ratios = models.group_ratios(training)
     return models.adapt(base_in(*apply), ratios).select(*CELL_KEY, "base_prediction", "adapted_prediction")
+
+
+def seasonal_neural_forecast(spark: SparkSession, root: str, cutoff: str = FORECAST_CUTOFF,
+                             min_train_days: int = 60, provider_id: int = grid.MAIN_PROVIDER) -> DataFrame:
+    """Per POI, a 5-unit ReLU network on the four season features forecasts the held-out days."""
+    counts = traffic.current_counts(Tables(spark, root).trackings.where(F.col("provider_id") == provider_id))
+    series = models.daily_series(counts, keys=("poi_id", "provider_id"))
+    feats = series.join(encoding_table(spark), ["calendar_dt"], "left")
+    return models.fit_poi_neural(feats, cutoff, min_train_days)
