@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import weekday0
 from ..sources.tables import CELL_KEY, POI_KEY
 from .grid import expanded_opening_hours
+from .joins import bounded_broadcast
 
 PEER_KEY = ["calendar_dt", "hour_local", "provider_id", "target_group_id"]
 # Decimal type for exact means of forecasts given to a few decimal places.
@@ -39,10 +40,6 @@ def model_cells(predictions: DataFrame, model_name: str, start: str | None = Non
     )
 
 
-def forecast_value(exact_col: str = "forecast_exact"):
-    return F.col(exact_col).cast("double")
-
-
 def peer_average(predictions: DataFrame, opening_hours: DataFrame, model_name: str,
                  start: str | None = None, end: str | None = None) -> DataFrame:
     """Rounded mean forecast over a provider's POIs per date, hour and group.
@@ -51,9 +48,9 @@ def peer_average(predictions: DataFrame, opening_hours: DataFrame, model_name: s
     and not-yet-live POIs count too).  The opening-hours semi join runs
     against the de-duplicated (POI, weekday, hour) dimension.
     """
-    hours = expanded_opening_hours(opening_hours).select(
+    hours = bounded_broadcast(expanded_opening_hours(opening_hours).select(
         *POI_KEY, F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
-    )
+    ))
     cells = model_cells(predictions, model_name, start, end).withColumn("_weekday", weekday0("calendar_dt"))
     counted = cells.join(hours, [*POI_KEY, "_weekday", "hour_local"], "left_semi")
     return counted.groupBy(*PEER_KEY).agg(

@@ -148,7 +148,7 @@ def poi_days_with_calendar(poi_days: DataFrame, opening_hours: DataFrame,
 GROUP_FIELDS = ["target_group_id", "desc_gender", "min_age", "age_bucketized", "gender_age"]
 
 
-def target_group_array(target_groups: DataFrame) -> Column:
+def target_group_array(target_groups: DataFrame, with_count: bool = False):
     """The labelled target groups as an array-of-structs literal.
 
     Target groups are a small, fixed dimension (checked against
@@ -169,11 +169,34 @@ def target_group_array(target_groups: DataFrame) -> Column:
         for r in sorted(rows, key=lambda r: r["target_group_id"])
     ]
     if not structs:
-        return F.array().cast(
+        arr = F.array().cast(
             "array<struct<target_group_id:bigint,desc_gender:string,min_age:int,"
             "age_bucketized:string,gender_age:string>>"
         )
-    return F.array(*structs)
+    else:
+        arr = F.array(*structs)
+    return (arr, len(rows)) if with_count else arr
+
+
+def guard_cell_joins(cells: DataFrame, n_cells: int, max_broadcast_rows: int) -> DataFrame:
+    """Keep a large generated grid out of broadcast joins.
+
+    Spark's size estimate of an ``explode`` ignores how many rows it
+    generates, so a grid built from small dimensions looks tiny to the
+    planner.  The exact cell count is cheap to compute at POI-day grain; above
+    the bound the grid joins through a shuffle (sort-merge) instead.
+    """
+    return cells.hint("merge") if n_cells > max_broadcast_rows else cells
+
+
+def count_cells(poi_calendar: DataFrame, n_groups: int, open_only: bool) -> int:
+    """Exact number of grid cells, counted on POI-days (no cell is generated)."""
+    if open_only:
+        per_day = F.when(F.col("is_special_dt") == 0, F.size("open_hours")).otherwise(F.lit(0))
+    else:
+        per_day = F.lit(24)
+    total = poi_calendar.agg(F.sum(per_day.cast("bigint"))).first()[0]
+    return int(total or 0) * n_groups
 
 
 def dense_grid(poi_calendar: DataFrame, groups: Column) -> DataFrame:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_hour_label, iso_year_week, week_start_of_key, weekday0, year_week
 from ..sources.tables import CELL_KEY, POI_KEY
 from .forecast import PEER_KEY
 from .grid import MAIN_PROVIDER, UNKNOWN_GROUP, expanded_opening_hours
+from .joins import bounded_broadcast
 
 HOURLY_COLUMNS = [
     *CELL_KEY, "calendar_dt_hour", "desc_gender", "min_age", "age_bucketized", "gender_age",
@@ -129,9 +130,9 @@ def shift_monitor_facts(counts: DataFrame, poi_mapping: DataFrame, predictions:
         .distinct()
     )
     covered = predictions.where(F.col("model_name") == F.lit(model_name)).select("poi_id").distinct()
-    hours = expanded_opening_hours(opening_hours).select(
+    hours = bounded_broadcast(expanded_opening_hours(opening_hours).select(
         *POI_KEY, F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
-    )
+    ))
     groups = target_groups.select("target_group_id", "min_age")
     return (
         counts.where(
@@ -177,7 +178,7 @@ def shift_timeline(daily: DataFrame, shift_date: str) -> DataFrame:
     ).orderBy("calendar_dt")
 
 
-def share(col: str) -> F.Column:
+def share(col: str) -> Column:
     """100 x value / total over all rows; NULL when the total is 0.
 
     Used on already aggregated rows (one per group), so the global window
@@ -267,7 +268,7 @@ def daily_reporting_pois_approx(trackings: DataFrame, relative_sd: float = 0.01)
     )
 
 
-def chunk_columns(start: str, end: str, days: int) -> list[F.Column]:
+def chunk_columns(start: str, end: str, days: int) -> list[Column]:
     """Chunk number, first and last date of each row's ``days``-long chunk."""
     s = F.lit(start).cast("date")
     e = F.lit(end).cast("date")

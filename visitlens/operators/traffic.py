@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import CELL_KEY
+from .joins import bounded_broadcast
 
 # Winner order of a delivery: latest load time, then a present count, then the larger count.
 def delivery_rank(loaded_at: str = "loaded_at", count: str = "num_tracking") -> Column:
@@ -88,9 +89,12 @@ def validate_deliveries(trackings: DataFrame, pois: DataFrame, target_groups: Da
     """Every delivery with ``reasons``: the array of checks it fails (empty when valid).
 
     The POI and group lookups are left joins against the de-duplicated
-    dimension keys; Spark broadcasts them when their size allows.
+    dimension keys, broadcast behind a size check: a venue holding a large
+    share of all deliveries then never meets a shuffle on its key.
     """
-    known_pois = pois.select("poi_id", "provider_id").distinct().withColumn("_poi_known", F.lit(True))
+    known_pois = bounded_broadcast(
+        pois.select("poi_id", "provider_id").distinct().withColumn("_poi_known", F.lit(True))
+    )
     known_groups = target_groups.select("target_group_id").distinct().withColumn("_group_known", F.lit(True))
     checked = (
         trackings.join(known_pois, ["poi_id", "provider_id"], "left")

@@ -54,8 +54,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
     cells = T.comparison_cells(spark, t, args.start, args.end, args.baseline, args.evaluated).checkpoint(eager=True)
     out = args.output.rstrip("/")
     reports.weekly_model_comparison(cells).write.mode("overwrite").parquet(f"{out}/weekly")
-    cells.select(*reports.COMPARISON_COLUMNS).write.mode("overwrite").partitionBy("calendar_dt") \
-        .parquet(f"{out}/hourly")
+    cells.select(*reports.COMPARISON_COLUMNS).write.mode("overwrite").parquet(f"{out}/hourly")
     reports.forecast_distribution(cells).write.mode("overwrite").parquet(f"{out}/shares")
     return spark.read.parquet(f"{out}/weekly").orderBy("year_week")
 

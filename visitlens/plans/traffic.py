@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import calendar_key_columns
 from ..operators import forecast as fc
 from ..operators import grid, reports, traffic
+from ..operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from ..session import partitions, work_path
 from ..sources.tables import CELL_KEY, Tables
 
@@ -41,8 +42,22 @@ def poi_calendar(spark: SparkSession, t: Tables, start: str, end: str,
     return grid.poi_days_with_calendar(days, t.opening_hours, t.special_opening_hours, partitions(spark))
 
 
+def _groups(t: Tables):
+    return grid.target_group_array(t.target_groups, with_count=True)
+
+
 def open_cells(spark: SparkSession, t: Tables, start: str, end: str) -> DataFrame:
-    return grid.open_cells(poi_calendar(spark, t, start, end), grid.target_group_array(t.target_groups))
+    cal = poi_calendar(spark, t, start, end)
+    groups, n_groups = _groups(t)
+    n = grid.count_cells(cal, n_groups, open_only=True)
+    return grid.guard_cell_joins(grid.open_cells(cal, groups), n, BROADCAST_MAX_ROWS)
+
+
+def all_cells(spark: SparkSession, t: Tables, start: str, end: str) -> DataFrame:
+    cal = poi_calendar(spark, t, start, end)
+    groups, n_groups = _groups(t)
+    n = grid.count_cells(cal, n_groups, open_only=False)
+    return grid.guard_cell_joins(grid.dense_grid(cal, groups), n, BROADCAST_MAX_ROWS)
 
 
 def current_counts_in(t: Tables, start: str, end: str) -> DataFrame:
@@ -70,8 +85,7 @@ def live_poi_days(spark: SparkSession, root: str, start: str = START, end: str =
 
 
 def dense_cell_grid(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
-    t = Tables(spark, root)
-    return grid.dense_grid(poi_calendar(spark, t, start, end), grid.target_group_array(t.target_groups))
+    return all_cells(spark, Tables(spark, root), start, end)
 
 
 def calendar_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -98,11 +112,11 @@ def current_trackings(spark: SparkSession, root: str, out: str | None = None) ->
 def write_current_table(current: DataFrame, path: str) -> None:
     """Write (or overwrite the touched dates of) a current fact table partitioned by date.
 
-    Range partitioning on (date, POI) gives each task a contiguous slice, so
-    a date's files come from few tasks while a very large date still spreads
-    over several.
+    The rebalance hint lets adaptive execution hash rows by date, split a
+    very large date over several tasks and merge small ones, so files stay
+    near the advisory size without an extra sampling pass.
     """
-    (current.repartitionByRange("calendar_dt", "poi_id", "provider_id").write.mode("overwrite")
+    (current.hint("rebalance", "calendar_dt").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("calendar_dt").parquet(path))
 
 
@@ -135,9 +149,9 @@ def trackings_validation(spark: SparkSession, root: str, out: str | None = None)
 
 def trackings_in_open_hours(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    hours = grid.expanded_opening_hours(t.opening_hours).select(
+    hours = bounded_broadcast(grid.expanded_opening_hours(t.opening_hours).select(
         "poi_id", "provider_id", F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
-    )
+    ))
     return (
         traffic.current_counts(t.trackings)
         .withColumn("_weekday", F.weekday("calendar_dt"))
@@ -161,7 +175,7 @@ def peer_average(spark: SparkSession, root: str, model_name: str = BASELINE_MODE
 def filled_forecast(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL,
                     start: str = START, end: str = END) -> DataFrame:
     t = Tables(spark, root)
-    cells = grid.dense_grid(poi_calendar(spark, t, start, end), grid.target_group_array(t.target_groups))
+    cells = all_cells(spark, t, start, end)
     filled = fc.fill_forecast(
         cells,
         fc.model_cells(t.predictions, model_name, start, end),

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Pack many small files (one per date partition) into fewer read tasks.
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
 }
 
 

@@ -6,16 +6,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-ORDER = ["calendar_dt", "hour_local", "poi_id", "provider_id", "target_group_id"]
-
 
 def write_chunks(extract: DataFrame, path: str, chunk_col: str = "chunk") -> None:
     """Write each chunk to its own folder ``<path>/<chunk_col>=<n>`` in one distributed write.
 
-    Rows are range-partitioned on the chunk and cell order, so a task writes
-    one or a few chunks and a large chunk is split over several tasks.
+    Rows are rebalanced by chunk: adaptive execution hashes them by chunk,
+    splits a large chunk over several tasks and merges small ones.
     """
-    extract.repartitionByRange(chunk_col, *[c for c in ORDER if c in extract.columns]).write.mode("overwrite").partitionBy(chunk_col).parquet(path)
+    extract.hint("rebalance", chunk_col).write.mode("overwrite").partitionBy(chunk_col).parquet(path)
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:

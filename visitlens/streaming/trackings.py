@@ -41,7 +41,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _write_dates(df: DataFrame, path: str) -> None:
-    (df.repartitionByRange("calendar_dt").write.mode("overwrite")
+    (df.hint("rebalance", "calendar_dt").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("calendar_dt").parquet(path))
 
 
