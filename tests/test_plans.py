@@ -48,6 +48,6 @@ def test_large_grid_is_not_broadcast(spark):
     from visitlens.operators import grid
 
     t = spark.range(10).withColumnRenamed("id", "x")
-    guarded = grid.guard_cell_joins(t, n_cells=10**9, max_broadcast_rows=1000)
+    guarded = grid.guard_cell_joins(t, 10**9, 1000)
     joined = guarded.join(spark.range(5).withColumnRenamed("id", "x"), "x")
     assert "SortMergeJoin" in joined._jdf.queryExecution().sparkPlan().toString()

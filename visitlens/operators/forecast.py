@@ -41,7 +41,7 @@ def model_cells(predictions: DataFrame, model_name: str, start: str | None = Non
 
 
 def peer_average(predictions: DataFrame, opening_hours: DataFrame, model_name: str,
-                 start: str | None = None, end: str | None = None) -> DataFrame:
+                 start: str | None = None, end: str | None = None, hours_bound: int | None = None) -> DataFrame:
     """Rounded mean forecast over a provider's POIs per date, hour and group.
 
     Only cells inside regular opening hours count (special dates, inactive
@@ -50,7 +50,7 @@ def peer_average(predictions: DataFrame, opening_hours: DataFrame, model_name: s
     """
     hours = bounded_broadcast(expanded_opening_hours(opening_hours).select(
         *POI_KEY, F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
-    ))
+    ), known_rows=hours_bound)
     cells = model_cells(predictions, model_name, start, end).withColumn("_weekday", weekday0("calendar_dt"))
     counted = cells.join(hours, [*POI_KEY, "_weekday", "hour_local"], "left_semi")
     return counted.groupBy(*PEER_KEY).agg(

@@ -40,6 +40,11 @@ def expanded_opening_hours(opening_hours: DataFrame) -> DataFrame:
     )
 
 
+def opening_hours_bound(opening_hours: DataFrame) -> int:
+    """Upper bound on the rows of ``expanded_opening_hours``: all listed hours (one scan, no shuffle)."""
+    return int(opening_hours.agg(F.sum(F.coalesce(F.size("open_hours"), F.lit(0)).cast("bigint"))).first()[0] or 0)
+
+
 def open_hour_sets(opening_hours: DataFrame) -> DataFrame:
     """One row per (POI, weekday) with its distinct open hours as a sorted array."""
     return (
@@ -122,14 +127,16 @@ def live_poi_days(pois: DataFrame, sites: DataFrame, poi_mapping: DataFrame,
 
 
 def poi_days_with_calendar(poi_days: DataFrame, opening_hours: DataFrame,
-                           special_opening_hours: DataFrame, num_partitions: int) -> DataFrame:
+                           special_opening_hours: DataFrame, num_partitions: int,
+                           hours_bound: int | None = None) -> DataFrame:
     """Attach the weekday's open hours and the special-day flag to each POI-day.
 
     Both joins run on POI-days, which are POIs x dates, far fewer rows than
     cells.  The result is hash-spread over ``num_partitions`` tasks so that
     the later cell expansion runs in parallel.
     """
-    hours = bounded_broadcast(open_hour_sets(opening_hours).withColumnRenamed("dayofweek", "_weekday"))
+    hours = bounded_broadcast(open_hour_sets(opening_hours).withColumnRenamed("dayofweek", "_weekday"),
+                              known_rows=hours_bound)
     special = distinct_special_dates(special_opening_hours).withColumn("_special", F.lit(1))
     return (
         poi_days.withColumn("_weekday", weekday0("calendar_dt"))
@@ -183,20 +190,18 @@ def guard_cell_joins(cells: DataFrame, n_cells: int, max_broadcast_rows: int) ->
 
     Spark's size estimate of an ``explode`` ignores how many rows it
     generates, so a grid built from small dimensions looks tiny to the
-    planner.  The exact cell count is cheap to compute at POI-day grain; above
-    the bound the grid joins through a shuffle (sort-merge) instead.
+    planner.  Unless a proven bound on its cells (see ``cell_bound``) is
+    small, the grid joins through a shuffle (sort-merge) instead.
     """
     return cells.hint("merge") if n_cells > max_broadcast_rows else cells
 
 
-def count_cells(poi_calendar: DataFrame, n_groups: int, open_only: bool) -> int:
-    """Exact number of grid cells, counted on POI-days (no cell is generated)."""
-    if open_only:
-        per_day = F.when(F.col("is_special_dt") == 0, F.size("open_hours")).otherwise(F.lit(0))
-    else:
-        per_day = F.lit(24)
-    total = poi_calendar.agg(F.sum(per_day.cast("bigint"))).first()[0]
-    return int(total or 0) * n_groups
+def cell_bound(pois: DataFrame, start: str, end: str, n_groups: int) -> int:
+    """Upper bound on grid cells: POI rows x days x 24 hours x groups (a metadata-cheap count)."""
+    import datetime as dt
+
+    days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
+    return pois.count() * max(days, 0) * 24 * n_groups
 
 
 def dense_grid(poi_calendar: DataFrame, groups: Column) -> DataFrame:

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check runs a bounded count (it stops reading after ``max_rows + 1``
-    rows).  Larger sides are returned unchanged, so Spark plans a shuffle join
-    (and adaptive execution may still broadcast from runtime statistics).
+    ``known_rows`` is a proven upper bound on the rows of ``df`` computed by
+    the caller (such as the rows of the table it derives from times a fixed
+    fan-out); without it the check runs a bounded count that stops reading
+    after ``max_rows + 1`` rows.  Larger sides are returned unchanged, so
+    Spark plans a shuffle join (adaptive execution may still broadcast from
+    runtime statistics).
     """
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

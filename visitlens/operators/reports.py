@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_hour_label, iso_year_week, week_start_of_key, weekday0, year_week
 from ..sources.tables import CELL_KEY, POI_KEY
 from .forecast import PEER_KEY
-from .grid import MAIN_PROVIDER, UNKNOWN_GROUP, expanded_opening_hours
+from .grid import MAIN_PROVIDER, UNKNOWN_GROUP, expanded_opening_hours, opening_hours_bound
 from .joins import bounded_broadcast
 
 HOURLY_COLUMNS = [
@@ -132,7 +132,7 @@ def shift_monitor_facts(counts: DataFrame, poi_mapping: DataFrame, predictions:
     covered = predictions.where(F.col("model_name") == F.lit(model_name)).select("poi_id").distinct()
     hours = bounded_broadcast(expanded_opening_hours(opening_hours).select(
         *POI_KEY, F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
-    ))
+    ), known_rows=opening_hours_bound(opening_hours))
     groups = target_groups.select("target_group_id", "min_age")
     return (
         counts.where(

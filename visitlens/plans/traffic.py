@@ -37,27 +37,26 @@ def _in_range(df: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def poi_calendar(spark: SparkSession, t: Tables, start: str, end: str,
-                 provider_id: int = grid.MAIN_PROVIDER) -> DataFrame:
+                 provider_id: int = grid.MAIN_PROVIDER, hours_bound: int | None = None) -> DataFrame:
     days = grid.live_poi_days(t.pois, t.sites, t.poi_mapping, start, end, provider_id)
-    return grid.poi_days_with_calendar(days, t.opening_hours, t.special_opening_hours, partitions(spark))
+    return grid.poi_days_with_calendar(days, t.opening_hours, t.special_opening_hours, partitions(spark),
+                                       hours_bound)
 
 
-def _groups(t: Tables):
-    return grid.target_group_array(t.target_groups, with_count=True)
+def _cells(spark: SparkSession, t: Tables, start: str, end: str, open_only: bool,
+           hours_bound: int | None = None) -> DataFrame:
+    groups, n_groups = grid.target_group_array(t.target_groups, with_count=True)
+    cal = poi_calendar(spark, t, start, end, hours_bound=hours_bound)
+    cells = grid.open_cells(cal, groups) if open_only else grid.dense_grid(cal, groups)
+    return grid.guard_cell_joins(cells, grid.cell_bound(t.pois, start, end, n_groups), BROADCAST_MAX_ROWS)
 
 
-def open_cells(spark: SparkSession, t: Tables, start: str, end: str) -> DataFrame:
-    cal = poi_calendar(spark, t, start, end)
-    groups, n_groups = _groups(t)
-    n = grid.count_cells(cal, n_groups, open_only=True)
-    return grid.guard_cell_joins(grid.open_cells(cal, groups), n, BROADCAST_MAX_ROWS)
+def open_cells(spark: SparkSession, t: Tables, start: str, end: str, hours_bound: int | None = None) -> DataFrame:
+    return _cells(spark, t, start, end, open_only=True, hours_bound=hours_bound)
 
 
-def all_cells(spark: SparkSession, t: Tables, start: str, end: str) -> DataFrame:
-    cal = poi_calendar(spark, t, start, end)
-    groups, n_groups = _groups(t)
-    n = grid.count_cells(cal, n_groups, open_only=False)
-    return grid.guard_cell_joins(grid.dense_grid(cal, groups), n, BROADCAST_MAX_ROWS)
+def all_cells(spark: SparkSession, t: Tables, start: str, end: str, hours_bound: int | None = None) -> DataFrame:
+    return _cells(spark, t, start, end, open_only=False, hours_bound=hours_bound)
 
 
 def current_counts_in(t: Tables, start: str, end: str) -> DataFrame:
@@ -151,7 +150,7 @@ def trackings_in_open_hours(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     hours = bounded_broadcast(grid.expanded_opening_hours(t.opening_hours).select(
         "poi_id", "provider_id", F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
-    ))
+    ), known_rows=grid.opening_hours_bound(t.opening_hours))
     return (
         traffic.current_counts(t.trackings)
         .withColumn("_weekday", F.weekday("calendar_dt"))
@@ -169,17 +168,19 @@ def daily_reporting_pois_approx(spark: SparkSession, root: str) -> DataFrame:
 def peer_average(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL,
                  start: str = START, end: str = END) -> DataFrame:
     t = Tables(spark, root)
-    return fc.peer_average(t.predictions, t.opening_hours, model_name, start, end)
+    return fc.peer_average(t.predictions, t.opening_hours, model_name, start, end,
+                           hours_bound=grid.opening_hours_bound(t.opening_hours))
 
 
 def filled_forecast(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL,
                     start: str = START, end: str = END) -> DataFrame:
     t = Tables(spark, root)
-    cells = all_cells(spark, t, start, end)
+    bound = grid.opening_hours_bound(t.opening_hours)
+    cells = all_cells(spark, t, start, end, hours_bound=bound)
     filled = fc.fill_forecast(
         cells,
         fc.model_cells(t.predictions, model_name, start, end),
-        fc.peer_average(t.predictions, t.opening_hours, model_name, start, end),
+        fc.peer_average(t.predictions, t.opening_hours, model_name, start, end, hours_bound=bound),
     )
     return filled.select(*CELL_KEY, F.lit(model_name).alias("model_name"), "is_open", "prediction_type",
                          "prediction")
@@ -198,12 +199,13 @@ def weekly_actuals(spark: SparkSession, root: str, start: str = START, end: str
 
 def comparison_cells(spark: SparkSession, t: Tables, start: str, end: str, baseline: str,
                      evaluated: str) -> DataFrame:
+    bound = grid.opening_hours_bound(t.opening_hours)
     return reports.model_comparison_cells(
-        open_cells(spark, t, start, end),
+        open_cells(spark, t, start, end, hours_bound=bound),
         current_counts_in(t, start, end),
         fc.model_cells(t.predictions, evaluated, start, end),
         fc.model_cells(t.predictions, baseline, start, end),
-        fc.peer_average(t.predictions, t.opening_hours, baseline, start, end),
+        fc.peer_average(t.predictions, t.opening_hours, baseline, start, end, hours_bound=bound),
     )
 
 
