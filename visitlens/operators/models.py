@@ -108,7 +108,18 @@ def fit_poi_models(series: DataFrame, cutoff: str, min_train_days: int = 60) ->
                               "mae_model": mae_model, "mae_mean": mae_mean}])
 
     cols = ["poi_id", "provider_id", "calendar_dt", "visitors", *SEASONS, "weekday"]
-    return series.select(*cols).groupBy("poi_id", "provider_id").applyInPandas(fit_one, PER_POI_SCHEMA)
+    return _spread(series.select(*cols)).groupBy("poi_id", "provider_id").applyInPandas(fit_one, PER_POI_SCHEMA)
+
+
+def _spread(series: DataFrame) -> DataFrame:
+    """Hash POI series over a fixed number of tasks.
+
+    A POI's series is small in bytes but costly to fit, so adaptive
+    execution must not merge all of them into one task; an explicit
+    partition count is kept as is, and the grouped fit reuses it.
+    """
+    n = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return series.repartition(n, "poi_id", "provider_id")
 
 
 def group_ratios(training_cells: DataFrame) -> DataFrame:
@@ -196,4 +207,4 @@ def fit_poi_neural(series: DataFrame, cutoff: str, min_train_days: int = 60, see
         })
 
     cols = ["poi_id", "provider_id", "calendar_dt", "visitors", *SEASONS]
-    return series.select(*cols).groupBy("poi_id", "provider_id").applyInPandas(fit_one, NEURAL_SCHEMA)
+    return _spread(series.select(*cols)).groupBy("poi_id", "provider_id").applyInPandas(fit_one, NEURAL_SCHEMA)

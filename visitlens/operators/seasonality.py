@@ -8,9 +8,11 @@ from ``a_0`` to ``a_1``.  A wrapped normal density ``w(x)`` is evaluated at
 (days before the first anchor belong to the last one).  Feature ``i`` sums
 ``w`` over the days of anchor ``i``.
 
-The features are computed per distinct date with array higher-order
-functions inside one projection, so encoding needs no shuffle and its cost
-is linear in the number of distinct dates.
+The features are computed on the distinct dates only: each date is
+exploded to the days of its year (whole-stage generated code), and a
+grouped sum per date folds them back with a partial aggregate, so only one
+row per date and task crosses the shuffle.  The cost is linear in the
+number of distinct dates.
 """
 
 from __future__ import annotations
@@ -60,73 +62,68 @@ def _terms(d: Column, pairs: Sequence[tuple[int, int]]):
     return adoys, period, sigma, mean
 
 
-def _sum_over(lo: Column, hi: Column, w) -> Column:
-    span = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(span, F.lit(0.0), lambda acc, x: acc + w(x))
-
-
-def feature_columns(d: Column, pairs: Sequence[tuple[int, int]]) -> list[Column]:
-    """One similarity value per anchor, in anchor order."""
-    adoys, period, sigma, mean = _terms(d, pairs)
+def season_names(pairs: Sequence[tuple[int, int]]) -> list[str]:
+    names = [f"season_{MONTH_ABBR[m - 1]}" + ("" if d == 1 else f"{d:02d}") for m, d in pairs]
+    return names
 
-    def w(x: Column) -> Column:
-        return wrapped_gaussian(x.cast("double"), mean, sigma, period.cast("double"))
 
-    n = len(pairs)
-    out = []
-    for i in range(n):
-        if i < n - 1:
-            out.append(_sum_over(adoys[i], adoys[i + 1] - 1, w))
-        else:
-            out.append(_sum_over(adoys[i], period, w) + _sum_over(F.lit(1), adoys[0] - 1, w))
-    return out
+def _curve_rows(dates: DataFrame, pairs: Sequence[tuple[int, int]], date_col: str) -> DataFrame:
+    adoys, period, sigma, mean = _terms(F.col(date_col), pairs)
+    rows = dates.select(date_col, *[a.alias(f"_a{i}") for i, a in enumerate(adoys)], period.alias("_p"),
+                        sigma.alias("_s"), mean.alias("_m"), F.explode(F.sequence(F.lit(1), period)).alias("x"))
+    x = F.col("x")
+    # index of the latest anchor at or before x: the number of anchors not after x, minus one
+    idx = sum((F.col(f"_a{i}") <= x).cast("int") for i in range(len(pairs))) - F.lit(1)
+    return rows.select(
+        date_col,
+        x.cast("int").alias("x"),
+        wrapped_gaussian(x.cast("double"), F.col("_m"), F.col("_s"), F.col("_p").cast("double")).alias("density"),
+        F.pmod(idx, F.lit(len(pairs))).cast("int").alias("anchor_index"),
+    )
 
 
-def season_names(pairs: Sequence[tuple[int, int]]) -> list[str]:
-    names = [f"season_{MONTH_ABBR[m - 1]}" + ("" if d == 1 else f"{d:02d}") for m, d in pairs]
-    return names
+def _fold(n: int) -> list[Column]:
+    return [F.sum(F.when(F.col("anchor_index") == i, F.col("density")).otherwise(F.lit(0.0))) for i in range(n)]
 
 
 def seasonal_features(dates: DataFrame, n: int = 4, shift: int = 2, date_col: str = "calendar_dt") -> DataFrame:
-    """One row per date with a named column per season (``season_mar`` ...)."""
+    """One row per distinct date with a named column per season (``season_mar`` ...)."""
     pairs = anchors(n, shift)
-    cols = feature_columns(F.col(date_col), pairs)
-    return dates.select(date_col, *[c.alias(name) for c, name in zip(cols, season_names(pairs))])
+    curve = _curve_rows(dates.select(date_col).distinct(), pairs, date_col)
+    sums = _fold(len(pairs))
+    return curve.groupBy(date_col).agg(*[c.alias(name) for c, name in zip(sums, season_names(pairs))])
 
 
 def seasonal_features_long(dates: DataFrame, pairs: Sequence[tuple[int, int]],
                            date_col: str = "calendar_dt") -> DataFrame:
-    """One row per date and anchor: index, month, day and feature value."""
+    """One row per distinct date and anchor: index, month, day and feature value."""
     pairs = validate_anchors(pairs)
-    cols = feature_columns(F.col(date_col), pairs)
-    arr = F.array(*[
-        F.struct(F.lit(i).alias("anchor_index"), F.lit(m).alias("anchor_month"), F.lit(dd).alias("anchor_day"),
-                 c.alias("feature"))
-        for i, ((m, dd), c) in enumerate(zip(pairs, cols))
-    ])
-    return dates.select(date_col, F.explode(arr).alias("_a")).select(date_col, "_a.*")
+    curve = _curve_rows(dates.select(date_col).distinct(), pairs, date_col)
+    months = F.array(*[F.lit(m) for m, _ in pairs])
+    days = F.array(*[F.lit(d) for _, d in pairs])
+    return curve.groupBy(date_col, "anchor_index").agg(F.sum("density").alias("feature")).select(
+        date_col, "anchor_index",
+        F.get(months, F.col("anchor_index")).alias("anchor_month"),
+        F.get(days, F.col("anchor_index")).alias("anchor_day"),
+        "feature",
+    )
 
 
 def seasonal_curve(dates: DataFrame, n: int = 4, shift: int = 2, date_col: str = "calendar_dt") -> DataFrame:
     """Every day x = 1..period of each date's year with its density and anchor index."""
-    pairs = anchors(n, shift)
-    adoys, period, sigma, mean = _terms(F.col(date_col), pairs)
-    doys = F.array(*adoys)
-    rows = dates.select(date_col, doys.alias("_doys"), period.alias("_p"), sigma.alias("_s"), mean.alias("_m"),
-                        F.explode(F.sequence(F.lit(1), period)).alias("x"))
-    x = F.col("x")
-    idx = F.size(F.filter("_doys", lambda a: a <= x)) - 1
-    return rows.select(
-        date_col,
-        x.cast("int").alias("x"),
-        wrapped_gaussian(x.cast("double"), F.col("_m"), F.col("_s"), F.col("_p").cast("double")).alias("density"),
-        F.pmod(idx, F.lit(len(pairs))).cast("int").alias("anchor_index"),
-    )
+    return _curve_rows(dates, anchors(n, shift), date_col)
 
 
 def seasonality_table(spark, start: str, end: str, n: int = 4, shift: int = 2) -> DataFrame:
-    """Features for every date in [start, end], for joining to facts by date."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("calendar_dt")
+    """Features for every date in [start, end], for joining to facts by date.
+
+    The dates are generated by ``spark.range`` over the default parallelism,
+    so the encoding of a long horizon is spread over all tasks.
+    """
+    import datetime as dt
+
+    n_days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
+    days = spark.range(0, max(n_days, 0), numPartitions=spark.sparkContext.defaultParallelism).select(
+        F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("calendar_dt")
     )
     return seasonal_features(days, n, shift)

@@ -51,8 +51,11 @@ def daily_time_split(spark: SparkSession, root: str, n_train: int = 720) -> Data
 
 
 def encoding_table(spark: SparkSession, start: str = TABLE_START, end: str = TABLE_END) -> DataFrame:
-    """The precomputed seasonal table, broadcast behind a size check (one row per day of the horizon)."""
-    return bounded_broadcast(seasonality.seasonality_table(spark, start, end))
+    """The precomputed seasonal table, broadcast: it has exactly one row per day of the horizon."""
+    import datetime as dt
+
+    days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
+    return bounded_broadcast(seasonality.seasonality_table(spark, start, end), known_rows=max(days, 0))
 
 
 def daily_features_joined(spark: SparkSession, root: str) -> DataFrame:
