@@ -127,18 +127,18 @@ def live_poi_days(pois: DataFrame, sites: DataFrame, poi_mapping: DataFrame,
 
 
 def poi_days_with_calendar(poi_days: DataFrame, opening_hours: DataFrame,
-                           special_opening_hours: DataFrame, num_partitions: int,
+                           special_opening_hours: DataFrame, num_partitions: int | None,
                            hours_bound: int | None = None) -> DataFrame:
     """Attach the weekday's open hours and the special-day flag to each POI-day.
 
     Both joins run on POI-days, which are POIs x dates, far fewer rows than
-    cells.  The result is hash-spread over ``num_partitions`` tasks so that
-    the later cell expansion runs in parallel.
+    cells.  With ``num_partitions`` the result is hash-spread over that many
+    tasks so that a later cell expansion runs in parallel.
     """
     hours = bounded_broadcast(open_hour_sets(opening_hours).withColumnRenamed("dayofweek", "_weekday"),
                               known_rows=hours_bound)
     special = distinct_special_dates(special_opening_hours).withColumn("_special", F.lit(1))
-    return (
+    out = (
         poi_days.withColumn("_weekday", weekday0("calendar_dt"))
         .join(hours, [*POI_KEY, "_weekday"], "left")
         .join(special, [*POI_KEY, "calendar_dt"], "left")
@@ -148,8 +148,8 @@ def poi_days_with_calendar(poi_days: DataFrame, opening_hours: DataFrame,
             F.coalesce("open_hours", F.array().cast("array<int>")).alias("open_hours"),
             F.coalesce("_special", F.lit(0)).alias("is_special_dt"),
         )
-        .repartition(num_partitions, "calendar_dt", *POI_KEY)
     )
+    return out.repartition(num_partitions, "calendar_dt", *POI_KEY) if num_partitions else out
 
 
 GROUP_FIELDS = ["target_group_id", "desc_gender", "min_age", "age_bucketized", "gender_age"]
@@ -240,3 +240,43 @@ def open_cells(poi_calendar: DataFrame, groups: Column) -> DataFrame:
             F.lit(1).alias("is_open"),
         )
     )
+
+
+def open_poi_days(poi_calendar: DataFrame) -> DataFrame:
+    """POI-days that have open cells: not special, with at least one open hour."""
+    return poi_calendar.where((F.col("is_special_dt") == 0) & (F.size("open_hours") > 0)).select(
+        *POI_KEY, "calendar_dt", "open_hours"
+    )
+
+
+def keep_open_cells(rows: DataFrame, poi_calendar: DataFrame, labels: DataFrame,
+                    poi_days_bound: int) -> DataFrame:
+    """Rows (keyed by the cell key) that are open grid cells, with their group attributes.
+
+    A cell is open if its POI-day is live and not special, its hour is in
+    that day's open hours and its group is a target group.  The test runs
+    at POI-day grain: the rows join the open POI-days (broadcast behind a
+    proven bound of POIs x days, else a shuffle join) and the small group
+    dimension, so the grid itself is never generated.
+    """
+    days = open_poi_days(poi_calendar)
+    days = bounded_broadcast(days, known_rows=poi_days_bound)
+    return (
+        rows.join(days, [*POI_KEY, "calendar_dt"], "inner")
+        .where(F.array_contains("open_hours", F.col("hour_local")))
+        .drop("open_hours")
+        .join(F.broadcast(labels), ["target_group_id"], "inner")
+        .withColumn("is_special_dt", F.lit(0))
+        .withColumn("is_open", F.lit(1))
+    )
+
+
+def open_cell_counts(poi_calendar: DataFrame, keys: list, n_groups: int) -> DataFrame:
+    """Number of open cells per grouping of POI-days (open hours x groups), without generating cells.
+
+    ``keys`` are Column expressions over the POI-day columns (such as the
+    week of ``calendar_dt``).
+    """
+    return open_poi_days(poi_calendar).groupBy(*keys).agg(
+        (F.sum(F.size("open_hours").cast("bigint")) * F.lit(n_groups)).alias("open_cells")
+    )

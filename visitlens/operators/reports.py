@@ -46,6 +46,18 @@ def weekly_actuals(hourly: DataFrame) -> DataFrame:
     )
 
 
+def weekly_actuals_from(open_cells_per_week: DataFrame, open_facts: DataFrame) -> DataFrame:
+    """Weekly actuals from open-cell counts per week and the current counts of open cells."""
+    sums = open_facts.groupBy(year_week("calendar_dt").alias("year_week")).agg(
+        F.sum("num_tracking").cast("bigint").alias("num_tracking"),
+        F.count("num_tracking").alias("cells_with_count"),
+    )
+    return open_cells_per_week.join(sums, ["year_week"], "left").select(
+        "year_week", "num_tracking", F.col("open_cells").cast("bigint").alias("open_cells"),
+        F.coalesce("cells_with_count", F.lit(0)).cast("bigint").alias("cells_with_count"),
+    )
+
+
 COMPARISON_COLUMNS = [
     *CELL_KEY, "calendar_dt_hour", "desc_gender", "min_age", "age_bucketized", "is_special_dt", "is_open",
     "prediction_type_baseline", "prediction_type_evaluation", "num_tracking",
@@ -61,14 +73,18 @@ def model_comparison_cells(cells: DataFrame, counts: DataFrame, evaluated: DataF
     that side is an inner join on non-NULL forecasts (no outer join to
     undo).  The baseline falls back to its peer average, then 0.
     """
-    ev = evaluated.where(F.col("forecast_exact").isNotNull()).select(
-        *CELL_KEY, F.col("forecast_exact").cast("double").alias("prediction_evaluation")
-    )
     base = baseline.select(*CELL_KEY, F.col("forecast_exact").alias("_base"))
     peers = baseline_peers.select(*PEER_KEY, F.col("avg_prediction").alias("_peer"))
+    if evaluated is cells:
+        # the cells already are the evaluated model's open forecast cells
+        joined = cells.withColumn("prediction_evaluation", F.col("forecast_exact").cast("double"))
+    else:
+        ev = evaluated.where(F.col("forecast_exact").isNotNull()).select(
+            *CELL_KEY, F.col("forecast_exact").cast("double").alias("prediction_evaluation")
+        )
+        joined = cells.join(ev, CELL_KEY, "inner")
     joined = (
-        cells.join(ev, CELL_KEY, "inner")
-        .join(base, CELL_KEY, "left")
+        joined.join(base, CELL_KEY, "left")
         .join(counts.select(*CELL_KEY, "num_tracking"), CELL_KEY, "left")
         .join(peers, PEER_KEY, "left")
     )
@@ -199,6 +215,20 @@ def distribution(hourly: DataFrame, key: str, exclude: Sequence[str] = ()) -> Da
     return totals.select(key, "num_tracking", share("num_tracking").alias("pct"))
 
 
+def distribution_over(keys: DataFrame, open_facts: DataFrame, key: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """Shares per key: every key of ``keys`` (NULL keys dropped) with its summed counts, 0 if none."""
+    rows = keys.where(F.col(key).isNotNull())
+    facts = open_facts.where(F.col(key).isNotNull())
+    for value in exclude:
+        rows = rows.where(F.col(key) != F.lit(value))
+        facts = facts.where(F.col(key) != F.lit(value))
+    sums = facts.groupBy(key).agg(F.sum("num_tracking").alias("_n"))
+    totals = rows.join(sums, [key], "left").select(
+        key, F.coalesce("_n", F.lit(0)).cast("bigint").alias("num_tracking")
+    )
+    return totals.select(key, "num_tracking", share("num_tracking").alias("pct"))
+
+
 def distribution_shift(pre: DataFrame, post: DataFrame, key: str) -> DataFrame:
     """Shares of two periods side by side; a key present in one period only is dropped."""
     a = pre.select(key, F.col("num_tracking").alias("num_tracking_pre"), F.col("pct").alias("pct_pre"))

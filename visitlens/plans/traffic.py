@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import calendar_key_columns
+from ..functions.dates import calendar_key_columns, year_week
 from ..operators import forecast as fc
 from ..operators import grid, reports, traffic
 from ..operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
@@ -37,10 +37,11 @@ def _in_range(df: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def poi_calendar(spark: SparkSession, t: Tables, start: str, end: str,
-                 provider_id: int = grid.MAIN_PROVIDER, hours_bound: int | None = None) -> DataFrame:
+                 provider_id: int = grid.MAIN_PROVIDER, hours_bound: int | None = None,
+                 spread: bool = True) -> DataFrame:
     days = grid.live_poi_days(t.pois, t.sites, t.poi_mapping, start, end, provider_id)
-    return grid.poi_days_with_calendar(days, t.opening_hours, t.special_opening_hours, partitions(spark),
-                                       hours_bound)
+    return grid.poi_days_with_calendar(days, t.opening_hours, t.special_opening_hours,
+                                       partitions(spark) if spread else None, hours_bound)
 
 
 def _cells(spark: SparkSession, t: Tables, start: str, end: str, open_only: bool,
@@ -51,6 +52,30 @@ def _cells(spark: SparkSession, t: Tables, start: str, end: str, open_only: bool
     return grid.guard_cell_joins(cells, grid.cell_bound(t.pois, start, end, n_groups), BROADCAST_MAX_ROWS)
 
 
+def poi_days_bound(t: Tables, start: str, end: str) -> int:
+    """Proven bound on POI-days: POI rows x days in the range."""
+    import datetime as dt
+
+    days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
+    return t.pois.count() * max(days, 0)
+
+
+def group_labels(t: Tables) -> DataFrame:
+    """Labelled target groups; the dimension is small and checked before any broadcast."""
+    n = t.target_groups.count()
+    if n > grid.MAX_TARGET_GROUPS:
+        raise ValueError(f"target_groups has more than {grid.MAX_TARGET_GROUPS} rows")
+    return grid.target_group_labels(t.target_groups)
+
+
+def open_facts(spark: SparkSession, t: Tables, start: str, end: str) -> DataFrame:
+    """Current counts of open grid cells in [start, end] with group attributes (grid not generated)."""
+    cal = poi_calendar(spark, t, start, end, hours_bound=grid.opening_hours_bound(t.opening_hours),
+                       spread=False)
+    return grid.keep_open_cells(current_counts_in(t, start, end), cal, group_labels(t),
+                                poi_days_bound(t, start, end))
+
+
 def open_cells(spark: SparkSession, t: Tables, start: str, end: str, hours_bound: int | None = None) -> DataFrame:
     return _cells(spark, t, start, end, open_only=True, hours_bound=hours_bound)
 
@@ -194,16 +219,29 @@ def hourly_actuals(spark: SparkSession, root: str, start: str = START, end: str
 
 
 def weekly_actuals(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
-    return reports.weekly_actuals(hourly_actuals(spark, root, start, end))
+    """Weekly sums over open cells, computed at POI-day grain (the grid is not generated)."""
+    t = Tables(spark, root)
+    bound = grid.opening_hours_bound(t.opening_hours)
+    cal = poi_calendar(spark, t, start, end, hours_bound=bound, spread=False)
+    n_groups = t.target_groups.count()
+    cells = grid.open_cell_counts(cal, [year_week("calendar_dt").alias("year_week")], n_groups)
+    facts = grid.keep_open_cells(current_counts_in(t, start, end), cal, group_labels(t),
+                                 poi_days_bound(t, start, end))
+    return reports.weekly_actuals_from(cells, facts)
 
 
 def comparison_cells(spark: SparkSession, t: Tables, start: str, end: str, baseline: str,
                      evaluated: str) -> DataFrame:
+    """Open cells the evaluated model predicted: its forecast cells are tested against the
+    open POI-days (the grid is not generated), then the other measures join on the cell key."""
     bound = grid.opening_hours_bound(t.opening_hours)
+    cal = poi_calendar(spark, t, start, end, hours_bound=bound, spread=False)
+    ev = fc.model_cells(t.predictions, evaluated, start, end).where(F.col("forecast_exact").isNotNull())
+    cells = grid.keep_open_cells(ev, cal, group_labels(t), poi_days_bound(t, start, end))
     return reports.model_comparison_cells(
-        open_cells(spark, t, start, end, hours_bound=bound),
+        cells,
         current_counts_in(t, start, end),
-        fc.model_cells(t.predictions, evaluated, start, end),
+        cells,
         fc.model_cells(t.predictions, baseline, start, end),
         fc.peer_average(t.predictions, t.opening_hours, baseline, start, end, hours_bound=bound),
     )
@@ -250,23 +288,33 @@ def shift_timeline(spark: SparkSession, root: str, shift_date: str = SHIFT_DATE,
     return reports.shift_timeline(daily_shift_monitor(spark, root, **params), shift_date)
 
 
+def _shares(spark: SparkSession, t: Tables, key: str, exclude: Sequence[str], start: str, end: str) -> DataFrame:
+    """Shares per key over the open cells of [start, end], at POI-day grain.
+
+    Every open POI-hour carries all target groups, so when the window has any
+    open cell every group key is present (with 0 if it has no count).
+    """
+    cal = poi_calendar(spark, t, start, end, hours_bound=grid.opening_hours_bound(t.opening_hours), spread=False)
+    has_cells = grid.open_poi_days(cal).limit(1).count() > 0
+    facts = grid.keep_open_cells(current_counts_in(t, start, end), cal, group_labels(t),
+                                 poi_days_bound(t, start, end))
+    keys = group_labels(t).select(key).distinct().where(F.lit(has_cells))
+    return reports.distribution_over(keys, facts, key, exclude)
+
+
 def gender_age_distribution(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
-    return reports.distribution(hourly_actuals(spark, root, start, end), "gender_age", exclude=("unknown_00",))
+    return _shares(spark, Tables(spark, root), "gender_age", ("unknown_00",), start, end)
 
 
 def gender_distribution(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
-    return reports.distribution(hourly_actuals(spark, root, start, end), "desc_gender")
+    return _shares(spark, Tables(spark, root), "desc_gender", (), start, end)
 
 
 def _shift(spark: SparkSession, root: str, key: str, exclude: Sequence[str],
            pre: tuple[str, str], post: tuple[str, str]) -> DataFrame:
-    # One grid over the span of both windows; each window filters it.
-    hourly = hourly_actuals(spark, root, min(pre[0], post[0]), max(pre[1], post[1]))
-    d = F.col("calendar_dt")
-    a = reports.distribution(hourly.where(d.between(F.lit(pre[0]).cast("date"), F.lit(pre[1]).cast("date"))),
-                             key, exclude)
-    b = reports.distribution(hourly.where(d.between(F.lit(post[0]).cast("date"), F.lit(post[1]).cast("date"))),
-                             key, exclude)
+    t = Tables(spark, root)
+    a = _shares(spark, t, key, exclude, *pre)
+    b = _shares(spark, t, key, exclude, *post)
     return reports.distribution_shift(a, b, key)
 
 
