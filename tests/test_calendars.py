@@ -67,3 +67,16 @@ def test_edges_are_null(spark):
     assert enc[dt.date(2025, 5, 26)] == (6, 1, 1, 2)
     assert enc[dt.date(2025, 5, 1)][1] is None and enc[dt.date(2025, 5, 1)][3] is None
     assert enc[dt.date(2025, 6, 30)][0] is None and enc[dt.date(2025, 6, 30)][2] is None
+
+
+def test_calendar_from_rules(spark):
+    ents = spark.createDataFrame([("store", 1), ("store", 2)], "entity_kind string, entity_id long")
+    hol = spark.createDataFrame([(dt.date(2021, 4, 2),), (dt.date(2021, 4, 5),)], "calendar_dt date")
+    cal = cd.calendar_from_rules(ents, "2021-03-29", "2021-04-11", closed_weekdays=[6], holidays=hol)
+    closed = sorted({r["calendar_dt"] for r in cal.where("is_closed").collect()})
+    assert closed == [dt.date(2021, 4, 2), dt.date(2021, 4, 4), dt.date(2021, 4, 5), dt.date(2021, 4, 11)]
+    assert cal.count() == 2 * 14
+    enc = {r["calendar_dt"]: (r["days_until_next"], r["days_since_last"])
+           for r in cd.period_encoding(cal, cd.ENTITY).where("entity_id = 1").collect()}
+    assert enc[dt.date(2021, 4, 3)] == (1, 1)
+    assert enc[dt.date(2021, 4, 5)] == (6, 1)

@@ -101,3 +101,14 @@ def test_adapted_forecast_follows_group_shares(spark):
         F.sum("base_prediction").alias("b"), F.sum("adapted_prediction").alias("c")).toPandas()
     assert weekly["b"].corr(weekly["c"]) >= 0.9
     assert (adapted.where("adapted_prediction < 0").count()) == 0
+
+
+def test_append_extracts_fills_missing_columns(spark):
+    from visitlens.sources.extracts import append_extracts
+
+    a = spark.createDataFrame([(1, "x")], "id long, s string")
+    b = spark.createDataFrame([(2, 2.5)], "id long, v double")
+    rows = sorted(append_extracts([a, b]).collect(), key=lambda r: r["id"])
+    assert [tuple(r) for r in rows] == [(1, "x", None), (2, None, 2.5)]
+    with pytest.raises(ValueError):
+        append_extracts([])

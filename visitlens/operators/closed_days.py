@@ -62,6 +62,27 @@ def dense_calendar(entities: DataFrame, flags: DataFrame, start: str, end: str,
     )
 
 
+def calendar_from_rules(entities: DataFrame, start: str, end: str, closed_weekdays: Sequence[int] = (6,),
+                        holidays: DataFrame | None = None, keys: Sequence[str] = ENTITY) -> DataFrame:
+    """A closed-day calendar from rules: regularly closed weekdays (Monday 0) plus listed holidays.
+
+    ``holidays`` holds ``calendar_dt`` and optionally the entity keys; a
+    holiday without keys closes every entity.  One row per entity and day.
+    """
+    days = entities.select(*keys, F.explode(_span(start, end)).alias("calendar_dt"))
+    weekly = weekday0("calendar_dt").isin(list(closed_weekdays)) if closed_weekdays else F.lit(False)
+    out = days.withColumn("_weekly", weekly)
+    if holidays is None:
+        return out.select(*keys, "calendar_dt", F.col("_weekly").alias("is_closed"))
+    hkeys = [k for k in keys if k in holidays.columns]
+    marks = holidays.select(*hkeys, "calendar_dt").distinct().withColumn("_holiday", F.lit(True))
+    if not hkeys:
+        marks = bounded_broadcast(marks)
+    return out.join(marks, [*hkeys, "calendar_dt"], "left").select(
+        *keys, "calendar_dt", (F.col("_weekly") | F.coalesce("_holiday", F.lit(False))).alias("is_closed")
+    )
+
+
 def closed_runs(calendar: DataFrame, keys: Sequence[str] = ENTITY, flag: str = "is_closed") -> DataFrame:
     """Each maximal run of consecutive closed days with its first and last day and length."""
     closed = calendar.where(F.col(flag))

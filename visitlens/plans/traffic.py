@@ -162,10 +162,14 @@ def upsert_deliveries(spark: SparkSession, deliveries: DataFrame, path: str, fir
 
 
 def trackings_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Check every delivery; write failures to a quarantine table and accepted rows onward."""
+    """Check every delivery; write failures to a quarantine table and accepted rows onward.
+
+    The two writes each scan the deliveries once; re-scanning is cheaper
+    than writing and re-reading a checkpointed copy of the whole fact table.
+    """
     t = Tables(spark, root)
     out = out or work_path(spark, "trackings_validation")
-    checked = traffic.validate_deliveries(t.trackings, t.pois, t.target_groups).checkpoint(eager=True)
+    checked = traffic.validate_deliveries(t.trackings, t.pois, t.target_groups)
     traffic.failed_deliveries(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
     write_current_table(traffic.current_trackings(traffic.accepted_deliveries(checked)), f"{out}/current")
     return spark.read.parquet(f"{out}/quarantine")
