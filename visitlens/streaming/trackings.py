@@ -4,7 +4,8 @@ Deliveries arrive as files in any order and batches.  Each micro-batch is
 reduced to one row per cell, merged with the stored rows of the dates it
 touches, and those date partitions are rewritten (dynamic partition
 overwrite).  The daily totals of the touched dates are recomputed from the
-merged cells and rewritten the same way.
+merged cells and swapped into the totals table, which holds one row per
+date and provider and so stays small; it is rewritten whole.
 
 The merge is a max over (loaded_at, has count, count), so re-running a
 micro-batch after a failure cannot change the result: together with the
@@ -67,7 +68,23 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, totals: str |
     merged = merged.select(*CURRENT_COLUMNS).checkpoint(eager=True)
     _write_dates(merged, table)
     if totals is not None:
-        _write_dates(daily_totals(merged), totals)
+        replace_totals(spark, daily_totals(merged), totals)
+
+
+def replace_totals(spark: SparkSession, fresh: DataFrame, path: str) -> None:
+    """Swap the totals of the dates in ``fresh`` into the totals table at ``path``.
+
+    The table has one row per date and provider (bounded by the calendar and
+    the providers), so it is rebuilt and rewritten whole; the rebuilt rows
+    are checkpointed first because the write replaces what they were read
+    from.  If a run stops between the two steps, the totals can be
+    recomputed from the current table.
+    """
+    stored = _read_or_none(spark, path)
+    if stored is not None:
+        kept = stored.join(F.broadcast(fresh.select("calendar_dt").distinct()), ["calendar_dt"], "left_anti")
+        fresh = kept.unionByName(fresh.select(*stored.columns))
+    fresh.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
 def start_current_table_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
