@@ -1,11 +1,12 @@
 """Model forecasts per cell, the peer-average fallback and the filled forecast.
 
 A model's forecast of a cell is the mean of its distinct non-NULL
-predictions for that cell.  Spark plans ``avg(DISTINCT ...)`` grouped by the
-cell key with a single shuffle on the cell key (the distinct values are
-de-duplicated map-side first).  The mean is taken in decimal arithmetic so
-that the peer average, which is rounded to a whole number, sees the exact
-mean rather than a binary approximation of it.
+predictions for that cell.  Prediction rows are hash-partitioned once on the
+cell key; de-duplication and the mean then run inside that partitioning, so
+the forecast costs one shuffle (``avg(DISTINCT ...)`` would plan two) and
+comes out partitioned on exactly the key the reports join on.  The mean is
+taken in decimal arithmetic so that the peer average, which is rounded to a
+whole number, sees the exact mean rather than a binary approximation of it.
 """
 
 from __future__ import annotations
@@ -27,16 +28,19 @@ def model_cells(predictions: DataFrame, model_name: str, start: str | None = Non
                 end: str | None = None) -> DataFrame:
     """One row per cell the model predicted, with ``forecast_exact`` (decimal, NULL if none).
 
-    Grouping only by the cell key (the model is a filter) keeps the output
-    hash-partitioned on exactly the key the reports join on.
+    The model is a filter, not a grouping key, so the output is partitioned
+    by the cell key alone.
     """
     rows = predictions.where(F.col("model_name") == F.lit(model_name))
     if start is not None:
         rows = rows.where(F.col("calendar_dt") >= F.lit(start).cast("date"))
     if end is not None:
         rows = rows.where(F.col("calendar_dt") <= F.lit(end).cast("date"))
-    return rows.groupBy(*CELL_KEY).agg(
-        F.expr(f"avg(DISTINCT CAST(prediction AS {EXACT}))").alias("forecast_exact")
+    values = rows.select(*CELL_KEY, F.col("prediction").cast(EXACT).alias("_p")).repartition(*CELL_KEY)
+    return (
+        values.select(*CELL_KEY, "_p").distinct()
+        .groupBy(*CELL_KEY)
+        .agg(F.avg("_p").cast(EXACT).alias("forecast_exact"))
     )
 
 
