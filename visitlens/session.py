@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Pack many small files (one per date partition) into fewer read tasks.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    # List date-partitioned tables with a bounded number of parallel tasks
+    # (each lists many folders) instead of one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
