@@ -98,3 +98,17 @@ def test_unknown_split_is_rejected():
     with pytest.raises(ValueError):
         C.resolve_split("validation")
     assert C.resolve_split("eval") == "test"
+
+
+def test_sample_export_job_arguments(spark, tmp_path):
+    root = data_root("odd")
+    out = str(tmp_path / "prepared")
+    P.prepare(spark, spark.read.parquet(root + "/census_records.parquet"), out)
+    with pytest.raises(ValueError):
+        P.run_sample_export(spark, ["--input", out, "--output", str(tmp_path / "x"), "--mode", "validation"])
+    everything = P.run_sample_export(spark, ["--input", out, "--output", str(tmp_path / "all"), "--mode", "eval",
+                                             "--size", "0"])
+    assert everything.count() == P.read_prepared(spark, out, "test").count()
+    frac = P.run_sample_export(spark, ["--input", out, "--output", str(tmp_path / "f"), "--size", "0.5"])
+    n = P.read_prepared(spark, out, "train").count()
+    assert abs(frac.count() - n * 0.5) <= 4 * (n * 0.25) ** 0.5 + 1

@@ -229,6 +229,33 @@ def distribution_over(keys: DataFrame, open_facts: DataFrame, key: str, exclude:
     return totals.select(key, "num_tracking", share("num_tracking").alias("pct"))
 
 
+def distribution_shift_over(keys: DataFrame, open_facts: DataFrame, key: str, in_pre: Column, in_post: Column,
+                            exclude: Sequence[str] = ()) -> DataFrame:
+    """Shares of two periods side by side from one aggregation of the facts.
+
+    ``keys`` are the keys present in both periods; ``in_pre`` / ``in_post``
+    tell whether a fact row falls in each period (periods may overlap).
+    """
+    rows = keys.where(F.col(key).isNotNull())
+    facts = open_facts.where(F.col(key).isNotNull())
+    for value in exclude:
+        rows = rows.where(F.col(key) != F.lit(value))
+        facts = facts.where(F.col(key) != F.lit(value))
+    n = F.col("num_tracking")
+    sums = facts.groupBy(key).agg(
+        F.sum(F.when(in_pre, n)).alias("_pre"), F.sum(F.when(in_post, n)).alias("_post")
+    )
+    both = rows.join(sums, [key], "left").select(
+        key,
+        F.coalesce("_pre", F.lit(0)).cast("bigint").alias("num_tracking_pre"),
+        F.coalesce("_post", F.lit(0)).cast("bigint").alias("num_tracking_post"),
+    )
+    return both.select(
+        key, "num_tracking_pre", share("num_tracking_pre").alias("pct_pre"),
+        "num_tracking_post", share("num_tracking_post").alias("pct_post"),
+    ).withColumn("pct_change", F.col("pct_post") - F.col("pct_pre"))
+
+
 def distribution_shift(pre: DataFrame, post: DataFrame, key: str) -> DataFrame:
     """Shares of two periods side by side; a key present in one period only is dropped."""
     a = pre.select(key, F.col("num_tracking").alias("num_tracking_pre"), F.col("pct").alias("pct_pre"))

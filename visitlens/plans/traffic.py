@@ -316,10 +316,26 @@ def gender_distribution(spark: SparkSession, root: str, start: str = START, end:
 
 def _shift(spark: SparkSession, root: str, key: str, exclude: Sequence[str],
            pre: tuple[str, str], post: tuple[str, str]) -> DataFrame:
+    """Shares before and after a shift from one pass over the facts of both windows.
+
+    Every open POI-hour carries all target groups, so a key is present in a
+    window exactly when the window has an open cell; keys present in both
+    windows come from the group dimension, and the two windows' sums are
+    conditional sums of one aggregation.
+    """
     t = Tables(spark, root)
-    a = _shares(spark, t, key, exclude, *pre)
-    b = _shares(spark, t, key, exclude, *post)
-    return reports.distribution_shift(a, b, key)
+    lo, hi = min(pre[0], post[0]), max(pre[1], post[1])
+    cal = poi_calendar(spark, t, lo, hi, hours_bound=grid.opening_hours_bound(t.opening_hours), spread=False)
+    days = grid.open_poi_days(cal)
+
+    def inside(w: tuple[str, str]):
+        return F.col("calendar_dt").between(F.lit(w[0]).cast("date"), F.lit(w[1]).cast("date"))
+
+    present = days.agg(F.max(inside(pre).cast("int")).alias("a"), F.max(inside(post).cast("int")).alias("b")).first()
+    both = bool(present and present["a"] and present["b"])
+    facts = grid.keep_open_cells(current_counts_in(t, lo, hi), cal, group_labels(t), poi_days_bound(t, lo, hi))
+    keys = group_labels(t).select(key).distinct().where(F.lit(both))
+    return reports.distribution_shift_over(keys, facts, key, inside(pre), inside(post), exclude)
 
 
 def gender_age_shift(spark: SparkSession, root: str, pre: tuple[str, str] = PRE_WINDOW,
