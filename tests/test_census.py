@@ -112,3 +112,26 @@ def test_sample_export_job_arguments(spark, tmp_path):
     frac = P.run_sample_export(spark, ["--input", out, "--output", str(tmp_path / "f"), "--size", "0.5"])
     n = P.read_prepared(spark, out, "train").count()
     assert abs(frac.count() - n * 0.5) <= 4 * (n * 0.25) ** 0.5 + 1
+
+
+def test_sorted_rank_equals_window_rank(spark):
+    # made-up token counts with a long tail of ties, spread over many partitions
+    rows = [("f1", f"t{i:05d}", 1 + (i % 7 == 0) * 5 + (i % 101 == 0) * 50) for i in range(3000)]
+    rows += [("f2", f"u{i:04d}", 1 + i % 3) for i in range(800)]
+    counts = spark.createDataFrame(rows, "feature string, token string, frequency long").repartition(9)
+    by_sort = C.rank_tokens_sorted(counts)
+    rank = C.Window.partitionBy("feature").orderBy(F.desc("frequency"), F.desc("token"))
+    by_window = counts.select(
+        "feature", "token", (F.row_number().over(rank) - 1).cast("bigint").alias("token_id"),
+        "frequency", F.count(F.lit(1)).over(C.Window.partitionBy("feature")).cast("bigint").alias("vocab_size"),
+    )
+    assert sorted(by_sort.collect()) == sorted(by_window.collect())
+    assert by_sort.where("feature = 'f2'").agg(F.max("token_id")).first()[0] == 799
+
+
+def test_large_vocabulary_path_matches(spark):
+    raw = spark.read.parquet(data_root("sf0.01") + "/census_records.parquet")
+    train = C.valid_records(raw).where("split = 'train'")
+    small = C.fit_vocabulary(train)
+    large = C.fit_vocabulary(train, window_rank_max_tokens=5)
+    assert sorted(small.collect()) == sorted(large.collect())

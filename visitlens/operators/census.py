@@ -127,13 +127,22 @@ def token_counts(valid_train: DataFrame) -> DataFrame:
     )
 
 
-def fit_vocabulary(valid_train: DataFrame) -> DataFrame:
+# Above this many distinct (feature, token) pairs, vocabularies are ranked by a
+# distributed sort instead of one window per feature.
+WINDOW_RANK_MAX_TOKENS = 1_000_000
+
+
+def fit_vocabulary(valid_train: DataFrame, window_rank_max_tokens: int = WINDOW_RANK_MAX_TOKENS) -> DataFrame:
     """Ranked vocabularies: id 0 is the most frequent token, ties by descending byte order.
 
-    The rank is a window per feature over the already aggregated token
-    counts, so a task holds one feature's distinct tokens, not its records.
+    Small vocabularies are ranked by a window per feature over the
+    aggregated token counts (a task holds one feature's distinct tokens, not
+    its records).  When the distinct tokens exceed ``window_rank_max_tokens``
+    the rank comes from a distributed sort (``rank_tokens_sorted``).
     """
     counts = token_counts(valid_train)
+    if counts.limit(window_rank_max_tokens + 1).count() > window_rank_max_tokens:
+        return rank_tokens_sorted(counts)
     rank = Window.partitionBy("feature").orderBy(F.desc("frequency"), F.desc("token"))
     return counts.select(
         "feature", "token",
@@ -143,6 +152,40 @@ def fit_vocabulary(valid_train: DataFrame) -> DataFrame:
     )
 
 
+def rank_tokens_sorted(counts: DataFrame) -> DataFrame:
+    """Token ids from a global sort, for vocabularies too large for one task per feature.
+
+    The counts are range-partitioned and sorted by (feature, frequency desc,
+    token desc) and checkpointed, so every row keeps its partition and
+    position.  A small table of rows per (partition, feature) gives each
+    partition's offset within its feature; a token's id is that offset plus
+    its position in the partition.  No task ever holds more than one sorted
+    partition, however the tokens are distributed over features and
+    frequencies.
+    """
+    order = [F.col("feature"), F.desc("frequency"), F.desc("token")]
+    sorted_rows = counts.orderBy(*order).select(
+        "feature", "token", "frequency",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_pos"),
+    ).checkpoint(eager=True)
+    per_part = sorted_rows.groupBy("_part", "feature").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    running = Window.partitionBy("feature").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_part", "feature", "_first",
+        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy("feature")).alias("_size"),
+    )
+    return sorted_rows.join(F.broadcast(offsets), ["_part", "feature"]).select(
+        "feature", "token",
+        (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint").alias("token_id"),
+        F.col("frequency").cast("bigint").alias("frequency"),
+        F.col("_size").cast("bigint").alias("vocab_size"),
+    )
+
+
 def scale(x: Column, lo: float | None, hi: float | None) -> Column:
     """(x - min) / (max - min) with fitted constants; sigmoid(x) on a constant column."""
     if lo is None or hi is None:
