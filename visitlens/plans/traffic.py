@@ -133,15 +133,20 @@ def current_trackings(spark: SparkSession, root: str, out: str | None = None) ->
     )
 
 
-def write_current_table(current: DataFrame, path: str) -> None:
-    """Write (or overwrite the touched dates of) a current fact table partitioned by date.
+def write_current_table(current: DataFrame, path: str, touched_dates_only: bool = False) -> None:
+    """Write a current fact table partitioned by date.
+
+    With ``touched_dates_only`` only the dates present in ``current`` are
+    replaced (dynamic partition overwrite, for merges into an existing
+    table); otherwise the table is written whole, which commits faster.
 
     The rebalance hint lets adaptive execution hash rows by date, split a
     very large date over several tasks and merge small ones, so files stay
     near the advisory size without an extra sampling pass.
     """
+    mode = "dynamic" if touched_dates_only else "static"
     (current.hint("rebalance", "calendar_dt").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("calendar_dt").parquet(path))
+     .option("partitionOverwriteMode", mode).partitionBy("calendar_dt").parquet(path))
 
 
 def upsert_deliveries(spark: SparkSession, deliveries: DataFrame, path: str, first: bool = False) -> None:
@@ -158,7 +163,7 @@ def upsert_deliveries(spark: SparkSession, deliveries: DataFrame, path: str, fir
     dates = batch.select("calendar_dt").distinct()
     existing = spark.read.parquet(path).join(F.broadcast(dates), ["calendar_dt"], "left_semi")
     merged = traffic.merge_current(existing, batch).checkpoint(eager=True)
-    write_current_table(merged, path)
+    write_current_table(merged, path, touched_dates_only=True)
 
 
 def trackings_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
