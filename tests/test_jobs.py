@@ -112,3 +112,17 @@ def test_append_extracts_fills_missing_columns(spark):
     assert [tuple(r) for r in rows] == [(1, "x", None), (2, None, 2.5)]
     with pytest.raises(ValueError):
         append_extracts([])
+
+
+def test_batch_upsert_in_two_halves_equals_one_merge(spark, tmp_path):
+    from visitlens.operators.traffic import current_trackings
+
+    t = spark.read.parquet(data_root("odd") + "/trackings.parquet")
+    first = t.where(F.pmod(F.xxhash64(*t.columns), F.lit(2)) == 0)
+    second = t.where(F.pmod(F.xxhash64(*t.columns), F.lit(2)) == 1)
+    path = str(tmp_path / "current")
+    traffic.upsert_deliveries(spark, first, path, first=True)
+    traffic.upsert_deliveries(spark, second, path)
+    got = spark.read.parquet(path).select("calendar_dt", "hour_local", "poi_id", "provider_id", "target_group_id",
+                                          "num_tracking", "loaded_at", "deliveries")
+    assert sorted(got.collect()) == sorted(current_trackings(t).collect())
