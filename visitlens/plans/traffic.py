@@ -60,6 +60,22 @@ def poi_days_bound(t: Tables, start: str, end: str) -> int:
     return t.pois.count() * max(days, 0)
 
 
+def peers_bounded(t: Tables, peers: DataFrame, start: str, end: str) -> DataFrame:
+    """Broadcast peer averages when their proven size allows.
+
+    Peer rows are keyed by (date, hour, provider, group) and only exist for
+    providers with opening hours, so days x 24 x those providers x groups
+    bounds them; with few providers they are small, and the join that falls
+    back to them then needs no shuffle of the cell-grain rows.
+    """
+    import datetime as dt
+
+    days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
+    providers = t.opening_hours.select("provider_id").distinct().count()
+    bound = max(days, 0) * 24 * providers * t.target_groups.count()
+    return bounded_broadcast(peers, known_rows=bound)
+
+
 def group_labels(t: Tables) -> DataFrame:
     """Labelled target groups; the dimension is small and checked before any broadcast."""
     n = t.target_groups.count()
@@ -214,7 +230,8 @@ def filled_forecast(spark: SparkSession, root: str, model_name: str = BASELINE_M
     filled = fc.fill_forecast(
         cells,
         fc.model_cells(t.predictions, model_name, start, end),
-        fc.peer_average(t.predictions, t.opening_hours, model_name, start, end, hours_bound=bound),
+        peers_bounded(t, fc.peer_average(t.predictions, t.opening_hours, model_name, start, end,
+                                         hours_bound=bound), start, end),
     )
     return filled.select(*CELL_KEY, F.lit(model_name).alias("model_name"), "is_open", "prediction_type",
                          "prediction")
@@ -252,7 +269,8 @@ def comparison_cells(spark: SparkSession, t: Tables, start: str, end: str, basel
         current_counts_in(t, start, end),
         cells,
         fc.model_cells(t.predictions, baseline, start, end),
-        fc.peer_average(t.predictions, t.opening_hours, baseline, start, end, hours_bound=bound),
+        peers_bounded(t, fc.peer_average(t.predictions, t.opening_hours, baseline, start, end,
+                                         hours_bound=bound), start, end),
     )
 
 
