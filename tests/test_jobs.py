@@ -126,3 +126,16 @@ def test_batch_upsert_in_two_halves_equals_one_merge(spark, tmp_path):
     got = spark.read.parquet(path).select("calendar_dt", "hour_local", "poi_id", "provider_id", "target_group_id",
                                           "num_tracking", "loaded_at", "deliveries")
     assert sorted(got.collect()) == sorted(current_trackings(t).collect())
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.001"])
+def test_grid_free_reports_equal_the_generated_grid(spark, sf):
+    from visitlens.operators import reports
+
+    root = data_root(sf)
+    hourly = traffic.hourly_actuals(spark, root)  # every open cell, generated
+    assert sorted(traffic.weekly_actuals(spark, root).collect()) == sorted(reports.weekly_actuals(hourly).collect())
+    brute = reports.distribution(hourly, "gender_age", exclude=("unknown_00",))
+    fast = traffic.gender_age_distribution(spark, root)
+    assert sorted((r[0], r[1], round(r[2], 9)) for r in fast.collect()) == sorted(
+        (r[0], r[1], round(r[2], 9)) for r in brute.collect())
