@@ -49,7 +49,7 @@ def _cells(spark: SparkSession, t: Tables, start: str, end: str, open_only: bool
     groups, n_groups = grid.target_group_array(t.target_groups, with_count=True)
     cal = poi_calendar(spark, t, start, end, hours_bound=hours_bound)
     cells = grid.open_cells(cal, groups) if open_only else grid.dense_grid(cal, groups)
-    return grid.guard_cell_joins(cells, grid.cell_bound(t.pois, start, end, n_groups), BROADCAST_MAX_ROWS)
+    return grid.guard_cell_joins(cells, poi_days_bound(t, start, end) * 24 * n_groups, BROADCAST_MAX_ROWS)
 
 
 def poi_days_bound(t: Tables, start: str, end: str) -> int:
@@ -57,7 +57,7 @@ def poi_days_bound(t: Tables, start: str, end: str) -> int:
     import datetime as dt
 
     days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
-    return t.pois.count() * max(days, 0)
+    return t.dimension_sizes()["pois"] * max(days, 0)
 
 
 def peers_bounded(t: Tables, peers: DataFrame, start: str, end: str) -> DataFrame:
@@ -71,14 +71,14 @@ def peers_bounded(t: Tables, peers: DataFrame, start: str, end: str) -> DataFram
     import datetime as dt
 
     days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
-    providers = t.opening_hours.select("provider_id").distinct().count()
-    bound = max(days, 0) * 24 * providers * t.target_groups.count()
+    sizes = t.dimension_sizes()
+    bound = max(days, 0) * 24 * sizes["providers"] * sizes["target_groups"]
     return bounded_broadcast(peers, known_rows=bound)
 
 
 def group_labels(t: Tables) -> DataFrame:
     """Labelled target groups; the dimension is small and checked before any broadcast."""
-    n = t.target_groups.count()
+    n = t.dimension_sizes()["target_groups"]
     if n > grid.MAX_TARGET_GROUPS:
         raise ValueError(f"target_groups has more than {grid.MAX_TARGET_GROUPS} rows")
     return grid.target_group_labels(t.target_groups)
@@ -86,7 +86,7 @@ def group_labels(t: Tables) -> DataFrame:
 
 def open_facts(spark: SparkSession, t: Tables, start: str, end: str) -> DataFrame:
     """Current counts of open grid cells in [start, end] with group attributes (grid not generated)."""
-    cal = poi_calendar(spark, t, start, end, hours_bound=grid.opening_hours_bound(t.opening_hours),
+    cal = poi_calendar(spark, t, start, end, hours_bound=t.dimension_sizes()["open_hours"],
                        spread=False)
     return grid.keep_open_cells(current_counts_in(t, start, end), cal, group_labels(t),
                                 poi_days_bound(t, start, end))
@@ -200,7 +200,7 @@ def trackings_in_open_hours(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     hours = bounded_broadcast(grid.expanded_opening_hours(t.opening_hours).select(
         "poi_id", "provider_id", F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
-    ), known_rows=grid.opening_hours_bound(t.opening_hours))
+    ), known_rows=t.dimension_sizes()["open_hours"])
     return (
         traffic.current_counts(t.trackings)
         .withColumn("_weekday", F.weekday("calendar_dt"))
@@ -219,13 +219,13 @@ def peer_average(spark: SparkSession, root: str, model_name: str = BASELINE_MODE
                  start: str = START, end: str = END) -> DataFrame:
     t = Tables(spark, root)
     return fc.peer_average(t.predictions, t.opening_hours, model_name, start, end,
-                           hours_bound=grid.opening_hours_bound(t.opening_hours))
+                           hours_bound=t.dimension_sizes()["open_hours"])
 
 
 def filled_forecast(spark: SparkSession, root: str, model_name: str = BASELINE_MODEL,
                     start: str = START, end: str = END) -> DataFrame:
     t = Tables(spark, root)
-    bound = grid.opening_hours_bound(t.opening_hours)
+    bound = t.dimension_sizes()["open_hours"]
     cells = all_cells(spark, t, start, end, hours_bound=bound)
     filled = fc.fill_forecast(
         cells,
@@ -247,9 +247,9 @@ def hourly_actuals(spark: SparkSession, root: str, start: str = START, end: str
 def weekly_actuals(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """Weekly sums over open cells, computed at POI-day grain (the grid is not generated)."""
     t = Tables(spark, root)
-    bound = grid.opening_hours_bound(t.opening_hours)
+    bound = t.dimension_sizes()["open_hours"]
     cal = poi_calendar(spark, t, start, end, hours_bound=bound, spread=False)
-    n_groups = t.target_groups.count()
+    n_groups = t.dimension_sizes()["target_groups"]
     cells = grid.open_cell_counts(cal, [year_week("calendar_dt").alias("year_week")], n_groups)
     facts = grid.keep_open_cells(current_counts_in(t, start, end), cal, group_labels(t),
                                  poi_days_bound(t, start, end))
@@ -260,7 +260,7 @@ def comparison_cells(spark: SparkSession, t: Tables, start: str, end: str, basel
                      evaluated: str) -> DataFrame:
     """Open cells the evaluated model predicted: its forecast cells are tested against the
     open POI-days (the grid is not generated), then the other measures join on the cell key."""
-    bound = grid.opening_hours_bound(t.opening_hours)
+    bound = t.dimension_sizes()["open_hours"]
     cal = poi_calendar(spark, t, start, end, hours_bound=bound, spread=False)
     ev = fc.model_cells(t.predictions, evaluated, start, end).where(F.col("forecast_exact").isNotNull())
     cells = grid.keep_open_cells(ev, cal, group_labels(t), poi_days_bound(t, start, end))
@@ -321,7 +321,7 @@ def _shares(spark: SparkSession, t: Tables, key: str, exclude: Sequence[str], st
     Every open POI-hour carries all target groups, so when the window has any
     open cell every group key is present (with 0 if it has no count).
     """
-    cal = poi_calendar(spark, t, start, end, hours_bound=grid.opening_hours_bound(t.opening_hours), spread=False)
+    cal = poi_calendar(spark, t, start, end, hours_bound=t.dimension_sizes()["open_hours"], spread=False)
     has_cells = grid.open_poi_days(cal).limit(1).count() > 0
     facts = grid.keep_open_cells(current_counts_in(t, start, end), cal, group_labels(t),
                                  poi_days_bound(t, start, end))
@@ -348,7 +348,7 @@ def _shift(spark: SparkSession, root: str, key: str, exclude: Sequence[str],
     """
     t = Tables(spark, root)
     lo, hi = min(pre[0], post[0]), max(pre[1], post[1])
-    cal = poi_calendar(spark, t, lo, hi, hours_bound=grid.opening_hours_bound(t.opening_hours), spread=False)
+    cal = poi_calendar(spark, t, lo, hi, hours_bound=t.dimension_sizes()["open_hours"], spread=False)
     days = grid.open_poi_days(cal)
 
     def inside(w: tuple[str, str]):

@@ -52,6 +52,28 @@ class Tables:
         self.spark = spark
         self.root = root
         self._opened: dict[str, DataFrame] = {}
+        self._sizes: dict[str, int] | None = None
+
+    def dimension_sizes(self) -> dict[str, int]:
+        """Row counts behind the size bounds of the visitor dimensions, in one action.
+
+        ``pois`` and ``target_groups`` rows, all listed open hours and the
+        providers with opening hours; computed once per ``Tables`` object
+        (scalar subqueries, run together).
+        """
+        if self._sizes is None:
+            from pyspark.sql import functions as F
+
+            oh = self.opening_hours
+            row = self.spark.range(1).select(
+                self.pois.select(F.count(F.lit(1))).scalar().alias("pois"),
+                self.target_groups.select(F.count(F.lit(1))).scalar().alias("target_groups"),
+                oh.select(F.sum(F.coalesce(F.size("open_hours"), F.lit(0)).cast("bigint"))).scalar()
+                .alias("open_hours"),
+                oh.select(F.count_distinct("provider_id")).scalar().alias("providers"),
+            ).first()
+            self._sizes = {k: int(row[k] or 0) for k in ("pois", "target_groups", "open_hours", "providers")}
+        return self._sizes
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
