@@ -139,3 +139,16 @@ def test_grid_free_reports_equal_the_generated_grid(spark, sf):
     fast = traffic.gender_age_distribution(spark, root)
     assert sorted((r[0], r[1], round(r[2], 9)) for r in fast.collect()) == sorted(
         (r[0], r[1], round(r[2], 9)) for r in brute.collect())
+
+
+def test_large_chunk_cap_uses_sorted_ranking(spark):
+    from visitlens.operators import reports
+
+    root = data_root("sf0.01")
+    extract = reports.chunked_extract(traffic.hourly_actuals(spark, root), "2025-04-01", "2025-04-16", 2)
+    big = reports.cap_per_chunk(extract, 2500)  # above the window-limit path
+    rank = reports.Window.partitionBy("chunk").orderBy(
+        "calendar_dt", "hour_local", "poi_id", "provider_id", "target_group_id")
+    brute = extract.withColumn("_r", F.row_number().over(rank)).where("_r <= 2500").drop("_r")
+    assert sorted(big.collect()) == sorted(brute.collect())
+    assert big.count() < extract.count()

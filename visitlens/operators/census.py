@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.stats import sigmoid
 from ..functions.text import clean_token, has_line_break, remove_periods
+from .ranking import rank_within
 
 # Numeric features in source order; capital_loss is optional (NULL counts as 0).
 NUMERIC = ["age", "capital_gain", "capital_loss", "hours_per_week"]
@@ -153,36 +154,13 @@ def fit_vocabulary(valid_train: DataFrame, window_rank_max_tokens: int = WINDOW_
 
 
 def rank_tokens_sorted(counts: DataFrame) -> DataFrame:
-    """Token ids from a global sort, for vocabularies too large for one task per feature.
-
-    The counts are range-partitioned and sorted by (feature, frequency desc,
-    token desc) and checkpointed, so every row keeps its partition and
-    position.  A small table of rows per (partition, feature) gives each
-    partition's offset within its feature; a token's id is that offset plus
-    its position in the partition.  No task ever holds more than one sorted
-    partition, however the tokens are distributed over features and
-    frequencies.
-    """
-    order = [F.col("feature"), F.desc("frequency"), F.desc("token")]
-    sorted_rows = counts.orderBy(*order).select(
-        "feature", "token", "frequency",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_pos"),
-    ).checkpoint(eager=True)
-    per_part = sorted_rows.groupBy("_part", "feature").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
-    )
-    running = Window.partitionBy("feature").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part", "feature", "_first",
-        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy("feature")).alias("_size"),
-    )
-    return sorted_rows.join(F.broadcast(offsets), ["_part", "feature"]).select(
-        "feature", "token",
-        (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint").alias("token_id"),
+    """Token ids from a global sort (``ranking.rank_within``), for vocabularies too large
+    for one task per feature: no feature or frequency tie is ever held by one task."""
+    ranked = rank_within(counts, "feature", [F.desc("frequency"), F.desc("token")], name="token_id")
+    return ranked.select(
+        "feature", "token", "token_id",
         F.col("frequency").cast("bigint").alias("frequency"),
-        F.col("_size").cast("bigint").alias("vocab_size"),
+        F.col("group_size").cast("bigint").alias("vocab_size"),
     )
 
 

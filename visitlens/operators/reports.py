@@ -18,6 +18,7 @@ from ..sources.tables import CELL_KEY, POI_KEY
 from .forecast import PEER_KEY
 from .grid import MAIN_PROVIDER, UNKNOWN_GROUP, expanded_opening_hours, opening_hours_bound
 from .joins import bounded_broadcast
+from .ranking import rank_within
 
 HOURLY_COLUMNS = [
     *CELL_KEY, "calendar_dt_hour", "desc_gender", "min_age", "age_bucketized", "gender_age",
@@ -354,14 +355,23 @@ def chunked_extract(hourly: DataFrame, start: str, end: str, days: int = 2) -> D
     )
 
 
+# Largest cap for which Spark cuts each chunk to n rows before the shuffle
+# (spark.sql.optimizer.windowGroupLimitThreshold).
+WINDOW_LIMIT_MAX = 1000
+
+
 def cap_per_chunk(extract: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows of each chunk in cell order (``n <= 0``: no cap).
 
-    ``row_number() <= n`` lets Spark insert a partial per-chunk limit before
-    the shuffle (window group limit), so each task sends at most ``n`` rows
-    per chunk.
+    Up to ``WINDOW_LIMIT_MAX``, ``row_number() <= n`` lets Spark insert a
+    partial per-chunk limit before the shuffle, so each task sends at most
+    ``n`` rows per chunk.  Larger caps number the rows with a global sort
+    (``ranking.rank_within``), so no chunk is sorted in one task.
     """
     if n <= 0:
         return extract
+    if n > WINDOW_LIMIT_MAX:
+        ranked = rank_within(extract, "chunk", [F.col(c) for c in CELL_KEY], name="_rn")
+        return ranked.where(F.col("_rn") < n).select(*extract.columns)
     w = Window.partitionBy("chunk").orderBy(*CELL_KEY)
     return extract.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
