@@ -147,6 +147,9 @@ def shift_monitor_facts(counts: DataFrame, poi_mapping: DataFrame, predictions:
         .distinct()
     )
     covered = predictions.where(F.col("model_name") == F.lit(model_name)).select("poi_id").distinct()
+    # Live POIs the model covers: at most one row per mapped POI, so the set is
+    # bounded by the mapping dimension and the facts never shuffle on a POI key.
+    live_covered = bounded_broadcast(live.join(covered, ["poi_id"], "left_semi"), known_rows=poi_mapping.count())
     hours = bounded_broadcast(expanded_opening_hours(opening_hours).select(
         *POI_KEY, F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
     ), known_rows=opening_hours_bound(opening_hours))
@@ -156,8 +159,7 @@ def shift_monitor_facts(counts: DataFrame, poi_mapping: DataFrame, predictions:
             (F.col("provider_id") == provider_id)
             & F.col("calendar_dt").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
         )
-        .join(live, POI_KEY, "left_semi")
-        .join(covered, ["poi_id"], "left_semi")
+        .join(live_covered, POI_KEY, "left_semi")
         .withColumn("_weekday", weekday0("calendar_dt"))
         .join(hours, [*POI_KEY, "_weekday", "hour_local"], "left_semi")
         .join(F.broadcast(groups), ["target_group_id"], "inner")
