@@ -152,3 +152,17 @@ def test_large_chunk_cap_uses_sorted_ranking(spark):
     brute = extract.withColumn("_r", F.row_number().over(rank)).where("_r <= 2500").drop("_r")
     assert sorted(big.collect()) == sorted(brute.collect())
     assert big.count() < extract.count()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approximate_reporting_pois_within_error(spark, sf):
+    root = data_root(sf)
+    est = {r["calendar_dt"]: (r["est_pois"], r["exact_rows"])
+           for r in traffic.daily_reporting_pois_approx(spark, root).collect()}
+    exact = duck(root).sql(
+        "SELECT calendar_dt, count(DISTINCT (poi_id, provider_id)) AS n, count(*) AS rows "
+        "FROM trackings GROUP BY 1").fetchall()
+    assert len(exact) == len(est)
+    for day, n, rows in exact:
+        got, got_rows = est[day]
+        assert abs(got - n) <= 0.05 * n and got_rows == rows
