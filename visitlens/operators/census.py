@@ -141,7 +141,9 @@ def fit_vocabulary(valid_train: DataFrame, window_rank_max_tokens: int = WINDOW_
     its records).  When the distinct tokens exceed ``window_rank_max_tokens``
     the rank comes from a distributed sort (``rank_tokens_sorted``).
     """
-    counts = token_counts(valid_train)
+    # The counts (one row per distinct token) are materialised once, so the
+    # size check and the ranking do not scan the records twice.
+    counts = token_counts(valid_train).checkpoint(eager=True)
     if counts.limit(window_rank_max_tokens + 1).count() > window_rank_max_tokens:
         return rank_tokens_sorted(counts)
     rank = Window.partitionBy("feature").orderBy(F.desc("frequency"), F.desc("token"))
