@@ -74,8 +74,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared work area."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return f"{root}/visitlens/{job}/{uuid.uuid4().hex}"
 
 
