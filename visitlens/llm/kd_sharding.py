@@ -25,31 +25,20 @@ TOLERANCE = 0.001
 #: Bytes that a document takes besides its text.
 ROW_BYTES = 16
 
-_COORDINATE_BITS = 20
-_TIE_BITS = 40
+_COORDINATE_BITS = 16
+_TIE_BITS = 24
 _BINS = 1024
 _ROWS_PER_BLOCK = 100_000
 
 
 @dataclass
-class Node:
-    """A box of the tree: ``shards`` leaves from number ``first`` on; once split, the halves."""
+class Level:
+    """The splits of one level: for each box its dimension, its border and the numbers of its halves one level down."""
 
-    first: int
-    shards: int
-    dimension: int = 0
-    split: int = 0
-    halves: tuple[Node, Node] | None = None
-
-    def leaf(self, value, keys: list[Column]) -> Column:
-        """``value(node)`` of the unsplit node that a row lies in."""
-        if self.halves is None:
-            return value(self)
-        low, high = self.halves
-        return F.when(keys[self.dimension] < self.split, low.leaf(value, keys)).otherwise(high.leaf(value, keys))
-
-    def leaves(self) -> list[Node]:
-        return [self] if self.halves is None else self.halves[0].leaves() + self.halves[1].leaves()
+    dimension: list[int]
+    border: list[int]
+    low: list[int]
+    high: list[int]
 
 
 def shard_documents(docs: DataFrame, shards: int = 40, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
@@ -69,10 +58,11 @@ def shard_documents(docs: DataFrame, shards: int = 40, dimensions: tuple[str, ..
     table = stored(_coordinates(docs, dimensions), "kd_sharding")
     keys = [F.col(name) for name in table.columns if name.startswith("_key")]
     rows, total = table.agg(F.count(F.lit(1)), F.sum("size")).first()
-    root = Node(0, shards)
-    while any(node.shards > 1 for node in root.leaves()) and rows:
-        _split_leaves(table, root, keys, TOLERANCE * total / shards)
-    placed = table.select("doc_id", "size", "text_crc32", root.leaf(lambda node: F.lit(node.first), keys).alias("shard"))
+    boxes, levels = [shards], []  # how many shards each box of the last level is to hold
+    while max(boxes) > 1:
+        level, boxes = _split_boxes(_located(table, keys, levels), keys, boxes, TOLERANCE * (total or 0) / shards)
+        levels.append(level)
+    placed = _located(table, keys, levels).select("doc_id", "size", "text_crc32", F.col("_box").alias("shard"))
     return _numbered(placed, int(rows // shards // _ROWS_PER_BLOCK) + 1).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
@@ -103,61 +93,75 @@ def _coordinates(docs: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _split_leaves(table: DataFrame, root: Node, keys: list[Column], tolerance: float) -> None:
-    """Split every leaf that is to hold several shards, all of them in the same passes over the table."""
-    leaf = root.leaf(lambda node: F.lit(node.first), keys)
+def _at(values: list[int], box: Column) -> Column:
+    return F.lit(values)[box]
+
+
+def _key_along(keys: list[Column], dimension: Column) -> Column:
+    chosen = keys[0]
+    for k, key in enumerate(keys[1:], 1):
+        chosen = F.when(dimension == k, key).otherwise(chosen)
+    return chosen
+
+
+def _located(table: DataFrame, keys: list[Column], levels: list[Level]) -> DataFrame:
+    """Add ``_box``, the number of the box of the last level that a row lies in."""
+    table, box = table.withColumn("_box", F.lit(0)), F.col("_box")
+    for level in levels:
+        table = table.withColumn("_low", _key_along(keys, _at(level.dimension, box)) < _at(level.border, box))
+        table = table.withColumn("_box", F.when(F.col("_low"), _at(level.low, box)).otherwise(_at(level.high, box)))
+    return table
+
+
+def _split_boxes(table: DataFrame, keys: list[Column], boxes: list[int], tolerance: float) -> tuple[Level, list[int]]:
+    """Split every box that is to hold several shards, all of them in the same passes over the table."""
     extents = {
-        row.leaf: row
-        for row in table.groupBy(leaf.alias("leaf"))
+        row["_box"]: row
+        for row in table.groupBy("_box")
         .agg(F.sum("size").alias("bytes"), *[f(key).alias(f"{f.__name__}{k}") for k, key in enumerate(keys) for f in (F.min, F.max)])
         .collect()
     }
-    searches = {}
-    for node in [node for node in root.leaves() if node.shards > 1]:
-        low = Node(node.first, node.shards // 2)
-        halves = low, Node(node.first + low.shards, node.shards - low.shards)
-        row = extents.get(node.first)
-        if row is None:  # more shards than documents
-            node.halves = halves
-            continue
-        spans = [(row[f"max{k}"] >> _TIE_BITS) - (row[f"min{k}"] >> _TIE_BITS) for k in range(len(keys))]
-        node.dimension = spans.index(max(spans))
-        searches[node.first] = {
-            "node": node, "halves": halves, "wanted": row.bytes * low.shards / node.shards, "below": 0,
-            "from": row[f"min{node.dimension}"], "to": row[f"max{node.dimension}"] + 1,
-        }
-    open_searches = dict(searches)
-    while open_searches:
-        def of_leaf(value, searches=open_searches):
-            return root.leaf(lambda node: value(searches[node.first]) if node.first in searches else F.lit(None), keys)
-
-        width = {first: -(-(s["to"] - s["from"]) // _BINS) for first, s in open_searches.items()}
-        key = of_leaf(lambda s: keys[s["node"].dimension])
-        start = of_leaf(lambda s: F.lit(s["from"]))
-        stop = of_leaf(lambda s: F.lit(s["to"]))
-        step = of_leaf(lambda s: F.lit(width[s["node"].first]))
-        bins = (
-            table.select("size", leaf.alias("leaf"), key.alias("key"), start.alias("start"), stop.alias("stop"), step.alias("step"))
-            .where((F.col("key") >= F.col("start")) & (F.col("key") < F.col("stop")))
-            .groupBy("leaf", F.floor((F.col("key") - F.col("start")) / F.col("step")).alias("bin"))
-            .agg(F.sum("size").alias("bytes"))
-            .orderBy("leaf", "bin")
-            .collect()
+    level, halves = Level([], [], [], []), []
+    start, stop, below, wanted = [], [], [], []
+    for number, shards in enumerate(boxes):
+        row = extents.get(number)
+        spans = [row[f"max{k}"] - row[f"min{k}"] for k in range(len(keys))] if row else [0]
+        widest = spans.index(max(spans))
+        level.dimension.append(widest)
+        level.low.append(len(halves))
+        halves += [shards // 2, shards - shards // 2] if shards > 1 else [1]
+        level.high.append(len(halves) - 1)
+        start.append(row[f"min{widest}"] if row else 0)
+        stop.append(row[f"max{widest}"] + 1 if row else 0)
+        below.append(0)
+        wanted.append(row.bytes * (shards // 2) / shards if row else 0)
+    level.border = [0] * len(boxes)
+    searched = {number for number, shards in enumerate(boxes) if shards > 1 and number in extents}
+    while searched:
+        width = [max(1, -(-(b - a) // _BINS)) for a, b in zip(start, stop)]
+        box, key = F.col("_box"), F.col("_key")
+        place = F.when(
+            (key >= _at(start, box)) & (key < _at(stop, box)), F.floor((key - _at(start, box)) / _at(width, box))
+        )
+        found = (
+            table.withColumn("_key", _key_along(keys, _at(level.dimension, box)))
+            .groupBy("_box", place.alias("bin")).agg(F.sum("size").alias("bytes")).collect()
         )
-        for first, search in list(open_searches.items()):
-            below = search["below"]
-            for row in (row for row in bins if row.leaf == first):
-                if below + row.bytes >= search["wanted"]:
+        bins: dict[int, list] = {number: [] for number in searched}
+        for row in found:
+            if row.bin is not None and row["_box"] in bins:
+                bins[row["_box"]].append((row.bin, row.bytes))
+        for number, own in bins.items():
+            for place, size in sorted(own):
+                if below[number] + size >= wanted[number]:
                     break
-                below += row.bytes
-            search["below"], search["from"] = below, search["from"] + row.bin * width[first]
-            search["to"] = search["from"] + width[first]
-            if row.bytes <= tolerance or width[first] == 1:
-                nearer_end = search["wanted"] - below > row.bytes / 2
-                search["node"].split = search["to"] if nearer_end else search["from"]
-                del open_searches[first]
-    for search in searches.values():
-        search["node"].halves = search["halves"]
+                below[number] += size
+            start[number] += place * width[number]
+            stop[number] = start[number] + width[number]
+            if size <= tolerance or width[number] == 1:
+                level.border[number] = stop[number] if wanted[number] - below[number] > size / 2 else start[number]
+                searched.remove(number)
+    return level, halves
 
 
 def _numbered(placed: DataFrame, blocks: int) -> DataFrame:

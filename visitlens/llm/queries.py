@@ -10,7 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, decontamination, language_id
+from ..session import work_path
+from . import bpe, decontamination, kd_sharding, language_id, licences, token_files, warc
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents dealt into 40 shards of nearly equal bytes by a k-d tree over their metadata."""
+    return kd_sharding.shard_documents(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to compressed archives and read back; equal payloads are stored once."""
+    path = work_path(spark, "page_archives")
+    warc.write_archives(read_table(spark, root, "pages"), path)
+    number = lambda uri: F.regexp_extract(uri, r"(-?\d+)$", 1).cast("bigint")
+    return warc.read_archives(spark, path, payloads=False).where("gap is null").select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"),
+    )
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licence that each document is or names."""
+    return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """All documents' token ids written to compressed files and read back: where each begins, its length and checksum."""
+    path = work_path(spark, "token_ids")
+    token_files.write_token_files(read_table(spark, root, "documents"), path)
+    return token_files.read_token_files(spark, path)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
