@@ -173,6 +173,17 @@ def encode_documents(docs: DataFrame, vocabulary_file: str | None = None) -> Dat
     return map_encoded(docs, digests, RESULT, vocabulary_file)
 
 
+def tokenize(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
+    """One row per document: ``doc_id`` and its ``token_ids`` (null text: none)."""
+    def ids_of(encoder: ByteBpe, ids: list, texts: list[str]) -> pa.RecordBatch:
+        codes = encoder.encode(texts)
+        flat = pa.array(np.frombuffer(b"".join(codes), "<u4").astype(np.int32))
+        offsets = pa.array(np.cumsum([0, *(len(code) // 4 for code in codes)]), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "token_ids"])
+
+    return map_encoded(docs, ids_of, "doc_id bigint, token_ids array<int>", vocabulary_file)
+
+
 def map_encoded(docs: DataFrame, make, schema: str, vocabulary_file: str | None = None) -> DataFrame:
     """Apply ``make(encoder, doc_ids, texts)`` to the documents in groups of bounded size."""
     path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import without_ids
 from .words import NON_WORD, hash_words, mix, text_bytes
 
 #: Positions that count ("1") and positions that may differ ("0").
@@ -72,7 +73,7 @@ def find_overlaps(
 
 def without_overlaps(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     """The rows of ``docs`` in whose text no benchmark item was found."""
-    return docs.join(overlaps.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, overlaps)
 
 
 class SeedIndex:

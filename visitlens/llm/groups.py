@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import partitions
+
 
 def in_block_pairs(rows: DataFrame, group: str, row_id: str, block_rows: int) -> DataFrame:
     """Deal each group into blocks; any two of its rows share exactly one value of ``(group, _i, _j)``.
@@ -16,10 +18,12 @@ def in_block_pairs(rows: DataFrame, group: str, row_id: str, block_rows: int) ->
     large = rows.groupBy(group).count().where(F.col("count") > block_rows)
     blocks = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1))
     dealt = rows.join(large, group, "left").withColumn("_own", F.pmod(F.xxhash64(row_id), blocks).cast("int"))
-    return (
+    dealt = (
         dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
         .withColumn("_i", F.least("_own", "_other")).withColumn("_j", F.greatest("_own", "_other")).drop("count", "_other")
     )
+    # Few bytes can mean much work here, so the number of tasks doesn't follow the bytes.
+    return dealt.repartition(partitions(rows.sparkSession), group, "_i", "_j")
 
 
 def lowest_linked(linked: np.ndarray) -> np.ndarray:

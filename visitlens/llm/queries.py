@@ -11,7 +11,25 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from ..session import work_path
-from . import bpe, decontamination, kd_sharding, language_id, licences, token_files, warc
+from . import (
+    bpe, decontamination, embedding_duplicates, kd_sharding, language_id, licences, near_duplicates, repeated_passages,
+    token_files, warc,
+)
+
+
+def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs overlap by 80 % or more."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), shingle_words=2, percent=80)
+
+
+def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, over all rows whatever their labels."""
+    return embedding_duplicates.link_vectors(read_table(spark, root, "embeddings"), least=0.95)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the 100-byte strings that occur earlier in the corpus."""
+    return repeated_passages.removal_report(read_table(spark, root, "documents"), min_bytes=100)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
