@@ -29,7 +29,10 @@ from .words import hash_words, mix, shingle_hashes, text_bytes
 SKETCH_SIZE = 48
 #: An estimate may fall this much below the wanted similarity, over four standard deviations.
 MARGIN = 0.25
-_LIST_PART = 8
+#: Documents compared with each other per list, and in lists of documents with at most _SHORT shingles.
+_LIST_PART = 4
+_SHORT = 16
+_SHORT_PART = 64
 _BLOCK_DOCS = 512
 
 
@@ -101,8 +104,12 @@ def _candidate_pairs(classes: DataFrame) -> DataFrame:
         .withColumn("alone", F.col("size") - F.count(F.lit(1)).over(own))
         .where(F.col("place") + F.col("alone") <= F.floor(F.col("size") / 2) + 1)
     )
-    part = F.pmod(F.xxhash64("id", "value"), F.ceil(F.col("count") / _LIST_PART))
-    lists = rarer.groupBy("value", part.alias("part")).agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
+    # Short documents have few values to meet by, so their lists are dealt into larger parts; lengths in between are in both.
+    lengths = F.filter(
+        F.array(F.when(F.col("size") <= _SHORT * 5 / 4, _SHORT_PART), F.when(F.col("size") > _SHORT, _LIST_PART)), F.isnotnull
+    )
+    part = F.pmod(F.xxhash64("id", "value"), F.ceil(F.col("count") / F.col("part_size")))
+    lists = rarer.withColumn("part_size", F.explode(lengths)).groupBy("value", "part_size", part.alias("part")).agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
     pairs = F.expr("flatten(transform(ids, (a, k) -> transform(slice(ids, k + 2, size(ids)), b -> struct(a, b))))")
     return lists.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b").distinct()
 

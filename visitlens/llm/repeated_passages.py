@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..session import partitions
 from .storage import stored
 from .words import _BASE, _power_tables, mix, text_bytes
@@ -30,7 +31,7 @@ _BUCKET_BYTES = 1 << 18
 #: A key with more different stretches is settled window by window, spread over all tasks.
 _HOT_KEY = 5_000
 
-STRETCHES = "doc_id bigint, start bigint, size int, key bigint, again boolean"
+STRETCHES = "doc_id bigint, start bigint, size int, key bigint, digest bigint, again boolean"
 _RANGES = "doc_id bigint, first bigint, stop bigint"
 
 
@@ -49,20 +50,22 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     # A key repeats in several stretches, or within one whose text is periodic.
     several = stretches.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("inside")).where("n > 1 or inside")
     places = stored(stretches.join(several.select("key"), "key"), "stretches")
-    per_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "key", "again")).alias("places"))
-    found = stored(docs.join(per_doc, "doc_id").mapInArrow(_cut_out, "doc_id bigint, start bigint, key bigint, again boolean, body binary"), "stretch_bytes")
 
     place = F.struct("doc_id", "start")
-    firsts = found.groupBy("key", "body").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.max("again").alias("again")
+    firsts = stored(
+        places.groupBy("key", "digest").agg(
+            F.min(F.struct("doc_id", "start", "size")).alias("first"), F.count(F.lit(1)).alias("n"), F.max("again").alias("again")
+        ), "first_stretches",
     )
     later = (
-        found.join(firsts.where("n > 1").select("key", "body", "first"), ["key", "body"]).where(place != F.col("first"))
-        .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.octet_length("body")).alias("stop"))
+        places.join(firsts.where("n > 1").select("key", "digest", "first"), ["key", "digest"])
+        .where(place != F.struct("first.doc_id", "first.start"))
+        .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("size")).alias("stop"))
     )
-    firsts = stored(firsts.select("key", "body", "again", "first.doc_id", "first.start"), "first_stretches")
     mixed = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.max("again").alias("inside")).where("count > 1 or inside")
-    open_keys = firsts.join(mixed, "key")
+    per_doc = firsts.join(mixed, "key").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.size", "key", "count")).alias("places"))
+    wanted = bounded_broadcast(stored(per_doc, "mixed_stretches"))
+    open_keys = stored(docs.join(wanted, "doc_id").mapInArrow(_cut_out, "doc_id bigint, start bigint, key bigint, count bigint, body binary"), "stretch_bytes")
     few, hot = open_keys.where(F.col("count") <= _HOT_KEY), open_keys.where(F.col("count") > _HOT_KEY)
     size = few.agg(F.sum(F.octet_length("body") + 1)).first()[0] or 0
     bucket = F.pmod(F.xxhash64("key"), F.lit(int(size // _BUCKET_BYTES) + 1))
@@ -70,7 +73,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     buckets = few.withColumn("bucket", bucket).repartition(partitions(docs.sparkSession), "bucket")
     inner = buckets.groupBy("bucket").applyInArrow(_repeats_in(min_bytes), _RANGES)
     ranges = later.union(inner).union(_repeated_windows(hot, min_bytes))
-    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("spans"))
+    return stored(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("spans")), "repeated_spans")
 
 
 def _repeated_windows(rows: DataFrame, min_bytes: int) -> DataFrame:
@@ -134,8 +137,9 @@ def _stretches(min_bytes: int):
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids[doc[piece]]), pa.array(first + offset, pa.int64()),
                     pa.array(last - first + min_bytes - 1, pa.int32()), pa.array(key[first].view(np.int64)),
+                    pa.array(mix((sums[last + min_bytes - 1] - sums[first]) * inverse[first]).view(np.int64)),
                     pa.array(low[first] != high[last - 1]),
-                ], ["doc_id", "start", "size", "key", "again"])
+                ], ["doc_id", "start", "size", "key", "digest", "again"])
 
     return scan
 
@@ -166,7 +170,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         body = [data[a:b] for a, b in zip(begin.tolist(), (begin + size).tolist())]
         columns = [pa.array(np.repeat(batch.column("doc_id").to_numpy(), count)), *map(inner.field, (0, 2, 3)), pa.array(body, pa.binary())]
         for k in range(0, max(1, len(body)), 20_000):
-            yield pa.RecordBatch.from_arrays([column.slice(k, 20_000) for column in columns], ["doc_id", "start", "key", "again", "body"])
+            yield pa.RecordBatch.from_arrays([column.slice(k, 20_000) for column in columns], ["doc_id", "start", "key", "count", "body"])
 
 
 def suffix_array(symbols: np.ndarray, min_common: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -291,7 +295,7 @@ def removal_report(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return docs.join(repeated_spans(docs, min_bytes), "doc_id", "left").mapInArrow(report, schema)
+    return docs.join(bounded_broadcast(repeated_spans(docs, min_bytes)), "doc_id", "left").mapInArrow(report, schema)
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -302,7 +306,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
                 if spans:
                     data, whole = text.encode(), []
                     for first, stop in _merged(spans):
@@ -317,5 +321,5 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = docs.columns
-    spans = repeated_spans(docs, min_bytes)
+    spans = bounded_broadcast(repeated_spans(docs, min_bytes).withColumnRenamed("spans", "_spans"))
     return docs.join(spans, "doc_id", "left").mapInArrow(cut, docs.schema)
