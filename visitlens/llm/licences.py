@@ -36,7 +36,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, canonical in EQUIVALENT.items():
         text = F.replace(text, F.lit(spelling), F.lit(canonical))
-    return F.transform(F.split(text, "\n"), F.trim)
+    return F.transform(F.split(text, "\n"), lambda line: F.trim(line))
 
 
 def canonical(lines: Column) -> Column:
