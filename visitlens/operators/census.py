@@ -321,11 +321,11 @@ def split_fraction(df: DataFrame, p: float, key: str = "record_id", seed: int =
 def sample_n(df: DataFrame, n: int, key: str = "record_id", seed: int = 42) -> DataFrame:
     """A uniform sample of min(n, rows) rows without replacement.
 
-    The ``n`` smallest hash values win; Spark runs this as a per-partition
+    The ``n`` smallest hashes win, compared in full, so ties don't favour low keys; Spark runs this as a per-partition
     top-n followed by a merge of at most n rows per partition.
     """
-    u = sample_u(F.col(key), seed)
-    return df.withColumn("_u", u).orderBy("_u", key).limit(n).drop("_u")
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return df.withColumn("_u", digest).orderBy("_u", key).limit(n).drop("_u")
 
 
 def sample(df: DataFrame, size: float, key: str = "record_id", seed: int = 42) -> DataFrame:

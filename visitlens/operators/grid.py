@@ -46,9 +46,10 @@ def opening_hours_bound(opening_hours: DataFrame) -> int:
 
 
 def open_hour_sets(opening_hours: DataFrame) -> DataFrame:
-    """One row per (POI, weekday) with its distinct open hours as a sorted array."""
+    """One row per (POI, weekday) with its distinct open hours (0 to 23) as a sorted array."""
     return (
         expanded_opening_hours(opening_hours)
+        .where(F.col("open_hour").between(0, 23))
         .groupBy(*POI_KEY, "dayofweek")
         .agg(F.array_sort(F.collect_set("open_hour")).alias("open_hours"))
     )

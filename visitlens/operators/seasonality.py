@@ -53,8 +53,11 @@ def validate_anchors(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _terms(d: Column, pairs: Sequence[tuple[int, int]]):
     y = F.year(d)
-    # make_date raises for a day missing in the year (such as Feb 29 in 2025): the anchor is rejected.
-    adates = [F.make_date(y, F.lit(m), F.lit(dd)) for m, dd in pairs]
+    # A day missing in the year (such as Feb 29 in 2025) rejects the anchor, with and without ANSI mode.
+    adates = [
+        F.coalesce(F.make_date(y, F.lit(m), F.lit(dd)), F.raise_error(F.lit(f"anchor ({m}, {dd}) is not in every year")).cast("date"))
+        for m, dd in pairs
+    ]
     adoys = [F.dayofyear(a) for a in adates]
     period = F.datediff(F.make_date(y, F.lit(12), F.lit(31)), F.make_date(y, F.lit(1), F.lit(1)))
     sigma = F.datediff(adates[1], adates[0]).cast("double") / F.lit(2.0)
@@ -96,12 +99,13 @@ def seasonal_features(dates: DataFrame, n: int = 4, shift: int = 2, date_col: st
 
 def seasonal_features_long(dates: DataFrame, pairs: Sequence[tuple[int, int]],
                            date_col: str = "calendar_dt") -> DataFrame:
-    """One row per distinct date and anchor: index, month, day and feature value."""
+    """One row per distinct date and anchor: index, month, day and feature value (0 where no day belongs to the anchor)."""
     pairs = validate_anchors(pairs)
     curve = _curve_rows(dates.select(date_col).distinct(), pairs, date_col)
     months = F.array(*[F.lit(m) for m, _ in pairs])
     days = F.array(*[F.lit(d) for _, d in pairs])
-    return curve.groupBy(date_col, "anchor_index").agg(F.sum("density").alias("feature")).select(
+    per_date = curve.groupBy(date_col).agg(F.array(*_fold(len(pairs))).alias("features"))
+    return per_date.select(date_col, F.posexplode("features").alias("anchor_index", "feature")).select(
         date_col, "anchor_index",
         F.get(months, F.col("anchor_index")).alias("anchor_month"),
         F.get(days, F.col("anchor_index")).alias("anchor_day"),

@@ -58,9 +58,15 @@ def encoding_table(spark: SparkSession, start: str = TABLE_START, end: str = TAB
     return bounded_broadcast(seasonality.seasonality_table(spark, start, end), known_rows=max(days, 0))
 
 
+def _encodings_for(spark: SparkSession, root: str) -> DataFrame:
+    """The encoding table, its horizon widened to every date that has traffic."""
+    first, last = Tables(spark, root).trackings.agg(F.min("calendar_dt").cast("string"), F.max("calendar_dt").cast("string")).first()
+    return encoding_table(spark, min(TABLE_START, first or TABLE_START), max(TABLE_END, last or TABLE_END))
+
+
 def daily_features_joined(spark: SparkSession, root: str) -> DataFrame:
     series = daily_traffic_series(spark, root)
-    return series.join(encoding_table(spark), ["calendar_dt"], "left").select(
+    return series.join(_encodings_for(spark, root), ["calendar_dt"], "left").select(
         "calendar_dt", "visitors", *models.SEASONS, weekday0("calendar_dt").alias("weekday")
     )
 
@@ -79,7 +85,7 @@ def per_poi_seasonal_forecast(spark: SparkSession, root: str, cutoff: str = FORE
                               min_train_days: int = 60, provider_id: int = grid.MAIN_PROVIDER) -> DataFrame:
     counts = traffic.current_counts(Tables(spark, root).trackings.where(F.col("provider_id") == provider_id))
     series = models.daily_series(counts, keys=("poi_id", "provider_id"))
-    feats = series.join(encoding_table(spark), ["calendar_dt"], "left").withColumn(
+    feats = series.join(_encodings_for(spark, root), ["calendar_dt"], "left").withColumn(
         "weekday", weekday0("calendar_dt")
     )
     return models.fit_poi_models(feats, cutoff, min_train_days)
@@ -121,5 +127,5 @@ def seasonal_neural_forecast(spark: SparkSession, root: str, cutoff: str = FOREC
     """Per POI, a 5-unit ReLU network on the four season features forecasts the held-out days."""
     counts = traffic.current_counts(Tables(spark, root).trackings.where(F.col("provider_id") == provider_id))
     series = models.daily_series(counts, keys=("poi_id", "provider_id"))
-    feats = series.join(encoding_table(spark), ["calendar_dt"], "left")
+    feats = series.join(_encodings_for(spark, root), ["calendar_dt"], "left")
     return models.fit_poi_neural(feats, cutoff, min_train_days)
