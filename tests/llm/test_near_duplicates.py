@@ -49,6 +49,23 @@ def test_documents_match_all_pairs(spark):
         assert all(r.n_shingles == len(sets[i]) and r.kept == (expected[i] == i) for i, r in found.items())
 
 
+def test_similar_pairs_among_thousands_with_the_same_words(spark):
+    rng = random.Random(11)
+    passages = [[f"p{k}w{n}" for n in range(12)] for k in range(14)]  # every document is made of the same passages
+    rows = []
+    for k in range(700):
+        words = [w for passage in rng.sample(passages, 5) for w in passage]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:-2]))]
+    short = "one two three four five six".split()
+    rows += [(5000 + k, " ".join(short + [f"end{k}"])) for k in range(400)] + [(6000, " ".join(short))]
+    sets = {i: shingles(t, 2) for i, t in rows}
+    links = [
+        (a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == lowest_reachable(sets, links)
+
+
 def test_vectors_match_all_pairs(spark):
     rng = random.Random(5)
     centres = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(6)]

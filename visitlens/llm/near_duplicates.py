@@ -8,7 +8,8 @@ them, and the full sets decide.
 Two similar documents share at least half of their sketches, so at least one
 of the values that the lists use: the rarer half of each sketch.  Values that
 very many documents keep are thus only used for documents that have no rarer
-ones.
+ones.  The smallest sets are whole in their sketches, and lists of their
+subsets find all their links.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from .words import hash_words, mix, shingle_hashes, text_bytes
 SKETCH_SIZE = 48
 #: An estimate may fall this much below the wanted similarity, over four standard deviations.
 MARGIN = 0.25
-#: Documents compared with each other per list, and in lists of documents with at most _SHORT shingles.
+#: Lists of up to this many documents give all pairs; longer ones are divided, at last into parts of about _LIST_PART.
+_LIST_DOCS = 8
 _LIST_PART = 4
-_SHORT = 16
-_SHORT_PART = 64
+_LIKE_SALTS = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
+_LIKE_ROWS = 256
 _BLOCK_DOCS = 512
 
 
@@ -53,7 +55,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         sketches.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "classes",
     )
-    candidates = _similar_sketches(_candidate_pairs(classes), classes, percent / 100 - MARGIN)
+    candidates = _similar_sketches(_candidate_pairs(classes, percent), classes, percent / 100 - MARGIN)
     clusters = stored(connected_components(candidates), "clusters")
     links = _links(docs, clusters, shingle_words, percent)
     components = connected_components(links)
@@ -89,29 +91,96 @@ def _sketcher(shingle_words: int):
     return sketch
 
 
-def _candidate_pairs(classes: DataFrame) -> DataFrame:
+def _candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be similar: short documents by common subsets, longer ones by common sketch values."""
+    whole = min(SKETCH_SIZE, 299 // (100 - percent) if percent < 100 else SKETCH_SIZE)
+    longer = F.floor(100 * F.col("n") / percent) > whole
+    return _short_pairs(classes.where(F.col("n") <= whole), percent).union(_listed_pairs(classes.where(longer))).distinct()
+
+
+def _short_pairs(classes: DataFrame, percent: int) -> DataFrame:
+    """Links between sets so small that similar ones differ in one or two shingles.
+
+    Each set is listed under itself and under what remains without one or two
+    of its shingles.  All sets of a list that are similar through the common
+    part are similar to the one that adds least to it, so a list of any length
+    gives one pair per set and loses no link.
+    """
+    def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys, common, removed = [], [], [], []
+            for doc, values in zip(batch.column("id").to_pylist(), batch.column("sketch").to_pylist()):
+                parts = mix(np.array(values, np.int64).astype(np.uint64))
+                n, total = len(parts), parts.sum(dtype=np.uint64)
+                first, second = np.triu_indices(n, 1)
+                for k, key in enumerate((total[None], total - parts, total - parts[first] - parts[second])):
+                    if 100 * (n - k) >= percent * n and k < n:
+                        ids += [doc] * len(key)
+                        keys.append(key.astype(np.int64))
+                        common += [n - k] * len(key)
+                        removed += [k] * len(key)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(np.concatenate(keys) if keys else [], pa.int64()), pa.array(common, pa.int32()), pa.array(removed, pa.int32())],
+                ["id", "key", "common", "removed"],
+            )
+
+    listed = classes.select("id", "sketch").mapInArrow(subsets, "id bigint, key bigint, common int, removed int")
+    nearest = listed.groupBy("key").agg(F.min(F.struct("removed", "id")).alias("nearest"), F.count(F.lit(1)).alias("count"))
+    union = F.col("common") + F.col("removed") + F.col("nearest.removed")
+    return (
+        listed.join(nearest.where("count > 1"), "key")
+        .where((F.col("id") != F.col("nearest.id")) & (100 * F.col("common") >= percent * union))
+        .select(F.least("id", "nearest.id").alias("a"), F.greatest("id", "nearest.id").alias("b"))
+    )
+
+
+def _listed_pairs(classes: DataFrame) -> DataFrame:
     """Pairs that meet in the list of a value among the rarer half of their sketches.
 
-    A long list is dealt into small parts at random, differently for each
-    value.  Documents of a large group of near copies share many lists, so
-    they are still compared with many others of the group.
+    A short list gives all its pairs.  A long one is first divided by
+    ``like``, in which two sketches agree about as often as they overlap:
+    documents that only share a common passage part, similar ones stay
+    together in many of their lists.  What is still long then is a group of
+    near copies, and small random parts, different for each value, connect it.
     """
-    kept = classes.select("id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    shared = kept.join(kept.groupBy("value").count().where("count > 1"), "value")
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _LIKE_ROWS):
+                part = batch.slice(at, _LIKE_ROWS)
+                sketch = _padded(part.column("sketch"))
+                real = sketch != _NONE
+                like = np.zeros_like(sketch)
+                for salt in _LIKE_SALTS:
+                    others = np.where(real, mix(sketch + salt), 0)
+                    order = np.where(real[:, None, :], mix(sketch[:, :, None] ^ others[:, None, :]), _NONE)
+                    like = mix(like ^ order.min(2))
+                sizes = real.sum(1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column("id").to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes).astype(np.int32)),
+                     pa.array(sketch[real].astype(np.int64)), pa.array(like[real].astype(np.int64))],
+                    ["id", "size", "value", "like"],
+                )
+
+    counts = classes.select(F.explode("sketch").alias("value")).groupBy("value").count().where("count > 1")
+    shared = classes.select("id", "sketch").mapInArrow(listed, "id bigint, size int, value bigint, like bigint").join(counts, "value")
     own = Window.partitionBy("id")
-    rarer = (
+    rarer = stored(
         shared.withColumn("place", F.row_number().over(own.orderBy("count", "value")))
         .withColumn("alone", F.col("size") - F.count(F.lit(1)).over(own))
         .where(F.col("place") + F.col("alone") <= F.floor(F.col("size") / 2) + 1)
+        .select("id", "value", F.when(F.col("count") > _LIST_DOCS, F.col("like")).alias("like")), "lists",
+    )
+    long = rarer.where("like is not null")
+    parts = F.ceil(F.count(F.lit(1)) / _LIST_PART)
+    long = long.join(long.groupBy("value", "like").agg(parts.alias("parts")), ["value", "like"]).select(
+        "id", "value", "like", F.pmod(F.xxhash64("id", "value"), "parts").alias("part")
     )
-    # Short documents have few values to meet by, so their lists are dealt into larger parts; lengths in between are in both.
-    lengths = F.filter(
-        F.array(F.when(F.col("size") <= _SHORT * 5 / 4, _SHORT_PART), F.when(F.col("size") > _SHORT, _LIST_PART)), F.isnotnull
+    lists = (
+        rarer.where("like is null").withColumn("part", F.lit(0).cast("bigint")).unionByName(long)
+        .groupBy("value", "like", "part").agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
     )
-    part = F.pmod(F.xxhash64("id", "value"), F.ceil(F.col("count") / F.col("part_size")))
-    lists = rarer.withColumn("part_size", F.explode(lengths)).groupBy("value", "part_size", part.alias("part")).agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
     pairs = F.expr("flatten(transform(ids, (a, k) -> transform(slice(ids, k + 2, size(ids)), b -> struct(a, b))))")
-    return lists.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b").distinct()
+    return lists.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b")
 
 
 def _similar_sketches(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
