@@ -114,18 +114,47 @@ def test_append_extracts_fills_missing_columns(spark):
         append_extracts([])
 
 
-def test_batch_upsert_in_two_halves_equals_one_merge(spark, tmp_path):
+def test_repeated_and_compacted_batches_equal_one_merge(spark, tmp_path):
     from visitlens.operators.traffic import current_trackings
+    from visitlens.sources.current_table import apply_batch, compact, read_current
 
     t = spark.read.parquet(data_root("odd") + "/trackings.parquet")
-    first = t.where(F.pmod(F.xxhash64(*t.columns), F.lit(2)) == 0)
-    second = t.where(F.pmod(F.xxhash64(*t.columns), F.lit(2)) == 1)
+    half = F.pmod(F.xxhash64(*t.columns), F.lit(2))
     path = str(tmp_path / "current")
-    traffic.upsert_deliveries(spark, first, path, first=True)
-    traffic.upsert_deliveries(spark, second, path)
-    got = spark.read.parquet(path).select("calendar_dt", "hour_local", "poi_id", "provider_id", "target_group_id",
-                                          "num_tracking", "loaded_at", "deliveries")
-    assert sorted(got.collect()) == sorted(current_trackings(t).collect())
+    assert read_current(spark, path).count() == 0
+    apply_batch(t.where(half == 0), path, "first")
+    apply_batch(t.where(half == 0), path, "first")
+    compact(spark, path)
+    apply_batch(t.where(half == 0), path, "first")
+    apply_batch(t.where(half == 1), path, "second")
+    want = sorted(current_trackings(t).collect())
+    assert sorted(read_current(spark, path).collect()) == want
+    compact(spark, path)
+    assert sorted(read_current(spark, path).collect()) == want
+
+
+def test_only_valid_deliveries_reach_the_current_table(spark, tmp_path):
+    from visitlens.operators.traffic import current_trackings
+    from visitlens.sources.current_table import read_current
+    from visitlens.sources.tables import CELL_KEY
+
+    root = data_root("odd")
+    failed = traffic.trackings_validation(spark, root, out=str(tmp_path)).select(*CELL_KEY, "num_tracking", "loaded_at")
+    t = spark.read.parquet(root + "/trackings.parquet").select(*failed.columns)
+    bad = set(failed.collect())
+    valid = [row for row in t.collect() if row not in bad]
+    assert bad and valid
+    want = current_trackings(spark.createDataFrame(valid, t.schema))
+    assert sorted(read_current(spark, f"{tmp_path}/current").collect()) == sorted(want.collect())
+
+
+def test_grid_of_more_target_groups_than_one_list(spark):
+    # made-up groups
+    groups = spark.range(2500).selectExpr("id as target_group_id", "'female' as desc_gender", "30 as min_age")
+    days = spark.sql("select 1L as poi_id, 6L as provider_id, date'2025-01-01' as calendar_dt, "
+                     "array(9, 10) as open_hours, 0 as is_special_dt")
+    cells = grid.open_cells(grid.with_target_groups(days, groups, 2500))
+    assert cells.count() == cells.select("hour_local", "target_group_id").distinct().count() == 5000
 
 
 @pytest.mark.parametrize("sf", ["odd", "sf0.001"])

@@ -3,11 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.oracle import data_root
 from visitlens.operators import census as C
 from visitlens.operators import traffic
+from visitlens.sources import current_table
+from visitlens.sources.current_table import read_current
 from visitlens.streaming.census import start_transform_stream
 from visitlens.streaming.trackings import TRACKINGS_SCHEMA, daily_totals, start_current_table_stream
 
@@ -33,28 +37,54 @@ def _write(spark, rows, path):
 
 
 def test_stream_upsert_survives_restart(spark, tmp_path):
-    src, table, totals, ckpt = (str(tmp_path / n) for n in ("src", "table", "totals", "ckpt"))
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
     batches = _deliveries()
     _write(spark, batches[0], f"{src}/b0")
     _write(spark, batches[1], f"{src}/b1")
-    q = start_current_table_stream(spark, f"{src}/*", table, ckpt, totals=totals, max_files_per_trigger=1)
+    q = start_current_table_stream(spark, f"{src}/*", table, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     _write(spark, batches[2], f"{src}/b2")
-    q = start_current_table_stream(spark, f"{src}/*", table, ckpt, totals=totals, max_files_per_trigger=1)
+    q = start_current_table_stream(spark, f"{src}/*", table, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
-    q = start_current_table_stream(spark, f"{src}/*", table, ckpt, totals=totals)  # nothing new: no change
+    q = start_current_table_stream(spark, f"{src}/*", table, ckpt)  # nothing new: no change
     q.awaitTermination()
 
     everything = spark.createDataFrame([r for b in batches for r in b], TRACKINGS_SCHEMA)
     want = traffic.current_trackings(everything, with_deliveries=False)
-    got = spark.read.parquet(table).select(*want.columns)
+    got = read_current(spark, table).select(*want.columns)
     assert sorted(got.collect()) == sorted(want.collect())
     cur = {(r["calendar_dt"], r["hour_local"], r["provider_id"]): r["num_tracking"] for r in got.collect()}
     assert cur[(dt.date(2025, 3, 1), 9, 6)] == 8  # re-delivery replaced the count
     assert cur[(dt.date(2025, 3, 1), 10, 6)] == 6  # a row loaded weeks later still wins
     assert cur[(dt.date(2025, 3, 2), 12, 6)] == 4  # tie on load time: the larger count
-    got_totals = spark.read.parquet(totals).select("calendar_dt", "provider_id", "num_tracking", "cells")
-    assert sorted(got_totals.collect()) == sorted(daily_totals(want).collect())
+    assert sorted(daily_totals(got).collect()) == sorted(daily_totals(want).collect())
+
+
+@pytest.mark.parametrize("lost", ["log", "progress"])
+def test_stream_recovers_from_a_stop_inside_a_batch(spark, tmp_path, monkeypatch, lost):
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    batches = _deliveries()
+    for i, rows in enumerate(batches):
+        _write(spark, rows, f"{src}/b{i}")
+    run = current_table._add
+    calls = []
+
+    def stop_once(cells, path, batch, merged):
+        calls.append(batch)
+        if len(calls) != 2:
+            return run(cells, path, batch, merged)
+        if lost == "log":  # the rows are written, the log is not
+            cells.write.partitionBy("calendar_dt").parquet(f"{path}/cells/folder=unfinished")
+        else:  # the batch is visible, the stream has not noted it
+            run(cells, path, batch, merged)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(current_table, "_add", stop_once)
+    with pytest.raises(StreamingQueryException):
+        start_current_table_stream(spark, f"{src}/*", table, ckpt).awaitTermination()
+    start_current_table_stream(spark, f"{src}/*", table, ckpt).awaitTermination()
+    everything = spark.createDataFrame([r for b in batches for r in b], TRACKINGS_SCHEMA)
+    assert sorted(current_table.read_current(spark, table).collect()) == sorted(traffic.current_trackings(everything).collect())
 
 
 def test_census_stream_equals_batch(spark, tmp_path):

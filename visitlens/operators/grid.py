@@ -27,8 +27,8 @@ MAIN_PROVIDER = 6
 UNKNOWN_GROUP = 41
 DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2025-12-31"
-# Target groups are a fixed, small dimension; more rows than this is a data error.
-MAX_TARGET_GROUPS = 10_000
+# Target groups per list that POI-hours are expanded by.
+GROUPS_PER_LIST = 1_000
 
 
 def expanded_opening_hours(opening_hours: DataFrame) -> DataFrame:
@@ -156,34 +156,21 @@ def poi_days_with_calendar(poi_days: DataFrame, opening_hours: DataFrame,
 GROUP_FIELDS = ["target_group_id", "desc_gender", "min_age", "age_bucketized", "gender_age"]
 
 
-def target_group_array(target_groups: DataFrame, with_count: bool = False):
-    """The labelled target groups as an array-of-structs literal.
+def with_target_groups(poi_days: DataFrame, target_groups: DataFrame, n_groups: int) -> DataFrame:
+    """Attach the labelled target groups to each POI-day as an array ``_groups``, ready to be exploded.
 
-    Target groups are a small, fixed dimension (checked against
-    ``MAX_TARGET_GROUPS``), so expanding POI-hours to groups is an ``explode``
-    of this literal inside generated code, with no join per cell.
+    The groups come in lists of about ``GROUPS_PER_LIST`` and a POI-day is
+    repeated once per list, so there is no join per cell and no array that
+    grows with the number of groups.
     """
-    rows = target_group_labels(target_groups).limit(MAX_TARGET_GROUPS + 1).collect()
-    if len(rows) > MAX_TARGET_GROUPS:
-        raise ValueError(f"target_groups has more than {MAX_TARGET_GROUPS} rows")
-    structs = [
-        F.struct(
-            F.lit(r["target_group_id"]).cast("bigint").alias("target_group_id"),
-            F.lit(r["desc_gender"]).cast("string").alias("desc_gender"),
-            F.lit(r["min_age"]).cast("int").alias("min_age"),
-            F.lit(r["age_bucketized"]).cast("string").alias("age_bucketized"),
-            F.lit(r["gender_age"]).cast("string").alias("gender_age"),
-        )
-        for r in sorted(rows, key=lambda r: r["target_group_id"])
-    ]
-    if not structs:
-        arr = F.array().cast(
-            "array<struct<target_group_id:bigint,desc_gender:string,min_age:int,"
-            "age_bucketized:string,gender_age:string>>"
-        )
-    else:
-        arr = F.array(*structs)
-    return (arr, len(rows)) if with_count else arr
+    n_lists = -(-n_groups // GROUPS_PER_LIST) or 1
+    lists = (
+        target_group_labels(target_groups)
+        .groupBy(F.pmod(F.xxhash64("target_group_id"), F.lit(n_lists)).cast("int").alias("_list"))
+        .agg(F.sort_array(F.collect_list(F.struct(*GROUP_FIELDS))).alias("_groups"))
+    )
+    numbered = poi_days.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_lists - 1))).alias("_list"))
+    return numbered.join(bounded_broadcast(lists, known_rows=n_groups), "_list").drop("_list")
 
 
 def guard_cell_joins(cells: DataFrame, n_cells: int, max_broadcast_rows: int) -> DataFrame:
@@ -205,12 +192,12 @@ def cell_bound(pois: DataFrame, start: str, end: str, n_groups: int) -> int:
     return pois.count() * max(days, 0) * 24 * n_groups
 
 
-def dense_grid(poi_calendar: DataFrame, groups: Column) -> DataFrame:
-    """Every cell of the POI-days: all 24 hours and all groups, with open flags."""
+def dense_grid(poi_calendar: DataFrame) -> DataFrame:
+    """Every cell of the POI-days (with their target groups): all 24 hours and all groups, with open flags."""
     hour = F.col("hour_local")
     return (
         poi_calendar.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_local"))
-        .select("*", F.explode(groups).alias("_g"))
+        .select("*", F.explode("_groups").alias("_g"))
         .select(
             "calendar_dt",
             "hour_local",
@@ -222,16 +209,16 @@ def dense_grid(poi_calendar: DataFrame, groups: Column) -> DataFrame:
     )
 
 
-def open_cells(poi_calendar: DataFrame, groups: Column) -> DataFrame:
+def open_cells(poi_calendar: DataFrame) -> DataFrame:
     """Only the open cells: open hours of non-special POI-days, for every group.
 
     The group attributes (gender, age, bucket, gender-age key) come along from
-    the literal, so reports need no join to the group dimension.
+    the lists, so reports need no join to the group dimension.
     """
     return (
         poi_calendar.where(F.col("is_special_dt") == 0)
         .select("*", F.explode("open_hours").alias("hour_local"))
-        .select("*", F.explode(groups).alias("_g"))
+        .select("*", F.explode("_groups").alias("_g"))
         .select(
             "calendar_dt",
             "hour_local",
@@ -266,7 +253,7 @@ def keep_open_cells(rows: DataFrame, poi_calendar: DataFrame, labels: DataFrame,
         rows.join(days, [*POI_KEY, "calendar_dt"], "inner")
         .where(F.array_contains("open_hours", F.col("hour_local")))
         .drop("open_hours")
-        .join(F.broadcast(labels), ["target_group_id"], "inner")
+        .join(labels, ["target_group_id"], "inner")
         .withColumn("is_special_dt", F.lit(0))
         .withColumn("is_open", F.lit(1))
     )

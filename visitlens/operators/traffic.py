@@ -51,26 +51,12 @@ def current_counts(trackings: DataFrame) -> DataFrame:
     )
 
 
-def merge_current(current: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Upsert new deliveries into a current table (both with the current_trackings columns).
-
-    ``deliveries`` may be raw delivery rows (no ``deliveries`` column) or
-    another current table; the result is the same whichever order batches
-    arrive in.
-    """
-    if "deliveries" not in deliveries.columns:
-        deliveries = deliveries.withColumn("deliveries", F.lit(1).cast("bigint"))
-    cols = [*CELL_KEY, "num_tracking", "loaded_at", "deliveries"]
-    both = current.select(*cols).unionByName(deliveries.select(*cols))
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """One row per cell from rows of several ``current_trackings`` results, in whichever order they arrived."""
     return (
-        both.groupBy(*CELL_KEY)
+        cells.groupBy(*CELL_KEY)
         .agg(F.max(delivery_rank()).alias("_w"), F.sum("deliveries").alias("deliveries"))
-        .select(
-            *CELL_KEY,
-            F.col("_w.num_tracking").alias("num_tracking"),
-            F.col("_w.loaded_at").alias("loaded_at"),
-            F.col("deliveries").cast("bigint").alias("deliveries"),
-        )
+        .select(*CELL_KEY, "_w.num_tracking", "_w.loaded_at", "deliveries")
     )
 
 
@@ -95,10 +81,12 @@ def validate_deliveries(trackings: DataFrame, pois: DataFrame, target_groups: Da
     known_pois = bounded_broadcast(
         pois.select("poi_id", "provider_id").distinct().withColumn("_poi_known", F.lit(True))
     )
-    known_groups = target_groups.select("target_group_id").distinct().withColumn("_group_known", F.lit(True))
+    known_groups = bounded_broadcast(
+        target_groups.select("target_group_id").distinct().withColumn("_group_known", F.lit(True))
+    )
     checked = (
         trackings.join(known_pois, ["poi_id", "provider_id"], "left")
-        .join(F.broadcast(known_groups), ["target_group_id"], "left")
+        .join(known_groups, ["target_group_id"], "left")
     )
     checks = [
         F.when(F.col("_poi_known").isNull(), F.lit("unknown_poi")),
@@ -118,13 +106,6 @@ def failed_deliveries(validated: DataFrame) -> DataFrame:
     )
 
 
-def accepted_deliveries(validated: DataFrame, blocking: tuple[str, ...] = ("unknown_group", "bad_hour")) -> DataFrame:
-    """Deliveries that may flow on to the current table.
-
-    Only structural failures block a row; late rows, NULL counts and POIs not
-    yet in the dimensions are kept, because the current table must keep them.
-    """
-    block = F.lit(False)
-    for reason in blocking:
-        block = block | F.array_contains("reasons", reason)
-    return validated.where(~block).drop("reasons")
+def accepted_deliveries(validated: DataFrame) -> DataFrame:
+    """Deliveries that pass every check and so may flow on to the current table."""
+    return validated.where(F.size("reasons") == 0).drop("reasons")

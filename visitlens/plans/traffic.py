@@ -16,6 +16,7 @@ from ..operators import forecast as fc
 from ..operators import grid, reports, traffic
 from ..operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from ..session import partitions, work_path
+from ..sources.current_table import apply_batch, read_current
 from ..sources.tables import CELL_KEY, Tables
 
 START = grid.DEFAULT_START
@@ -46,9 +47,10 @@ def poi_calendar(spark: SparkSession, t: Tables, start: str, end: str,
 
 def _cells(spark: SparkSession, t: Tables, start: str, end: str, open_only: bool,
            hours_bound: int | None = None) -> DataFrame:
-    groups, n_groups = grid.target_group_array(t.target_groups, with_count=True)
+    n_groups = t.dimension_sizes()["target_groups"]
     cal = poi_calendar(spark, t, start, end, hours_bound=hours_bound)
-    cells = grid.open_cells(cal, groups) if open_only else grid.dense_grid(cal, groups)
+    cal = grid.with_target_groups(cal, t.target_groups, n_groups)
+    cells = grid.open_cells(cal) if open_only else grid.dense_grid(cal)
     return grid.guard_cell_joins(cells, poi_days_bound(t, start, end) * 24 * n_groups, BROADCAST_MAX_ROWS)
 
 
@@ -77,11 +79,8 @@ def peers_bounded(t: Tables, peers: DataFrame, start: str, end: str) -> DataFram
 
 
 def group_labels(t: Tables) -> DataFrame:
-    """Labelled target groups; the dimension is small and checked before any broadcast."""
-    n = t.dimension_sizes()["target_groups"]
-    if n > grid.MAX_TARGET_GROUPS:
-        raise ValueError(f"target_groups has more than {grid.MAX_TARGET_GROUPS} rows")
-    return grid.target_group_labels(t.target_groups)
+    """Labelled target groups, broadcast if there are few enough."""
+    return bounded_broadcast(grid.target_group_labels(t.target_groups), known_rows=t.dimension_sizes()["target_groups"])
 
 
 def open_facts(spark: SparkSession, t: Tables, start: str, end: str) -> DataFrame:
@@ -139,51 +138,21 @@ def model_covered_pois(spark: SparkSession, root: str) -> DataFrame:
 
 # --- facts -----------------------------------------------------------------
 
-def current_trackings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge all deliveries into the current fact table, write it by date and read it back."""
-    t = Tables(spark, root)
+def current_trackings(spark: SparkSession, root: str, out: str | None = None,
+                      later_from: str = "2025-12-01") -> DataFrame:
+    """Keep the current fact table: apply the deliveries loaded before ``later_from``, then upsert the later ones."""
+    deliveries = Tables(spark, root).trackings
     out = out or work_path(spark, "current_trackings")
-    write_current_table(traffic.current_trackings(t.trackings), out)
-    return spark.read.parquet(out).select(
-        *CELL_KEY, "num_tracking", "loaded_at", "deliveries"
-    )
-
-
-def write_current_table(current: DataFrame, path: str, touched_dates_only: bool = False) -> None:
-    """Write a current fact table partitioned by date.
-
-    With ``touched_dates_only`` only the dates present in ``current`` are
-    replaced (dynamic partition overwrite, for merges into an existing
-    table); otherwise the table is written whole, which commits faster.
-
-    The rebalance hint lets adaptive execution hash rows by date, split a
-    very large date over several tasks and merge small ones, so files stay
-    near the advisory size without an extra sampling pass.
-    """
-    mode = "dynamic" if touched_dates_only else "static"
-    (current.hint("rebalance", "calendar_dt").write.mode("overwrite")
-     .option("partitionOverwriteMode", mode).partitionBy("calendar_dt").parquet(path))
-
-
-def upsert_deliveries(spark: SparkSession, deliveries: DataFrame, path: str, first: bool = False) -> None:
-    """Merge a batch of deliveries into the current table at ``path``.
-
-    Only the dates present in the batch are read, merged and rewritten
-    (dynamic partition overwrite).  The merged rows are checkpointed first,
-    so the write never reads the partitions it replaces.
-    """
-    batch = traffic.current_trackings(deliveries)
-    if first:
-        write_current_table(batch, path)
-        return
-    dates = batch.select("calendar_dt").distinct()
-    existing = spark.read.parquet(path).join(F.broadcast(dates), ["calendar_dt"], "left_semi")
-    merged = traffic.merge_current(existing, batch).checkpoint(eager=True)
-    write_current_table(merged, path, touched_dates_only=True)
+    later = F.coalesce(F.col("loaded_at") >= F.lit(later_from).cast("timestamp"), F.lit(False))
+    apply_batch(deliveries.where(~later), out, f"before {later_from}")
+    apply_batch(deliveries.where(later), out, f"from {later_from}")
+    return read_current(spark, out)
 
 
 def trackings_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Check every delivery; write failures to a quarantine table and accepted rows onward.
+    """Check every delivery; write failures to a quarantine table and only valid deliveries to the current table.
+
+    A delivery that fails any check waits in quarantine; ``apply_batch`` adds it once it is released.
 
     The two writes each scan the deliveries once; re-scanning is cheaper
     than writing and re-reading a checkpointed copy of the whole fact table.
@@ -192,7 +161,7 @@ def trackings_validation(spark: SparkSession, root: str, out: str | None = None)
     out = out or work_path(spark, "trackings_validation")
     checked = traffic.validate_deliveries(t.trackings, t.pois, t.target_groups)
     traffic.failed_deliveries(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_current_table(traffic.current_trackings(traffic.accepted_deliveries(checked)), f"{out}/current")
+    apply_batch(traffic.accepted_deliveries(checked), f"{out}/current", "valid deliveries")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -1,17 +1,10 @@
-"""Streaming upsert of tracking deliveries into the current fact table.
+"""Streaming upsert of tracking deliveries into the current table.
 
 Deliveries arrive as files in any order and batches.  Each micro-batch is
-reduced to one row per cell, merged with the stored rows of the dates it
-touches, and those date partitions are rewritten (dynamic partition
-overwrite).  The daily totals of the touched dates are recomputed from the
-merged cells and swapped into the totals table, which holds one row per
-date and provider and so stays small; it is rewritten whole.
-
-The merge is a max over (loaded_at, has count, count), so re-running a
-micro-batch after a failure cannot change the result: together with the
-checkpointed stream progress this gives exactly-once effect on restart.
-No watermark drops late rows: a delivery weeks after its hour still
-replaces an older one.
+added to the table under its own name, so one that is repeated after a stop
+counts once.  No watermark drops late rows: a delivery weeks after its hour
+still replaces an older one.  Daily totals are read off the current table, so
+they always agree with it.
 """
 
 from __future__ import annotations
@@ -20,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
-from ..operators import traffic
-from ..sources.tables import CELL_KEY
+from ..sources.current_table import apply_batch
 
 TRACKINGS_SCHEMA = T.StructType([
     T.StructField("calendar_dt", T.DateType()), T.StructField("hour_local", T.IntegerType()),
@@ -31,19 +22,6 @@ TRACKINGS_SCHEMA = T.StructType([
     T.StructField("target_group_id", T.LongType()), T.StructField("num_tracking", T.LongType()),
     T.StructField("loaded_at", T.TimestampType()),
 ])
-CURRENT_COLUMNS = [*CELL_KEY, "num_tracking", "loaded_at"]
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _write_dates(df: DataFrame, path: str) -> None:
-    (df.hint("rebalance", "calendar_dt").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("calendar_dt").parquet(path))
 
 
 def daily_totals(current: DataFrame) -> DataFrame:
@@ -54,50 +32,20 @@ def daily_totals(current: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, totals: str | None = None) -> None:
-    """Upsert one batch of deliveries into ``table`` (and refresh ``totals`` for its dates)."""
-    cells = traffic.current_trackings(batch, with_deliveries=False).select(*CURRENT_COLUMNS)
-    stored = _read_or_none(spark, table)
-    if stored is not None:
-        dates = cells.select("calendar_dt").distinct()
-        touched = stored.select(*CURRENT_COLUMNS).join(F.broadcast(dates), ["calendar_dt"], "left_semi")
-        merged = traffic.current_trackings(touched.unionByName(cells), with_deliveries=False)
-    else:
-        merged = cells
-    # Materialise before overwriting: the write must not read the partitions it replaces.
-    merged = merged.select(*CURRENT_COLUMNS).checkpoint(eager=True)
-    _write_dates(merged, table)
-    if totals is not None:
-        replace_totals(spark, daily_totals(merged), totals)
-
-
-def replace_totals(spark: SparkSession, fresh: DataFrame, path: str) -> None:
-    """Swap the totals of the dates in ``fresh`` into the totals table at ``path``.
+def start_current_table_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                               max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the upsert stream from a folder of delivery files (Parquet).
 
-    The table has one row per date and provider (bounded by the calendar and
-    the providers), so it is rebuilt and rewritten whole; the rebuilt rows
-    are checkpointed first because the write replaces what they were read
-    from.  If a run stops between the two steps, the totals can be
-    recomputed from the current table.
+    ``checkpoint`` keeps the stream's progress and names its batches: to read
+    the source afresh, give a new folder rather than an emptied one.
     """
-    stored = _read_or_none(spark, path)
-    if stored is not None:
-        kept = stored.join(F.broadcast(fresh.select("calendar_dt").distinct()), ["calendar_dt"], "left_anti")
-        fresh = kept.unionByName(fresh.select(*stored.columns))
-    fresh.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-
-
-def start_current_table_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               totals: str | None = None, max_files_per_trigger: int = 1,
-                               available_now: bool = True) -> StreamingQuery:
-    """Start the upsert stream from a folder of delivery files (Parquet)."""
     stream = (
         spark.readStream.schema(TRACKINGS_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source)
     )
     writer = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(spark, df, table, totals))
+        stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, table, f"{checkpoint}#{batch_id}"))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
