@@ -17,6 +17,7 @@ CASES = [
     ("closed_period_encoding", C.closed_period_encoding, S.CLOSED_PERIOD_ENCODING_SQL),
     ("district_period_encoding", C.district_period_encoding, S.DISTRICT_PERIOD_ENCODING_SQL),
     ("store_district_encoding", C.store_district_encoding, S.STORE_DISTRICT_ENCODING_SQL),
+    ("closed_calendar_from_rules", C.closed_calendar_from_rules, S.CLOSED_CALENDAR_FROM_RULES_SQL),
     ("date_part_encoding", C.date_part_encoding, S.DATE_PART_ENCODING_SQL),
 ]
 

@@ -135,3 +135,11 @@ def test_large_vocabulary_path_matches(spark):
     small = C.fit_vocabulary(train)
     large = C.fit_vocabulary(train, window_rank_max_tokens=5)
     assert sorted(small.collect()) == sorted(large.collect())
+
+
+def test_prepare_and_sample_from_the_command_line(spark, tmp_path):
+    from visitlens.plans import census
+
+    census.main(["prepare", "--tables", data_root("odd"), "--output", str(tmp_path / "prepared")])
+    census.main(["sample", "--input", str(tmp_path / "prepared"), "--output", str(tmp_path / "csv"), "--size", "3"])
+    assert census.read_export(spark, str(tmp_path / "csv")).count() == 3

@@ -29,6 +29,8 @@ CASES = [
     ("gender_age_shift", T.gender_age_shift, S.GENDER_AGE_SHIFT_SQL, False),
     ("gender_shift", T.gender_shift, S.GENDER_SHIFT_SQL, False),
     ("daily_shift_monitor", T.daily_shift_monitor, S.DAILY_SHIFT_MONITOR_SQL, True),
+    ("weekly_shift_monitor", T.weekly_shift_monitor, S.WEEKLY_SHIFT_MONITOR_SQL, True),
+    ("poi_model_error", T.poi_model_error, S.POI_MODEL_ERROR_SQL, False),
     ("shift_timeline", T.shift_timeline, S.SHIFT_TIMELINE_SQL, True),
     ("validation_window_cells", T.validation_window_cells, S.VALIDATION_WINDOW_CELLS_SQL, False),
     ("current_trackings", T.current_trackings, S.CURRENT_TRACKINGS_SQL, False),

@@ -83,6 +83,23 @@ def calendar_from_rules(entities: DataFrame, start: str, end: str, closed_weekda
     )
 
 
+def calendar_from_opening_hours(opening_hours: DataFrame, special_dates: DataFrame, start: str, end: str) -> DataFrame:
+    """Each POI's days in the span, closed on weekdays without an open hour (0 to 23) and on its special dates."""
+    opens = F.exists("open_hours", lambda hour: hour.between(0, 23))
+    weekdays = opening_hours.groupBy("poi_id", "provider_id").agg(
+        F.collect_set(F.when(opens, F.col("dayofweek"))).alias("weekdays")
+    )
+    special = special_dates.select("poi_id", "provider_id", "calendar_dt").distinct().withColumn("special", F.lit(True))
+    closed_weekday = ~F.array_contains("weekdays", weekday0("calendar_dt"))
+    holiday = F.coalesce("special", F.lit(False))
+    return (
+        weekdays.select("*", F.explode(_span(start, end)).alias("calendar_dt"))
+        .join(special, ["poi_id", "provider_id", "calendar_dt"], "left")
+        .select("poi_id", "provider_id", "calendar_dt", closed_weekday.alias("is_closed_weekday"),
+                holiday.alias("is_holiday"), (closed_weekday | holiday).alias("is_closed"))
+    )
+
+
 def closed_runs(calendar: DataFrame, keys: Sequence[str] = ENTITY, flag: str = "is_closed") -> DataFrame:
     """Each maximal run of consecutive closed days with its first and last day and length."""
     closed = calendar.where(F.col(flag))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_hour_label, iso_year_week, week_start_of_key, weekday0, year_week
+from ..functions.dates import date_hour_label, iso_year_week, week_start, week_start_of_key, weekday0, year_week
 from ..sources.tables import CELL_KEY, POI_KEY
 from .forecast import PEER_KEY
 from .grid import MAIN_PROVIDER, UNKNOWN_GROUP, expanded_opening_hours, opening_hours_bound
@@ -153,7 +153,7 @@ def shift_monitor_facts(counts: DataFrame, poi_mapping: DataFrame, predictions:
     hours = bounded_broadcast(expanded_opening_hours(opening_hours).select(
         *POI_KEY, F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
     ), known_rows=opening_hours_bound(opening_hours))
-    groups = target_groups.select("target_group_id", "min_age")
+    groups = bounded_broadcast(target_groups.select("target_group_id", "min_age"))
     return (
         counts.where(
             (F.col("provider_id") == provider_id)
@@ -162,24 +162,68 @@ def shift_monitor_facts(counts: DataFrame, poi_mapping: DataFrame, predictions:
         .join(live_covered, POI_KEY, "left_semi")
         .withColumn("_weekday", weekday0("calendar_dt"))
         .join(hours, [*POI_KEY, "_weekday", "hour_local"], "left_semi")
-        .join(F.broadcast(groups), ["target_group_id"], "inner")
+        .join(groups, ["target_group_id"], "inner")
+    )
+
+
+def _shift_sums(age_threshold: int, exclude_group: int) -> list[Column]:
+    """Total, over-threshold and known-group visitors, and reporting POIs."""
+    c = F.col("num_tracking")
+    return [
+        F.sum(c).cast("bigint").alias("num_tracking"),
+        F.sum(F.when(F.col("min_age") >= age_threshold, c).otherwise(F.lit(0))).cast("bigint").alias("num_above_50"),
+        F.sum(F.when(F.col("target_group_id") != exclude_group, c).otherwise(F.lit(0))).cast("bigint")
+        .alias("num_actuals"),
+        F.count_distinct("poi_id").alias("num_pois"),
+    ]
+
+
+def weekly_shift_monitor(facts: DataFrame, age_threshold: int = 50, exclude_group: int = UNKNOWN_GROUP) -> DataFrame:
+    """The sums of the daily monitor per ISO week, with their change from the week before in percent.
+
+    A change is NULL if the week seven days earlier has no row, no value or 0.
+    The window only holds one row per week.
+    """
+    weeks = facts.groupBy(week_start("calendar_dt").alias("week_start")).agg(
+        F.count_distinct("calendar_dt").alias("days"), *_shift_sums(age_threshold, exclude_group)
+    )
+    before = Window.partitionBy().orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+
+    def change(name: str) -> Column:
+        previous = F.first(name).over(before).cast("double")
+        return F.try_divide(F.lit(100.0) * (F.col(name) - previous), previous)
+
+    return weeks.select(
+        iso_year_week("week_start").alias("year_week"), "week_start", "days",
+        "num_tracking", "num_above_50", "num_actuals", "num_pois",
+        change("num_tracking").alias("tracking_change_pct"), change("num_above_50").alias("above_50_change_pct"),
+        change("num_actuals").alias("actuals_change_pct"),
+    ).orderBy("year_week")
+
+
+def poi_model_error(cells: DataFrame, exclude_group: int = UNKNOWN_GROUP) -> DataFrame:
+    """Mean absolute and mean error of both models per POI, over the comparison cells that have a count."""
+    def error(model: str) -> Column:
+        return F.col(f"prediction_{model}") - F.col("num_tracking")
+
+    return (
+        cells.where(F.col("num_tracking").isNotNull() & (F.col("target_group_id") != exclude_group))
+        .groupBy(*POI_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("cells"),
+            F.sum("num_tracking").cast("bigint").alias("num_tracking"),
+            *[F.avg(F.abs(error(m))).cast("double").alias(f"mae_{m}") for m in ("baseline", "evaluation")],
+            *[F.avg(error(m)).cast("double").alias(f"bias_{m}") for m in ("baseline", "evaluation")],
+        )
     )
 
 
 def daily_shift_monitor(facts: DataFrame, age_threshold: int = 50,
                         exclude_group: int = UNKNOWN_GROUP) -> DataFrame:
     """Per day: ISO week, total, over-threshold and known-group visitors, reporting POIs."""
-    c = F.col("num_tracking")
     return (
         facts.groupBy("calendar_dt")
-        .agg(
-            F.sum(c).cast("bigint").alias("num_tracking"),
-            F.sum(F.when(F.col("min_age") >= age_threshold, c).otherwise(F.lit(0))).cast("bigint")
-            .alias("num_above_50"),
-            F.sum(F.when(F.col("target_group_id") != exclude_group, c).otherwise(F.lit(0))).cast("bigint")
-            .alias("num_actuals"),
-            F.count_distinct("poi_id").alias("num_pois"),
-        )
+        .agg(*_shift_sums(age_threshold, exclude_group))
         .select("calendar_dt", iso_year_week("calendar_dt").alias("year_week"),
                 "num_tracking", "num_above_50", "num_actuals", "num_pois")
         .orderBy("calendar_dt")

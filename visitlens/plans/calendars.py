@@ -81,3 +81,9 @@ def store_district_encoding(spark: SparkSession, root: str, start: str = START,
 def date_part_encoding(spark: SparkSession, root: str) -> DataFrame:
     dates = Tables(spark, root).closed_days.select("calendar_dt").distinct()
     return cd.date_parts(dates)
+
+
+def closed_calendar_from_rules(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Closed days of every POI with opening hours, from its weekly hours and special closing dates."""
+    t = Tables(spark, root)
+    return cd.calendar_from_opening_hours(t.opening_hours, t.special_opening_hours, start, end)

@@ -75,3 +75,23 @@ DATE_PART_ENCODING_SQL = """
 SELECT calendar_dt, CAST(isodow(calendar_dt) - 1 AS INTEGER) AS weekday, CAST(month(calendar_dt) AS INTEGER) AS month,
        CAST(year(calendar_dt) AS INTEGER) AS year, CAST(dayofyear(calendar_dt) AS INTEGER) AS day_of_year
 FROM (SELECT DISTINCT calendar_dt FROM closed_days)"""
+
+CLOSED_CALENDAR_FROM_RULES_SQL = """
+WITH open_weekdays AS (
+  SELECT DISTINCT poi_id, provider_id, dayofweek
+  FROM (SELECT poi_id, provider_id, dayofweek, unnest(open_hours) AS h FROM opening_hours) WHERE h BETWEEN 0 AND 23
+),
+days AS (
+  SELECT p.poi_id, p.provider_id, CAST(d.d AS DATE) AS calendar_dt
+  FROM (SELECT DISTINCT poi_id, provider_id FROM opening_hours) p
+  CROSS JOIN generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY) d(d)
+),
+flags AS (
+  SELECT d.*, w.poi_id IS NULL AS is_closed_weekday, s.poi_id IS NOT NULL AS is_holiday
+  FROM days d
+  LEFT JOIN open_weekdays w ON w.poi_id = d.poi_id AND w.provider_id = d.provider_id
+        AND w.dayofweek = isodow(d.calendar_dt) - 1
+  LEFT JOIN (SELECT DISTINCT poi_id, provider_id, calendar_dt FROM special_opening_hours) s
+         ON s.poi_id = d.poi_id AND s.provider_id = d.provider_id AND s.calendar_dt = d.calendar_dt
+)
+SELECT *, is_closed_weekday OR is_holiday AS is_closed FROM flags"""

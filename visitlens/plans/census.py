@@ -183,3 +183,27 @@ def census_sample_export(spark: SparkSession, root: str, mode: str = "train", si
     return run_sample_export(
         spark, ["--input", f"{out}/prepared_job", "--output", f"{out}/csv", "--mode", mode, "--size", str(size)]
     )
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """``prepare --tables DIR --output DIR`` prepares the records; ``sample ...`` takes a sample of them as CSV."""
+    import sys
+
+    from ..session import build_session
+
+    command, *rest = (sys.argv[1:] if argv is None else argv) or [""]
+    if command == "sample":
+        sample_export_args(rest)  # reject wrong arguments before a session starts
+        run_sample_export(build_session(app_name="census-sample-export"), rest)
+        return
+    parser = argparse.ArgumentParser(prog="census", description="Prepare census records, or sample prepared ones.")
+    parser.add_argument("command", choices=["prepare", "sample"])
+    parser.add_argument("--tables", required=True, help="folder holding census_records.parquet")
+    parser.add_argument("--output", required=True, help="folder for the prepared rows and the fitted state")
+    args = parser.parse_args([command, *rest])
+    spark = build_session(app_name="census-prepare")
+    prepare(spark, _raw(spark, args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()

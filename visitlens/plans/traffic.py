@@ -270,14 +270,29 @@ def forecast_distribution(spark: SparkSession, root: str, start: str = START, en
     return reports.forecast_distribution(cells)
 
 
-def daily_shift_monitor(spark: SparkSession, root: str, start: str = SHIFT_START, end: str = SHIFT_END,
-                        model_name: str = SHIFT_MODEL, live_by: str = LIVE_BY) -> DataFrame:
+def poi_model_error(spark: SparkSession, root: str, start: str = START, end: str = END,
+                    baseline: str = BASELINE_MODEL, evaluated: str = EVALUATED_MODEL) -> DataFrame:
+    """How far both models miss the actual counts of each POI."""
+    return reports.poi_model_error(comparison_cells(spark, Tables(spark, root), start, end, baseline, evaluated))
+
+
+def _shift_facts(spark: SparkSession, root: str, start: str = SHIFT_START, end: str = SHIFT_END,
+                 model_name: str = SHIFT_MODEL, live_by: str = LIVE_BY) -> DataFrame:
     t = Tables(spark, root)
-    facts = reports.shift_monitor_facts(
+    return reports.shift_monitor_facts(
         traffic.current_counts(_in_range(t.trackings, start, end)), t.poi_mapping, t.predictions,
         t.target_groups, t.opening_hours, start, end, model_name, live_by,
     )
-    return reports.daily_shift_monitor(facts)
+
+
+def daily_shift_monitor(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Daily visitors around a data shift (``start``, ``end``, ``model_name``, ``live_by``)."""
+    return reports.daily_shift_monitor(_shift_facts(spark, root, **params))
+
+
+def weekly_shift_monitor(spark: SparkSession, root: str, **params) -> DataFrame:
+    """The shift monitor per ISO week, with the parameters of ``daily_shift_monitor``."""
+    return reports.weekly_shift_monitor(_shift_facts(spark, root, **params))
 
 
 def shift_timeline(spark: SparkSession, root: str, shift_date: str = SHIFT_DATE, **params) -> DataFrame:

@@ -156,6 +156,14 @@ cmp AS (
 
 HOURLY_MODEL_COMPARISON_SQL = _comparison() + "\nSELECT * EXCLUDE (gender_age) FROM cmp"
 
+POI_MODEL_ERROR_SQL = _comparison() + """
+SELECT poi_id, provider_id, count(*) AS cells, CAST(sum(num_tracking) AS BIGINT) AS num_tracking,
+       avg(abs(prediction_baseline - num_tracking)) AS mae_baseline,
+       avg(abs(prediction_evaluation - num_tracking)) AS mae_evaluation,
+       avg(prediction_baseline - num_tracking) AS bias_baseline,
+       avg(prediction_evaluation - num_tracking) AS bias_evaluation
+FROM cmp WHERE num_tracking IS NOT NULL AND target_group_id <> 41 GROUP BY 1, 2"""
+
 _WEEKLY = """,
 weekly AS (
   SELECT strftime(calendar_dt, '%Y%W') AS year_week, CAST(sum(num_tracking) AS BIGINT) AS num_tracking,
@@ -252,6 +260,20 @@ daily AS (
 
 DAILY_SHIFT_MONITOR_SQL = _SHIFT_DAILY + "\nSELECT * FROM daily ORDER BY calendar_dt"
 
+WEEKLY_SHIFT_MONITOR_SQL = _SHIFT_DAILY + """,
+weeks AS (
+  SELECT d.year_week, min(CAST(date_trunc('week', d.calendar_dt) AS DATE)) AS week_start, count(*) AS days,
+         CAST(sum(d.num_tracking) AS BIGINT) AS num_tracking, CAST(sum(num_above_50) AS BIGINT) AS num_above_50,
+         CAST(sum(num_actuals) AS BIGINT) AS num_actuals,
+         any_value((SELECT count(DISTINCT poi_id) FROM facts f WHERE strftime(f.calendar_dt, '%G%V') = d.year_week))
+           AS num_pois
+  FROM daily d GROUP BY 1
+)
+SELECT w.*, 100.0 * (w.num_tracking - p.num_tracking) / nullif(p.num_tracking, 0) AS tracking_change_pct,
+       100.0 * (w.num_above_50 - p.num_above_50) / nullif(p.num_above_50, 0) AS above_50_change_pct,
+       100.0 * (w.num_actuals - p.num_actuals) / nullif(p.num_actuals, 0) AS actuals_change_pct
+FROM weeks w LEFT JOIN weeks p ON p.week_start = w.week_start - 7 ORDER BY w.year_week"""
+
 SHIFT_TIMELINE_SQL = _SHIFT_DAILY + """
 SELECT calendar_dt, CAST(coalesce(num_tracking, 0) AS BIGINT) AS num_tracking,
        CAST(coalesce(num_above_50, 0) AS BIGINT) AS num_above_50,
