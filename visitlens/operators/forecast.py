@@ -36,12 +36,10 @@ def model_cells(predictions: DataFrame, model_name: str, start: str | None = Non
         rows = rows.where(F.col("calendar_dt") >= F.lit(start).cast("date"))
     if end is not None:
         rows = rows.where(F.col("calendar_dt") <= F.lit(end).cast("date"))
-    values = rows.select(*CELL_KEY, F.col("prediction").cast(EXACT).alias("_p")).repartition(*CELL_KEY)
-    return (
-        values.select(*CELL_KEY, "_p").distinct()
-        .groupBy(*CELL_KEY)
-        .agg(F.avg("_p").cast(EXACT).alias("forecast_exact"))
-    )
+    # A set per cell drops repeated rows before the shuffle, so a cell predicted very often stays small.
+    values = rows.groupBy(*CELL_KEY).agg(F.collect_set(F.col("prediction").cast(EXACT)).alias("_p"))
+    total = F.aggregate("_p", F.lit(0).cast(EXACT), lambda total, p: (total + p).cast(EXACT))
+    return values.select(*CELL_KEY, F.try_divide(total, F.size("_p")).cast(EXACT).alias("forecast_exact"))
 
 
 def peer_average(predictions: DataFrame, opening_hours: DataFrame, model_name: str,
