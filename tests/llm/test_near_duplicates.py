@@ -5,6 +5,8 @@ import math
 import random
 import re
 
+import numpy as np
+
 from visitlens.llm.components import connected_components
 from visitlens.llm.embedding_duplicates import link_vectors
 from visitlens.llm.near_duplicates import near_duplicates
@@ -66,6 +68,27 @@ def test_similar_pairs_among_thousands_with_the_same_words(spark):
     assert {r.doc_id: r.component_id for r in found} == lowest_reachable(sets, links)
 
 
+def test_each_of_many_filled_in_forms_finds_its_only_copy(spark):
+    rng = random.Random(7)
+    fields = [[[f"f{f}a{a}w{n}" for n in range(6)] for a in range(3)] for f in range(20)]
+    rows = []
+    for k in range(1500):
+        words = [w for answers in fields for w in rng.choice(answers)]
+        copy = list(words)
+        for place in rng.sample(range(len(words)), 4):
+            copy[place] = f"new{k}"
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(copy))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    sets = [shingles(text, 2) for _, text in rows]
+    column = {shingle: k for k, shingle in enumerate(set().union(*sets))}
+    holds = np.zeros((len(sets), len(column)), np.float32)
+    for row, own in zip(holds, sets):
+        row[[column[shingle] for shingle in own]] = 1
+    common, sizes = holds @ holds.T, holds.sum(1)
+    links = np.argwhere(np.triu(100 * common >= 80 * (sizes[:, None] + sizes - common), 1)).tolist()
+    assert {r.doc_id: r.component_id for r in found} == lowest_reachable(range(len(rows)), links)
+
+
 def test_vectors_match_all_pairs(spark):
     rng = random.Random(5)
     centres = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(6)]

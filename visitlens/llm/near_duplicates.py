@@ -30,9 +30,8 @@ from .words import hash_words, mix, shingle_hashes, text_bytes
 SKETCH_SIZE = 48
 #: An estimate may fall this much below the wanted similarity, over four standard deviations.
 MARGIN = 0.25
-#: Lists of up to this many documents give all pairs; longer ones are divided, at last into parts of about _LIST_PART.
+#: Lists of up to this many documents give all pairs; longer ones are divided, and what stays long is compared in blocks.
 _LIST_DOCS = 8
-_LIST_PART = 4
 _LIKE_SALTS = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
 _LIKE_ROWS = 256
 _BLOCK_DOCS = 512
@@ -55,8 +54,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         sketches.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "classes",
     )
-    candidates = _similar_sketches(_candidate_pairs(classes, percent), classes, percent / 100 - MARGIN)
-    clusters = stored(connected_components(candidates), "clusters")
+    clusters = stored(connected_components(_candidates(classes, percent)), "clusters")
     links = _links(docs, clusters, shingle_words, percent)
     components = connected_components(links)
     found = classes.select("set_id", "id").join(components, "id", "left").select(
@@ -91,11 +89,14 @@ def _sketcher(shingle_words: int):
     return sketch
 
 
-def _candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be similar: short documents by common subsets, longer ones by common sketch values."""
+def _candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all documents that may be similar: short ones by common subsets, longer ones by common sketch values."""
     whole = min(SKETCH_SIZE, 299 // (100 - percent) if percent < 100 else SKETCH_SIZE)
-    longer = F.floor(100 * F.col("n") / percent) > whole
-    return _short_pairs(classes.where(F.col("n") <= whole), percent).union(_listed_pairs(classes.where(longer))).distinct()
+    longer = classes.where(F.floor(100 * F.col("n") / percent) > whole)
+    least = percent / 100 - MARGIN
+    lists = _lists(longer)
+    pairs = _short_pairs(classes.where(F.col("n") <= whole), percent).union(_listed_pairs(lists)).distinct()
+    return _similar_sketches(pairs, classes, least).union(_long_list_links(lists, longer, least))
 
 
 def _short_pairs(classes: DataFrame, percent: int) -> DataFrame:
@@ -134,14 +135,12 @@ def _short_pairs(classes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _listed_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs that meet in the list of a value among the rarer half of their sketches.
+def _lists(classes: DataFrame) -> DataFrame:
+    """The lists of the values among the rarer half of each sketch: ``id``, ``value``, ``like`` and the list's length ``docs``.
 
-    A short list gives all its pairs.  A long one is first divided by
-    ``like``, in which two sketches agree about as often as they overlap:
-    documents that only share a common passage part, similar ones stay
-    together in many of their lists.  What is still long then is a group of
-    near copies, and small random parts, different for each value, connect it.
+    A long list is divided by ``like``, in which two sketches agree about as
+    often as they overlap: documents that only share a common passage part,
+    similar ones stay together in many of their lists.
     """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,17 +169,51 @@ def _listed_pairs(classes: DataFrame) -> DataFrame:
         .where(F.col("place") + F.col("alone") <= F.floor(F.col("size") / 2) + 1)
         .select("id", "value", F.when(F.col("count") > _LIST_DOCS, F.col("like")).alias("like")), "lists",
     )
-    long = rarer.where("like is not null")
-    parts = F.ceil(F.count(F.lit(1)) / _LIST_PART)
-    long = long.join(long.groupBy("value", "like").agg(parts.alias("parts")), ["value", "like"]).select(
-        "id", "value", "like", F.pmod(F.xxhash64("id", "value"), "parts").alias("part")
-    )
-    lists = (
-        rarer.where("like is null").withColumn("part", F.lit(0).cast("bigint")).unionByName(long)
-        .groupBy("value", "like", "part").agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
+    divided = rarer.where("like is not null")
+    lengths = divided.groupBy("value", "like").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    return rarer.where("like is null").withColumn("docs", F.lit(0).cast("bigint")).unionByName(divided.join(lengths, ["value", "like"]))
+
+
+def _listed_pairs(lists: DataFrame) -> DataFrame:
+    """All pairs of the short lists."""
+    short = (
+        lists.where(F.col("docs") <= _LIST_DOCS).groupBy("value", "like")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
     )
     pairs = F.expr("flatten(transform(ids, (a, k) -> transform(slice(ids, k + 2, size(ids)), b -> struct(a, b))))")
-    return lists.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b")
+    return short.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b")
+
+
+def _long_list_links(lists: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Links that connect what is similar within the long lists, from a comparison of all their pairs of sketches.
+
+    Up to the smaller of their last values two sketches are complete, and the
+    share of common values there estimates the similarity.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, sketch = table.column("id").to_numpy(), _padded(table.column("sketch").combine_chunks())
+        real = sketch != _NONE
+        sizes = real.sum(1)
+        last = np.where(sizes == SKETCH_SIZE, sketch[:, -1], _NONE - np.uint64(1))
+        within = np.stack([np.searchsorted(own[:n], last, "right") for own, n in zip(sketch, sizes)])
+        starts = np.cumsum(sizes) - sizes
+        distinct, at = np.unique(sketch[real], return_inverse=True)
+        has = np.zeros(len(distinct), np.int64)
+        linked = np.zeros((len(ids), len(ids)), bool)
+        for k, (start, size) in enumerate(zip(starts, sizes)):
+            has[at[start:start + size]] = 1
+            common = np.add.reduceat(has[at], starts)
+            has[at[start:start + size]] = 0
+            union = np.minimum(within[k], size) + np.minimum(within[:, k], sizes) - common
+            linked[k] = common >= least * union
+        lowest = lowest_linked(linked)
+        joined = lowest != np.arange(len(ids))
+        return pa.table({"a": ids[lowest[joined]], "b": ids[joined]})
+
+    # ``like`` is drawn anew for every value, so it names the list.
+    long = lists.where(F.col("docs") > _LIST_DOCS).select("id", "like").join(classes.select("id", "sketch"), "id")
+    return in_block_pairs(long, "like", "id", _BLOCK_DOCS).groupBy("like", "_i", "_j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _similar_sketches(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
