@@ -1,12 +1,14 @@
 """Language identification, benchmark overlaps, licences and shards on small made-up rows."""
 
+import itertools
 import random
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.oracle import data_root
-from visitlens.llm.decontamination import find_overlaps, without_overlaps
+from visitlens.llm.decontamination import SeedIndex, find_overlaps, without_overlaps
 from visitlens.llm.kd_sharding import shard_documents
 from visitlens.llm.language_id import UNKNOWN, fit_languages, identify
 from visitlens.llm.licence_texts import TEXTS
@@ -49,6 +51,18 @@ def test_benchmark_items_are_found_with_substitutions(spark):
     assert find_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_every_allowed_choice_of_changed_words_is_found():
+    for n, changes in ((15, 2), (16, 1), (16, 3), (18, 2), (20, 3), (25, 5)):
+        places = list(itertools.combinations(range(n), changes))
+        places = places[::max(1, len(places) // 600)] + [tuple(range(4, n, 5))[:changes]]
+        item = [f"w{k}" for k in range(n)]
+        texts = [" ".join(["before", *("new" if k in changed else w for k, w in enumerate(item)), "after"]) for changed in places]
+        index = SeedIndex(pa.table({"item_id": [1], "text": [" ".join(item)]}), 13, 0.8)
+        found = index.overlaps(pa.record_batch({"doc_id": range(len(texts)), "text": texts})).to_pylist()
+        assert [row["doc_id"] for row in found] == list(range(len(texts)))
+        assert all(row["equal_words"] >= 13 and row["equal_words"] >= 0.8 * row["overlap_words"] for row in found)
+
+
 def test_licences_however_they_are_written(spark):
     mit = "Copyright (c) 2020 A. Person\n" + TEXTS["MIT"].replace("\n", " ").upper().replace("COPIES", "copies")
     rows = [

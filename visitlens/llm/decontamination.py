@@ -3,8 +3,8 @@
 A seed is a fixed mask over a few consecutive words that ignores some of the
 positions, so two passages still meet when words under the ignored positions
 differ.  Seeds shared by an item and a text are verified by laying the item
-over the text at that place and looking for the best stretch in which nearly
-all words agree.
+over the text at that place and looking for the stretch with the most equal
+words among those in which nearly all words agree.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from .storage import without_ids
 from .words import NON_WORD, hash_words, mix, text_bytes
 
-#: Positions that count ("1") and positions that may differ ("0").
-MASKS = ("11111011", "1101100111", "1110010111")
+#: Positions that count ("1") and positions that may differ ("0").  Wherever the changed words are, at least one
+#: mask fits into every stretch with 13 equal words that make up 80 % of it.
+MASKS = ("11111011", "1101100111", "1110010111", "1110000101011", "1011001010011", "1111111")
 #: An overlap needs this many equal words and this share of equal words.
 MIN_EQUAL_WORDS = 13
 MIN_SHARE = 0.8
@@ -123,15 +124,25 @@ class SeedIndex:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
     def _best_stretch(self, words: np.ndarray, first: int, end: int, item: int, shift: int) -> tuple[int, int, int] | None:
-        """Equal words, length and first word of the best stretch with the item laid over the text at ``shift``."""
+        """Equal words, length and first word of the best stretch with the item laid over the text at ``shift``.
+
+        Of all stretches with the wanted share of equal words, the best has the most of them.
+        """
         a, b = int(self.firsts[item]), int(self.firsts[item + 1])
         lo, hi = max(first, shift), min(end, shift + b - a)
         equal = words[lo:hi] == self.words[a + lo - shift:a + hi - shift]
-        # A difference costs what keeps every maximal stretch at the wanted share of equal words.
-        score = np.concatenate(([0.0], np.cumsum(np.where(equal, 1 - self.min_share, -self.min_share))))
-        stop = int(np.argmax(score - np.minimum.accumulate(score)))
-        start = int(np.argmin(score[:stop + 1]))
-        n = int(equal[start:stop].sum())
+        starts = np.flatnonzero(equal)
+        if len(starts) < self.needed[item]:
+            return None
+        # A stretch has the wanted share if the score doesn't fall over it; the slack takes up rounding.
+        score = np.concatenate(([0.0], np.cumsum(equal - self.min_share))) + 1e-9 * np.arange(len(equal) + 1)
+        ahead = np.maximum.accumulate(score[::-1])  # the highest score from each place on, last place first
+        stops = len(equal) - np.searchsorted(ahead, score[starts])
+        count = np.concatenate(([0], np.cumsum(equal)))
+        n = count[stops] - count[starts]
+        stops = starts[count[stops] - 1] + 1  # without differing words at the end
+        best = np.lexsort((stops - starts, -n))[0]
+        start, stop, n = int(starts[best]), int(stops[best]), int(n[best])
         return (n, stop - start, lo + start - first) if n >= self.needed[item] else None
 
 
