@@ -2,7 +2,9 @@
 
 import itertools
 import random
+import textwrap
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -74,6 +76,24 @@ def test_licences_however_they_are_written(spark):
     assert found[2] == found[4] == found[5] == found[6] == (None, [])
 
 
+def test_licence_files_as_they_are_distributed(spark):
+    # The holders are made up for the test.
+    wrapped = lambda text, width: "\n".join(textwrap.wrap(" ".join(text.split()), width))
+    isc = TEXTS["ISC"].replace("above copyright", "above\ncopyright")
+    rows = [
+        ("MIT", "MIT License\n\nCopyright (c) 2020 A. Person\n\n" + wrapped(TEXTS["MIT"], 78)),
+        ("MIT", "The MIT License (MIT)\nCopyright Some Authors\n" + TEXTS["MIT"]),
+        ("ISC", "ISC License\n\nCopyright 2019, A. Person\n" + isc),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, A. Person\nAll rights reserved.\n" + TEXTS["BSD-3-Clause"]),
+    ]
+    folder = Path("/usr/share/common-licenses")
+    for name, file in (("Apache-2.0", "Apache-2.0"), ("GPL-3.0", "GPL-3"), ("LGPL-2.1", "LGPL-2.1"), ("MPL-2.0", "MPL-2.0")):
+        if (folder / file).exists():
+            rows.append((name, (folder / file).read_text()))
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.licence for r in scan_licences(docs).collect()} == {k: name for k, (name, _) in enumerate(rows)}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     docs = read_table(spark, data_root("sf0.01"), "documents")
     rows = shard_documents(docs, 7).collect()

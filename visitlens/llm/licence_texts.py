@@ -94,3 +94,32 @@ granted.
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
 }
+
+#: Digests of the canonical form of whole longer licences, with and without the appendix on how to apply them.
+DIGESTS = {
+    "2f973fce6821968caa77d834b80cee7c": "Apache-2.0",
+    "4225605d4c3647ef2075217a0d52c9ca": "Apache-2.0",
+    "a90697331248535821cbca3716b02146": "Apache-2.0",
+    "01297679267ad921516667ccd889865e": "Artistic-1.0-Perl",
+    "93a180096f6cfcf2c0dd24f75c2eec48": "CC0-1.0",
+    "49ffacd2fea52c0c124f0d16bc990c74": "GFDL-1.2",
+    "2d7ce083c264cf7f093acc742260e501": "GFDL-1.3",
+    "21fa8693acc5194a648fe02e11f65a72": "GPL-1.0",
+    "738cc3b112640d95d4cd79a58967ecea": "GPL-1.0",
+    "dbf3c47f5a8f127e58d08cabc1ebb916": "GPL-1.0",
+    "5e39ace6e62f5a7fe9c17b4da986ad8c": "GPL-2.0",
+    "68380dbeadb093b94ecf563db7312db7": "GPL-2.0",
+    "f2c06efe640b4a281cbe5337cdde80ab": "GPL-2.0",
+    "17e434cc6db7003444b088cb4cc81e91": "GPL-3.0",
+    "444f95dc767ede978b60cfb20fbd0bca": "GPL-3.0",
+    "b79359b5e391fd47146ff34ae3db7ec0": "GPL-3.0",
+    "74cf7fcef3b29a39165a795b2cad3a3a": "LGPL-2.0",
+    "97832943be1e344d51af5aee1b658e4f": "LGPL-2.0",
+    "c396ba2f94537628797123bc12cd2d6e": "LGPL-2.0",
+    "3054b3781b1af43f906dc753acad15ee": "LGPL-2.1",
+    "eaf6afb73fc860a002bfbccbe6f07ce7": "LGPL-2.1",
+    "f998bc436710cfece156aaa84fd26dd4": "LGPL-2.1",
+    "b31b7335bc37919e8cdd79154e04d88d": "LGPL-3.0",
+    "4ed6600fcf5321eb9dcd2181cde18632": "MPL-1.1",
+    "7d4b8b0889da3c01eff3fe431102e6d6": "MPL-2.0",
+}

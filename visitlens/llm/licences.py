@@ -1,7 +1,7 @@
 """Finds licence texts and licence notices by a lookup of canonical digests.
 
 Texts are brought to one form: small letters, single spaces, no punctuation,
-no copyright lines, one spelling of equivalent words.  The digest of the form
+no copyright statements, one spelling of equivalent words.  The digest of the form
 is joined with the digests of known licences, so a text is found however it is
 wrapped, quoted or attributed.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .licence_texts import NAMES, NOTICES, TEXTS
+from .licence_texts import DIGESTS, NAMES, NOTICES, TEXTS
 
 #: Spellings that count as equal, in canonical form.
 EQUIVALENT = {
@@ -30,9 +30,19 @@ EQUIVALENT = {
 }
 
 
+#: Lines that state a copyright: with a sign, a year, a place for them or a holder's name.  Licences themselves have
+#: lines that begin with "copyright notice" or with "(c)" as an item of a list.
+_STATEMENT = (
+    r"(?m)^[^\p{L}\n]*(?:©|\([cC]\)\s*\d{4}|(?i:copyright)[ \t:]*(?:\([cC]\)|©|\d{4}|[<\[{])"
+    r"|Copyright[ \t:]+(?!(?:Holder|Owner|Notice|Licen[cs]e|Law|Act)s?\b)\p{Lu}|(?i:all rights reserved)[^\p{L}\n]*$)[^\n]*$"
+)
+#: A first line that only names one of the short licences, in canonical form.
+_TITLE = r"^(?=.*\b(?:mit|expat|isc|0?bsd)\b)(?=.*\blicense\b).{1,60}$"
+
+
 def canonical_lines(text: Column) -> Column:
-    """The lines of ``text`` in canonical form; copyright lines become empty."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*$", "")
+    """The lines of ``text`` in canonical form; copyright statements become empty."""
+    text = F.lower(F.regexp_replace(text, _STATEMENT, ""))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, canonical in EQUIVALENT.items():
         text = F.replace(text, F.lit(spelling), F.lit(canonical))
@@ -40,8 +50,10 @@ def canonical_lines(text: Column) -> Column:
 
 
 def canonical(lines: Column) -> Column:
-    """Canonical lines as one text."""
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    """Canonical lines as one text, without a title."""
+    lines = F.filter(lines, lambda line: line != "")
+    titled = (F.size(lines) > 1) & F.get(lines, F.lit(0)).rlike(_TITLE)
+    return F.array_join(F.when(titled, F.slice(lines, 2, F.size(lines))).otherwise(lines), " ")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -50,8 +62,10 @@ def known_licences(spark: SparkSession) -> DataFrame:
     texts += [(key, notice.format(name), False) for key, names in NAMES.items() for name in names for notice in NOTICES]
     licence, text, full = (F.lit(list(column)) for column in zip(*texts))
     table = spark.range(1).select(F.inline(F.arrays_zip(licence.alias("licence"), text.alias("text"), full.alias("full"))))
-    digest = F.md5(canonical(canonical_lines(F.col("text"))))
-    return table.select(digest.alias("digest"), "licence", "full").dropDuplicates(["digest"])
+    known = table.select(F.md5(canonical(canonical_lines(F.col("text")))).alias("digest"), "licence", "full")
+    digest, licence = (F.lit(list(column)) for column in zip(*DIGESTS.items()))
+    long = spark.range(1).select(F.inline(F.arrays_zip(digest.alias("digest"), licence.alias("licence"))))
+    return known.union(long.select("digest", "licence", F.lit(True))).dropDuplicates(["digest"])
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
