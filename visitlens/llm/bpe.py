@@ -34,7 +34,7 @@ GROUP_CHARS = 2_000_000
 RESULT = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
-def _byte_of_letter() -> dict[str, int]:
+def byte_of_letter() -> dict[str, int]:
     """Vocabulary files show each byte as a letter: printable Latin-1 as itself, the others from U+0100 on."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     hidden = [b for b in range(256) if b not in shown]
@@ -46,7 +46,7 @@ class ByteBpe:
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        byte = _byte_of_letter()
+        byte = byte_of_letter()
         self.ids = {bytes(byte[c] for c in token): k for token, k in spec["model"]["vocab"].items()}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
         merges = [tuple(bytes(byte[c] for c in part) for part in pair) for pair in pairs]

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from ..session import work_path
 from . import (
-    bpe, decontamination, embedding_duplicates, kd_sharding, language_id, licences, near_duplicates, repeated_passages,
-    token_files, warc,
+    bpe, decontamination, embedding_duplicates, importance, kd_sharding, language_id, licences, near_duplicates,
+    repeated_passages, token_alignment, token_files, url_filter, warc,
 )
 
 
@@ -79,3 +79,23 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of a document and a benchmark item found in its text; clean documents have no row."""
     return decontamination.find_overlaps(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance.resample(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark"),
+        longest=1, buckets=10_000, percent=10, min_words=20, seed=2024,
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of the byte-level BPE and of the SentencePiece model line up in every document."""
+    return token_alignment.align_tokenizers(read_table(spark, root, "documents"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed: by rules, else by a model learned from the addresses that rules decide."""
+    return url_filter.filter_urls(
+        read_table(spark, root, "pages"), blocked=["net/", "example.com/de/"], allowed=["example.net/en/", "org/fr/"]
+    )
