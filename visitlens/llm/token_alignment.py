@@ -12,11 +12,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -30,6 +30,8 @@ from .storage import stored
 COMMON_LINKS = 1_000_000
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 500_000
+#: Texts of groups kept at a time.
+KEPT_NAMES = 500_000
 
 _SHIFT = 16  # a link is its first id times 2**16 plus its second
 ALIGNED = (
@@ -48,7 +50,8 @@ class Tokenizers:
         ranks = {bytes(byte[c] for c in token): k for token, k in spec["model"]["vocab"].items() if token not in special}
         self.a = tiktoken.Encoding("a", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes_a = {k: token for token, k in ranks.items()}
+        self.sizes_a = {k: len(token) for token, k in ranks.items()}
+        self.names = GroupNames()
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
             for k, piece in enumerate(self.b.id_to_piece(list(range(len(self.b)))))
@@ -59,49 +62,84 @@ class Tokenizers:
         for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
             whole = (" " + text).encode()
             a = self.a.encode_ordinary(" " + text)
-            parts_a, parts_b = [self.bytes_a[k] for k in a], [self.bytes_b[k] for k in b]
-            if text and b"".join(parts_a) == whole == b"".join(parts_b):
-                yield a, b, list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
+            parts_b = list(map(self.bytes_b.__getitem__, b))
+            if text and self.a.decode_bytes(a) == whole == b"".join(parts_b):
+                yield a, b, list(accumulate(map(self.sizes_a.__getitem__, a))), list(accumulate(map(len, parts_b)))
             else:
                 yield [], [], [], []
 
 
+class GroupNames(dict):
+    """The text ``a|b`` of a group of one token each, made once per link."""
+
+    def __missing__(self, link: int) -> str:
+        if len(self) >= KEPT_NAMES:
+            self.clear()
+        name = self[link] = f"{link >> _SHIFT}|{link & (1 << _SHIFT) - 1}"
+        return name
+
+
 def equal_stretch(a: list[int], b: list[int], i: int, j: int) -> int:
     """How many ends from ``a[i]`` and ``b[j]`` on are equal; the compared pieces double until they differ."""
-    n, step = 0, 1
-    while i + n < len(a) and a[i + n:i + n + step] == b[j + n:j + n + step]:
+    n, step, size = 0, 8, len(a)
+    while i + n < size and a[i + n:i + n + step] == b[j + n:j + n + step]:
         n += step
         step *= 2
-    while step > 1 and i + n < len(a):
+    while step > 1:
         step //= 2
         if a[i + n:i + n + step] == b[j + n:j + n + step]:
             n += step
-    return min(n, len(a) - i)
+    return min(n, size - i)
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> tuple[list[str], list[int]]:
-    """The groups of both id lists as text (``a1,a2|b1``), and all links as numbers."""
-    groups: list[str] = []
-    links: list[int] = []
+def irregular_groups(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int, int, int]], list[int], list[int]]:
+    """The groups of more than two tokens as ``(from_a, to_a, from_b, to_b)``, and the indexes of the tokens linked there."""
+    groups, linked_a, linked_b = [], [], []
     i = j = 0
-    while i < len(a):
-        if ends_a[i] == ends_b[j]:
+    while i < len(ends_a):
+        end_a, end_b = ends_a[i], ends_b[j]
+        if end_a == end_b:
             n = equal_stretch(ends_a, ends_b, i, j)
-            pairs = list(zip(a[i:i + n], b[j:j + n]))
-            groups += ["%d|%d" % pair for pair in pairs]
-            links += [x << _SHIFT | y for x, y in pairs]
             i, j = i + n, j + n
             continue
-        from_i, from_j = i, j
-        while True:
-            links.append(a[i] << _SHIFT | b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                break
-        groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
-    return groups, links
+        from_a, from_b = i, j
+        linked_a.append(i)
+        linked_b.append(j)
+        while end_a != end_b:
+            if end_a < end_b:
+                i += 1
+                end_a = ends_a[i]
+            else:
+                j += 1
+                end_b = ends_b[j]
+            linked_a.append(i)
+            linked_b.append(j)
+        i, j = i + 1, j + 1
+        groups.append((from_a, i, from_b, j))
+    return groups, linked_a, linked_b
+
+
+def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int], names: dict[int, str]) -> tuple[list[str], np.ndarray]:
+    """The groups of both id lists as text (``a1,a2|b1``), and all links as numbers.
+
+    Outside the irregular groups, both sides have the same number of tokens,
+    and the first belongs to the first, the second to the second, and so on.
+    """
+    irregular, linked_a, linked_b = irregular_groups(ends_a, ends_b)
+    ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
+    alone_a, alone_b = np.ones(len(a), bool), np.ones(len(b), bool)
+    alone_a[linked_a] = alone_b[linked_b] = False
+    single = ids_a[alone_a] << _SHIFT | ids_b[alone_b]
+    single_names = list(map(names.__getitem__, single.tolist()))
+    groups: list[str] = []
+    done = taken = 0  # tokens of a, and single groups, that ``groups`` covers
+    for from_a, to_a, from_b, to_b in irregular:
+        before = taken + from_a - done
+        groups += single_names[taken:before]
+        groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
+        done, taken = to_a, before
+    groups += single_names[taken:]
+    return groups, np.concatenate((single, ids_a[linked_a] << _SHIFT | ids_b[linked_b]))
 
 
 @lru_cache(maxsize=1)
@@ -119,14 +157,23 @@ def align_documents(docs: DataFrame, vocabulary_file: str | None = None, model_f
         sent = docs.sparkSession.sparkContext.broadcast((vocabulary, file.read()))
 
     def rows(ids: list[tuple], texts: list[str]) -> pa.RecordBatch:
-        found = []
-        for (row_id, doc_id), (a, b, ends_a, ends_b) in zip(ids, _tokenizers(*sent.value).encode(texts)):
-            groups, links = align(a, b, ends_a, ends_b)
+        tokenizers = _tokenizers(*sent.value)
+        found, keys, times, offsets = [], [], [], [0]
+        for (row_id, doc_id), (a, b, ends_a, ends_b) in zip(ids, tokenizers.encode(texts)):
+            groups, links = align(a, b, ends_a, ends_b, tokenizers.names)
             digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
-            found.append((row_id, doc_id, len(a), len(b), len(groups), len(links), digest, list(Counter(links).items())))
-        kinds = [*[pa.int64()] * 6, pa.string(), pa.map_(pa.int64(), pa.int32())]
-        names = ["row_id", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"]
-        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], names)
+            found.append((row_id, doc_id, len(a), len(b), len(groups), len(links), digest))
+            different, own_times = np.unique(links, return_counts=True)
+            keys.append(different)
+            times.append(own_times)
+            offsets.append(offsets[-1] + len(different))
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*found), [*[pa.int64()] * 6, pa.string()])]
+        columns.append(pa.MapArray.from_arrays(
+            pa.array(offsets, pa.int32()), pa.array(np.concatenate(keys)), pa.array(np.concatenate(times).astype(np.int32))
+        ))
+        return pa.RecordBatch.from_arrays(
+            columns, ["row_id", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"]
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
