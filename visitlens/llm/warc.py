@@ -2,8 +2,8 @@
 
 Every record is a gzip member of its own, so a reader can start at any of
 them.  The reader checks lengths and digests; after a failed check it looks
-for the next place where a valid member or record begins, goes on from there
-and reports the bytes in between as a gap.
+for the next place where a valid member or record begins, also inside what a
+member holds, goes on from there and reports the bytes in between as a gap.
 """
 
 from __future__ import annotations
@@ -59,10 +59,11 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, file
         .where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
     )
     files = int((keys.agg(F.sum("size")).first()[0] or 0) // file_bytes) + 1
+    # Both sides are dealt as the files need them, so the pages are shuffled once.
+    deal = (max(files, _tasks(pages.sparkSession)), "page_id", "digest")
     records = (
-        pages.withColumn("digest", F.sha1("html")).join(revisits, ["page_id", "digest"], "left")
-        .select("page_id", "url", "refers_to", "html").repartition(max(files, _tasks(pages.sparkSession)), "page_id")
-        .mapInArrow(_members, "member binary")
+        pages.withColumn("digest", F.sha1("html")).repartition(*deal).join(revisits.repartition(*deal), ["page_id", "digest"], "left")
+        .select("page_id", "url", "refers_to", "html").mapInArrow(_members, "member binary")
     )
     # The text writer puts the bytes of each row and a separator into one file per task, on any file system.
     records.select(F.col("member").cast("string").alias("value")).write.option("encoding", "ISO-8859-1").option(
@@ -180,22 +181,24 @@ class Damaged(ValueError):
 
 
 def salvage(data: bytes) -> Iterator[Found]:
-    """All valid records of an archive in order; what lies between them is reported as gaps."""
+    """All valid records of an archive in order; what lies between them is reported as gaps.
+
+    Records and gaps inside a compressed member have the member's place in the
+    file.  If the member itself is damaged or cut off, the records before the
+    damage are returned with length 0, and the gap begins where the member does.
+    """
     at, lost_from, reason = 0, None, ""
     while at < len(data):
-        try:
-            end, text = _unpack(data, at)
-            found = list(_records(text, at, end)) if end else [_record(data, at)]
-        except Damaged as error:
-            if lost_from is None:
-                lost_from, reason = at, str(error)
-            at = _next_start(data, at + 1)
-            continue
-        if lost_from is not None:
+        found, end, problem = _member(data, at) if data[at:at + 2] == b"\x1f\x8b" else _plain(data, at)
+        if lost_from is not None and (found or not problem):
             yield Found(lost_from, at - lost_from, reason)
             lost_from = None
         yield from found
-        at = end or at + found[0].length
+        if problem:
+            if lost_from is None:
+                lost_from, reason = at, problem
+            end = _next_start(data, at + 1)
+        at = end
     if lost_from is not None:
         yield Found(lost_from, len(data) - lost_from, reason)
 
@@ -205,30 +208,66 @@ def _next_start(data: bytes, at: int) -> int:
     return min(starts, default=len(data))
 
 
-def _unpack(data: bytes, at: int) -> tuple[int, bytes]:
-    """End and content of the gzip member at ``at``; (0, nothing) for plain records."""
-    if data[at:at + 2] != b"\x1f\x8b":
-        return 0, b""
-    unpack, pieces, size = zlib.decompressobj(31), [], 1 << 16
-    start = at
+def _plain(data: bytes, at: int) -> tuple[list[Found], int, str]:
+    """The uncompressed record at ``at``, where it ends, and what is wrong with it, if anything."""
+    try:
+        found = _record(data, at)
+    except Damaged as error:
+        return [], at, str(error)
+    return [found], at + found.length, ""
+
+
+def _member(data: bytes, at: int) -> tuple[list[Found], int, str]:
+    """The records and gaps in the gzip member at ``at``, where it ends, and what is wrong with the member itself."""
     try:
-        while not unpack.eof and at < len(data):
-            pieces.append(unpack.decompress(data[at:at + size]))
-            at += size
-    except zlib.error as error:
-        raise Damaged("compressed member is damaged") from error
-    if not unpack.eof:
-        raise Damaged("compressed member is cut off")
-    return max(start + 1, min(at, len(data)) - len(unpack.unused_data)), b"".join(pieces)
-
-
-def _records(text: bytes, offset: int, end: int) -> Iterator[Found]:
-    """The records in one member's content, each at the member's place in the file."""
-    at = 0
+        text, end = _unpack(data, at, 1 << 16)
+    except zlib.error:
+        text, end = _unpack_start(data, at), 0
+        problem = "compressed member is damaged"
+    else:
+        problem = "" if end else "compressed member is cut off"
+    found = list(_records(text, at, end - at if end else 0))
+    return [own for own in found if not (problem and own.gap)], end, problem
+
+
+def _unpack(data: bytes, at: int, step: int) -> tuple[bytes, int]:
+    """Content and end of the gzip member at ``at``; the end is 0 if the data end before it."""
+    unpack, pieces = zlib.decompressobj(31), []
+    while not unpack.eof and at < len(data):
+        pieces.append(unpack.decompress(data[at:at + step]))
+        at += step
+    return b"".join(pieces), min(at, len(data)) - len(unpack.unused_data) if unpack.eof else 0
+
+
+def _unpack_start(data: bytes, at: int) -> bytes:
+    """What a damaged member holds before the damage, taken in small steps."""
+    unpack, pieces = zlib.decompressobj(31), []
+    try:
+        for start in range(at, len(data), 64):
+            pieces.append(unpack.decompress(data[start:start + 64]))
+    except zlib.error:
+        pass
+    return b"".join(pieces)
+
+
+def _records(text: bytes, offset: int, length: int) -> Iterator[Found]:
+    """The records in one member's content; after a damaged one, the search goes on at the next version line."""
+    at, reason = 0, None
     while at < len(text):
-        found = _record(text, at)
+        try:
+            found = _record(text, at)
+        except Damaged as error:
+            reason = reason or str(error)
+            following = _VERSION.search(text, at + 1)
+            at = following.start() if following else len(text)
+            continue
+        if reason:
+            yield Found(offset, length, reason)
+            reason = None
+        yield Found(offset, length, None, found.headers, found.payload)
         at += found.length
-        yield Found(offset, end - offset, None, found.headers, found.payload)
+    if reason:
+        yield Found(offset, length, reason)
 
 
 def _record(text: bytes, at: int) -> Found:
