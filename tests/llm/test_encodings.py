@@ -67,6 +67,21 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
         start += len(ids)
 
 
+def test_documents_that_span_blocks(spark, tmp_path):
+    """Id 2, which closes documents, is also the ordinary token ``#``; blocks that end on one split no document."""
+    tokenizer = library("word_bpe_49k.json")
+    texts = ["# " * (k % 7 * 30) + "# # word " * (k % 5) for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_files.write_token_files(docs, str(tmp_path / "ids"), block_ids=64, file_bytes=1000)
+    found = sorted(map(tuple, token_files.read_token_files(spark, str(tmp_path / "ids")).collect()))
+    start, expected = 0, []
+    for doc_id, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert found == expected
+
+
 def test_damaged_block_is_noticed():
     block = bytearray(token_files.write_block([1, 2], [np.arange(50), np.arange(9)]) + b"\n")
     assert [(d, ids.tolist()) for d, ids in token_files.read_blocks(memoryview(block))] == [(1, [*range(50)]), (2, [*range(9)])]
@@ -98,3 +113,26 @@ def test_reader_goes_on_after_damage(packed):
     assert [f.headers["warc-record-id"] for f in found if not f.gap] == [f"<urn:page:{k}>" for k in (0, 1, 3, 4)]
     assert [(f.offset, f.length) for f in found if f.gap] == [(start, len(parts[2])), (len(broken) - len(parts[5]) + 30, len(parts[5]) - 30)]
     assert sum(f.length for f in found) == len(broken)
+
+
+def test_one_damaged_record_in_a_member_loses_only_itself():
+    """The archive is damaged on purpose."""
+    records = [warc.record(k, None, f"page {k}".encode() * 50) for k in range(4)]
+    broken = records[1].replace(b"page 1page", b"page 7page", 1)
+    whole = warc.gzip_member(b"".join([records[0], broken, *records[2:]]))
+    ids = lambda data: [f.gap or f.headers["warc-record-id"] for f in warc.salvage(data)]
+    names = [f"<{warc.page_uri(k)}>" for k in range(4)]
+    assert ids(whole + warc.gzip_member(records[1])) == [names[0], "block digest differs", names[2], names[3], names[1]]
+
+
+def test_records_before_the_damage_of_a_member_are_kept():
+    """The archive is cut off and overwritten on purpose."""
+    rng = random.Random(4)
+    records = [warc.record(k, None, rng.randbytes(3000)) for k in range(6)]
+    member = warc.gzip_member(b"".join(records))
+    cut = list(warc.salvage(member[:len(member) // 2]))
+    assert len([f for f in cut if not f.gap]) >= 2 and cut[-1].gap == "compressed member is cut off"
+    overwritten = member[:len(member) // 2] + b"\xff" * 200 + member[len(member) // 2 + 200:]
+    found = list(warc.salvage(overwritten + warc.gzip_member(records[5])))
+    assert [f.headers["warc-record-id"] for f in found if not f.gap][:2] == [f"<{warc.page_uri(k)}>" for k in (0, 1)]
+    assert found[-1].headers["warc-record-id"] == f"<{warc.page_uri(5)}>"

@@ -17,6 +17,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import partitions
 from .storage import stored
 
 END_ID = 2
@@ -31,8 +33,11 @@ BLOCK_IDS = 1 << 20
 _LANES = 4096
 _REFRESH = 16  # steps between updates of the id frequencies
 _SHARE_BITS = 16
-_HEAD = struct.Struct("<4sQIIQIQ")  # magic, ids, largest id + 1, documents, 32-bit words, lanes, bytes after this head
-_MAGIC = b"TIDS"
+#: Magic, ids, largest id + 1, documents, whether the last goes on in the next block, 32-bit words, lanes, bytes after this head.
+_HEAD = struct.Struct("<4sQII?QIQ")
+_MAGIC = b"TID2"
+#: A file holds the ids of about this many bytes of text.
+FILE_BYTES = 256 << 20
 #: Encodings of words kept at a time.
 MAX_WORDS = 1_000_000
 _GROUP_CHARS = 2_000_000
@@ -180,28 +185,32 @@ def unpack_ids(data: bytes, n: int, vocabulary: int, lanes: int) -> np.ndarray:
     return grid.T.ravel()[:n]
 
 
-def write_block(doc_ids: list[int], parts: list[np.ndarray]) -> bytes:
-    """A block with the given ids per document; a document may go on in the next block."""
+def write_block(doc_ids: list[int], parts: list[np.ndarray], goes_on: bool = False) -> bytes:
+    """A block with the given ids per document; ``goes_on`` tells that the last document continues in the next block."""
     ids = np.concatenate(parts) if parts else np.empty(0, np.int64)
     vocabulary = int(ids.max()) + 1 if len(ids) else 1
     lanes, words = pack_ids(ids, vocabulary) if len(ids) else (0, b"")
     body = np.array(doc_ids, "<i8").tobytes() + np.array([len(p) for p in parts], "<i8").tobytes() + words
-    head = _HEAD.pack(_MAGIC, len(ids), vocabulary, len(parts), len(words) // 4, lanes, len(body))
+    head = _HEAD.pack(_MAGIC, len(ids), vocabulary, len(parts), goes_on, len(words) // 4, lanes, len(body))
     return head + body + struct.pack("<I", zlib.crc32(head + body))
 
 
 def read_blocks(data: memoryview) -> Iterator[tuple[int, np.ndarray]]:
-    """Documents' ids in the order of the file; one that spans blocks comes in several pieces."""
-    at = 0
+    """Every document's id and token ids in the order of the file."""
+    at, begun = 0, []
     while at < len(data):
-        magic, n, vocabulary, docs, _, lanes, size = _HEAD.unpack_from(data, at)
+        magic, n, vocabulary, docs, goes_on, _, lanes, size = _HEAD.unpack_from(data, at)
         end = at + _HEAD.size + size
         if magic != _MAGIC or zlib.crc32(data[at:end]) != struct.unpack_from("<I", data, end)[0]:
             raise ValueError(f"damaged block at byte {at}")
         body = data[at + _HEAD.size:end]
         doc_ids, lengths = (np.frombuffer(body, "<i8", docs, k * 8 * docs) for k in (0, 1))
         ids = unpack_ids(bytes(body[16 * docs:]), n, vocabulary, lanes) if n else np.empty(0, np.int64)
-        yield from zip(doc_ids.tolist(), np.split(ids, np.cumsum(lengths)[:-1]))
+        for k, (doc_id, own) in enumerate(zip(doc_ids.tolist(), np.split(ids, np.cumsum(lengths)[:-1]))):
+            begun.append(own)
+            if not goes_on or k + 1 < docs:
+                yield doc_id, np.concatenate(begun)
+                begun = []
         at = end + 5  # the checksum and the line end after each block
 
 
@@ -255,7 +264,15 @@ class WordEncoder:
             self.words[word] = np.array(found.ids, "<u4").tobytes()
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary_file: str | None = None) -> None:
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> WordEncoder:
+    """Kept between the tasks of a Python worker, with the words it knows."""
+    return WordEncoder(vocabulary)
+
+
+def write_token_files(
+    docs: DataFrame, path: str, vocabulary_file: str | None = None, block_ids: int = BLOCK_IDS, file_bytes: int = FILE_BYTES
+) -> None:
     """Write the ids of all texts, each closed by ``END_ID``, to files in the new folder ``path``.
 
     ``docs`` has ``doc_id`` and ``text`` (null: empty).  Files and the
@@ -267,13 +284,13 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str | None =
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(sent.value)
+        encoder = _encoder(sent.value)
         doc_ids, parts, size = [], [], 0
         for doc_id, ids in _encoded(encoder, batches):
             ids = np.append(ids, U32(END_ID))
-            while size + len(ids) >= BLOCK_IDS:
-                room = BLOCK_IDS - size
-                yield _one(write_block([*doc_ids, doc_id], [*parts, ids[:room]]))
+            while size + len(ids) >= block_ids:
+                room = block_ids - size
+                yield _one(write_block([*doc_ids, doc_id], [*parts, ids[:room]], goes_on=room < len(ids)))
                 ids, doc_ids, parts, size = ids[room:], [], [], 0
             if len(ids):
                 doc_ids.append(doc_id)
@@ -282,7 +299,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str | None =
         if parts:
             yield _one(write_block(doc_ids, parts))
 
-    files = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = max(partitions(docs.sparkSession), text_bytes // file_bytes + 1)
     ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text")).repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     # The text writer puts each block's bytes and a line end into one file per task, on any file system.
     ordered.mapInArrow(blocks, "block binary").select(F.col("block").cast("string").alias("value")).write.text(path)
@@ -316,18 +334,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for file, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 rows, start = [], 0
                 for doc_id, ids in read_blocks(memoryview(content.as_buffer())):
-                    data = ids.astype("<u4").tobytes()
-                    if rows and rows[-1][4] != END_ID:  # goes on from the block before
-                        _, _, begin, n, _, crc = rows.pop()
-                        rows.append((file, doc_id, begin, n + len(ids), int(ids[-1]), zlib.crc32(data, crc)))
-                    else:
-                        rows.append((file, doc_id, start, len(ids), int(ids[-1]), zlib.crc32(data)))
+                    rows.append((file, doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                     start += len(ids)
-                kinds = (pa.string(), *[pa.int64()] * 5)
-                names = ["file", "doc_id", "begin", "n_tokens", "last_id", "ids_crc32"]
+                kinds = (pa.string(), *[pa.int64()] * 4)
+                names = ["file", "doc_id", "begin", "n_tokens", "ids_crc32"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    schema = "file string, doc_id bigint, begin bigint, n_tokens bigint, last_id bigint, ids_crc32 bigint"
+    schema = "file string, doc_id bigint, begin bigint, n_tokens bigint, ids_crc32 bigint"
     rows = stored(spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content").mapInArrow(scan, schema), "token_files")
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("file").agg(F.min(F.struct("doc_id", "file")).alias("first"), F.sum("n_tokens").alias("n")).select(
