@@ -114,25 +114,6 @@ def test_append_extracts_fills_missing_columns(spark):
         append_extracts([])
 
 
-def test_repeated_and_compacted_batches_equal_one_merge(spark, tmp_path):
-    from visitlens.operators.traffic import current_trackings
-    from visitlens.sources.current_table import apply_batch, compact, read_current
-
-    t = spark.read.parquet(data_root("odd") + "/trackings.parquet")
-    half = F.pmod(F.xxhash64(*t.columns), F.lit(2))
-    path = str(tmp_path / "current")
-    assert read_current(spark, path).count() == 0
-    apply_batch(t.where(half == 0), path, "first")
-    apply_batch(t.where(half == 0), path, "first")
-    compact(spark, path)
-    apply_batch(t.where(half == 0), path, "first")
-    apply_batch(t.where(half == 1), path, "second")
-    want = sorted(current_trackings(t).collect())
-    assert sorted(read_current(spark, path).collect()) == want
-    compact(spark, path)
-    assert sorted(read_current(spark, path).collect()) == want
-
-
 def test_only_valid_deliveries_reach_the_current_table(spark, tmp_path):
     from visitlens.operators.traffic import current_trackings
     from visitlens.sources.current_table import read_current

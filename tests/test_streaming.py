@@ -3,15 +3,13 @@
 import datetime as dt
 import os
 
-import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.oracle import data_root
 from visitlens.operators import census as C
 from visitlens.operators import traffic
-from visitlens.sources import current_table
-from visitlens.sources.current_table import read_current
+from visitlens.sources.current_table import apply_batch, read_current
+from visitlens.streaming import calendar
 from visitlens.streaming.census import start_transform_stream
 from visitlens.streaming.trackings import TRACKINGS_SCHEMA, daily_totals, start_current_table_stream
 
@@ -60,31 +58,27 @@ def test_stream_upsert_survives_restart(spark, tmp_path):
     assert sorted(daily_totals(got).collect()) == sorted(daily_totals(want).collect())
 
 
-@pytest.mark.parametrize("lost", ["log", "progress"])
-def test_stream_recovers_from_a_stop_inside_a_batch(spark, tmp_path, monkeypatch, lost):
+def test_stream_repeats_a_batch_that_it_has_not_noted(spark, tmp_path):
     src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
     batches = _deliveries()
     for i, rows in enumerate(batches):
         _write(spark, rows, f"{src}/b{i}")
-    run = current_table._add
-    calls = []
-
-    def stop_once(cells, path, batch, merged):
-        calls.append(batch)
-        if len(calls) != 2:
-            return run(cells, path, batch, merged)
-        if lost == "log":  # the rows are written, the log is not
-            cells.write.partitionBy("calendar_dt").parquet(f"{path}/cells/folder=unfinished")
-        else:  # the batch is visible, the stream has not noted it
-            run(cells, path, batch, merged)
-        raise RuntimeError("stopped for the test")
-
-    monkeypatch.setattr(current_table, "_add", stop_once)
-    with pytest.raises(StreamingQueryException):
-        start_current_table_stream(spark, f"{src}/*", table, ckpt).awaitTermination()
+    start_current_table_stream(spark, f"{src}/*", table, ckpt).awaitTermination()
+    # as after a stop between the write of the last batch and the note of it
+    for name in ("2", ".2.crc"):
+        (tmp_path / "ckpt" / "commits" / name).unlink()
     start_current_table_stream(spark, f"{src}/*", table, ckpt).awaitTermination()
     everything = spark.createDataFrame([r for b in batches for r in b], TRACKINGS_SCHEMA)
-    assert sorted(current_table.read_current(spark, table).collect()) == sorted(traffic.current_trackings(everything).collect())
+    assert sorted(read_current(spark, table).collect()) == sorted(traffic.current_trackings(everything).collect())
+
+
+def test_batches_can_be_repeated_and_come_in_any_order(spark, tmp_path):
+    batches = [spark.createDataFrame(rows, TRACKINGS_SCHEMA) for rows in _deliveries()]
+    for name, order in (("a", (0, 1, 2)), ("b", (2, 0, 1, 0, 2))):
+        for k in order:
+            apply_batch(batches[k], str(tmp_path / name), f"batch {k}")
+        everything = batches[0].union(batches[1]).union(batches[2])
+        assert sorted(read_current(spark, str(tmp_path / name)).collect()) == sorted(traffic.current_trackings(everything).collect())
 
 
 def test_census_stream_equals_batch(spark, tmp_path):
@@ -103,3 +97,25 @@ def test_census_stream_equals_batch(spark, tmp_path):
     want = fitted.transform(test)
     assert got.count() == want.count()
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_date_encodings_are_stored_once_and_joined_to_a_stream(spark, tmp_path):
+    src, table, sink, ckpt = (str(tmp_path / n) for n in ("src", "encodings", "sink", "ckpt"))
+    calendar.store_encodings(spark, table, "2025-03-01", "2025-03-01")
+    first = {f for f in os.listdir(table) if f.startswith("part-")}
+    calendar.store_encodings(spark, table, "2025-03-01", "2025-03-01")
+    assert {f for f in os.listdir(table) if f.startswith("part-")} == first
+    batches = _deliveries()  # they also hold March 2, which the table lacks
+    for i, rows in enumerate(batches):
+        _write(spark, rows, f"{src}/b{i}")
+        calendar.start_encoded_counts_stream(spark, f"{src}/*", table, sink, ckpt).awaitTermination()
+    # as after a stop between the write of the last batch and the note of it
+    for name in ("2", ".2.crc"):
+        (tmp_path / "ckpt" / "commits" / name).unlink()
+    calendar.start_encoded_counts_stream(spark, f"{src}/*", table, sink, ckpt).awaitTermination()
+    everything = spark.createDataFrame([r for b in batches for r in b], TRACKINGS_SCHEMA)
+    want = everything.join(calendar.encode_dates(everything), "calendar_dt")
+    got = spark.read.parquet(sink).select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select("calendar_dt").distinct().count() == 2

@@ -37,6 +37,27 @@ training AS MATERIALIZED (
 
 VISITOR_TRAINING_TABLE_SQL = _TABLE + "\nSELECT * FROM training"
 
+_scaled = lambda column, value: (
+    f"CAST(CASE WHEN max({value}) FILTER (WHERE split = 'train') OVER () = min({value}) FILTER (WHERE split = 'train') OVER () "
+    f"THEN 1 / (1 + exp(-{value})) ELSE ({value} - min({value}) FILTER (WHERE split = 'train') OVER ()) / "
+    f"(max({value}) FILTER (WHERE split = 'train') OVER () - min({value}) FILTER (WHERE split = 'train') OVER ()) END AS FLOAT) AS {column}"
+)
+_index = lambda column: (
+    f"coalesce((SELECT id FROM ids WHERE feature = '{column}' AND value = CAST({column} AS VARCHAR)), "
+    f"(SELECT count(*) FROM ids WHERE feature = '{column}')) AS {column.removesuffix('_id')}_index"
+)
+
+PREPARE_VISITOR_FEATURES_SQL = _TABLE + f""",
+counts AS (
+  SELECT 'poi_id' AS feature, CAST(poi_id AS VARCHAR) AS value, count(*) AS n FROM training WHERE split = 'train' GROUP BY ALL
+  UNION ALL SELECT 'weekday', CAST(weekday AS VARCHAR), count(*) FROM training WHERE split = 'train' GROUP BY ALL
+),
+ids AS MATERIALIZED (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY n DESC, value DESC) - 1 AS id FROM counts)
+SELECT poi_id, provider_id, calendar_dt, split, visitors, weekday, is_closed, {_index("poi_id")}, {_index("weekday")},
+  {", ".join(_scaled(c, c) for c in ("season_mar", "season_jun", "season_sep", "season_dec"))},
+  {", ".join(_scaled(c, f"coalesce({c}, 0)") for c in ("days_until_next", "days_since_last", "next_period_length", "last_period_length"))}
+FROM training"""
+
 CLOSED_PERIOD_EFFECT_SQL = _TABLE + """,
 days AS (SELECT * FROM training WHERE NOT is_closed AND days_until_next IS NOT NULL),
 pairs AS (

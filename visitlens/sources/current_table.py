@@ -1,68 +1,31 @@
-"""The current tracking counts as a table that grows by batches of deliveries.
+"""The current tracking counts as a Parquet table that grows by batches of deliveries.
 
-Every batch is reduced to one row per cell and written, by date, to a folder
-of its own.  Once it is complete, one row in the table's log makes it visible.
-Stored files are never changed, so a job that stops at any point loses
-nothing, a repeated batch changes nothing, and a late delivery costs only its
-own rows.  Readers merge the visible batches, the latest delivery of a cell
-winning; ``compact`` merges them once for all readers.
-
-Layout: ``cells/folder=<id>/calendar_dt=<date>/`` and ``log/``.  One job
-writes at a time.
+A batch is reduced to one row per cell and written to a partition named after
+it, by date; writing it again replaces it.  Streams append to a table of the
+same columns through Spark's own file sink.  Readers take the latest delivery
+of each cell, so batches may arrive in any order.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.traffic import current_trackings, merge_cells
 
-LOG_SCHEMA = "batch string, folder string, merged array<string>"
 CELLS_SCHEMA = (
     "hour_local int, poi_id bigint, provider_id bigint, target_group_id bigint, num_tracking bigint, "
-    "loaded_at timestamp, deliveries bigint, folder string, calendar_dt date"
+    "loaded_at timestamp, deliveries bigint, calendar_dt date"
 )
 
 
-def _log(spark: SparkSession, path: str) -> list[Row]:
-    """One row per visible batch; a table without any batch has no log yet."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-
-
-def _add(cells: DataFrame, path: str, batch: str, merged: list[str]) -> None:
-    spark, folder = cells.sparkSession, uuid.uuid4().hex
-    cells.hint("rebalance", "calendar_dt").write.partitionBy("calendar_dt").parquet(f"{path}/cells/folder={folder}")
-    spark.createDataFrame([(batch, folder, merged)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
-
-
 def apply_batch(deliveries: DataFrame, path: str, batch: str) -> None:
-    """Upsert deliveries into the table at ``path``; a ``batch`` name that was applied before is skipped."""
-    log = _log(deliveries.sparkSession, path)
-    if not any(batch == row.batch or batch in row.merged for row in log):
-        _add(current_trackings(deliveries), path, batch, [])
+    """Upsert deliveries into the table at ``path``; the same ``batch`` with the same deliveries changes nothing."""
+    current_trackings(deliveries).withColumn("batch", F.lit(batch)).hint("rebalance", "calendar_dt").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch", "calendar_dt").parquet(path)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """One row per cell: its current count, that delivery's load time and the number of deliveries."""
-    log = _log(spark, path)
-    old = {batch for row in log for batch in row.merged}
-    folders = [f"{path}/cells/folder={row.folder}" for row in log if row.batch not in old]
-    if not folders:
-        return merge_cells(spark.createDataFrame([], CELLS_SCHEMA))
-    return merge_cells(spark.read.schema(CELLS_SCHEMA).option("basePath", f"{path}/cells").parquet(*folders))
-
-
-def compact(spark: SparkSession, path: str) -> None:
-    """Merge all batches into one, so that readers have less to merge; the old folders are no longer read."""
-    log = _log(spark, path)
-    if log:
-        merged = sorted({batch for row in log for batch in [row.batch, *row.merged]})
-        _add(read_current(spark, path), path, f"compacted-{uuid.uuid4().hex}", merged)
+    return merge_cells(spark.read.schema(CELLS_SCHEMA).parquet(path))
