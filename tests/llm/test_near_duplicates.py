@@ -6,9 +6,12 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from visitlens.llm.components import connected_components
+from visitlens.llm import embedding_duplicates
 from visitlens.llm.embedding_duplicates import link_vectors
+from visitlens.llm.groups import lowest_linked
 from visitlens.llm.near_duplicates import near_duplicates
 
 
@@ -105,6 +108,24 @@ def test_vectors_match_all_pairs(spark):
     assert {i: r.n_links for i, r in found.items()} == {i: sum(i in pair for pair in links) for i in found}
 
 
+@pytest.mark.parametrize("dimensions, spread", [(16, 16), (64, 64), (384, 12)])
+def test_links_across_cells_match_all_pairs(spark, monkeypatch, dimensions, spread):
+    """Ten cells and more; the vectors of the last case differ in few directions only."""
+    monkeypatch.setattr(embedding_duplicates, "CELL_VECTORS", 400)
+    rng = np.random.default_rng(dimensions)
+    base = rng.normal(size=(3000, spread))
+    copies = base[:1500] + rng.normal(size=(1500, spread)) * 0.28 * rng.uniform(0.3, 1.3, (1500, 1))
+    vectors = np.concatenate((base, copies)) @ np.linalg.qr(rng.normal(size=(dimensions, spread)))[0].T
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    np.fill_diagonal(linked, False)
+    assert linked.sum() > 1000
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    found = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(8)).collect()}
+    assert [found[k].n_links for k in range(len(rows))] == linked.sum(1).tolist()
+    assert [found[k].component_id for k in range(len(rows))] == lowest_linked(linked).tolist()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
