@@ -31,6 +31,11 @@ _BUCKET_BYTES = 1 << 18
 #: A key with more different stretches is settled window by window, spread over all tasks.
 _HOT_KEY = 5_000
 
+#: Tables with arrays are broadcast if these hold at most so many entries in all.
+_SENT_ENTRIES = 2_000_000
+#: Documents whose texts and spans are Python objects at a time.
+_SLICE_ROWS = 500
+
 STRETCHES = "doc_id bigint, start bigint, size int, key bigint, digest bigint, again boolean"
 _RANGES = "doc_id bigint, first bigint, stop bigint"
 
@@ -41,8 +46,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A byte is in a span if a string of ``min_bytes`` bytes that covers it also
     starts earlier: in a document with a smaller ``doc_id``, or before it in
     the same document; both may overlap.  ``spans`` are byte ranges
-    ``(first, stop)`` of the text in UTF-8, in any order, and may touch or
-    overlap.  Null, empty and shorter texts have none.  Matches never cross
+    ``(first, stop)`` of the text in UTF-8, in order and apart.  Null, empty and shorter texts have none.  Matches never cross
     documents; rows with the same ``doc_id`` count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text"))
@@ -64,7 +68,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     )
     mixed = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.max("again").alias("inside")).where("count > 1 or inside")
     per_doc = firsts.join(mixed, "key").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.size", "key", "count")).alias("places"))
-    wanted = bounded_broadcast(stored(per_doc, "mixed_stretches"))
+    wanted = _sent(stored(per_doc, "mixed_stretches"), "places")
     open_keys = stored(docs.join(wanted, "doc_id").mapInArrow(_cut_out, "doc_id bigint, start bigint, key bigint, count bigint, body binary"), "stretch_bytes")
     few, hot = open_keys.where(F.col("count") <= _HOT_KEY), open_keys.where(F.col("count") > _HOT_KEY)
     size = few.agg(F.sum(F.octet_length("body") + 1)).first()[0] or 0
@@ -73,7 +77,25 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     buckets = few.withColumn("bucket", bucket).repartition(partitions(docs.sparkSession), "bucket")
     inner = buckets.groupBy("bucket").applyInArrow(_repeats_in(min_bytes), _RANGES)
     ranges = later.union(inner).union(_repeated_windows(hot, min_bytes))
-    return stored(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("spans")), "repeated_spans")
+    spans = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("spans"))
+    return stored(spans.mapInArrow(_merge_spans, spans.schema), "repeated_spans")
+
+
+def _sent(rows: DataFrame, arrays: str) -> DataFrame:
+    """``rows`` marked for broadcast if the entries of their ``arrays`` are few enough."""
+    entries = rows.agg(F.sum(F.size(arrays) + 1)).first()[0] or 0
+    return bounded_broadcast(rows, _SENT_ENTRIES, known_rows=entries)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _SLICE_ROWS) for batch in batches for at in range(0, len(batch), _SLICE_ROWS))
+
+
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("first", pa.int64()), ("stop", pa.int64())]))
+    for batch in _slices(batches):
+        spans = [[{"first": first, "stop": stop} for first, stop in _merged(own)] for own in batch.column("spans").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], ["doc_id", "spans"])
 
 
 def _repeated_windows(rows: DataFrame, min_bytes: int) -> DataFrame:
@@ -159,7 +181,7 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each stretch."""
-    for batch in batches:
+    for batch in _slices(batches):
         raw, bounds = text_bytes(batch.column("text"))
         data = raw.tobytes()
         places = batch.column("places")
@@ -281,7 +303,7 @@ def _without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
 def removal_report(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Per document its bytes, the removed bytes and maximal runs of them, and the digest of what remains."""
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                 data, merged = (text or "").encode(), _merged(spans)
@@ -295,7 +317,7 @@ def removal_report(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return docs.join(bounded_broadcast(repeated_spans(docs, min_bytes)), "doc_id", "left").mapInArrow(report, schema)
+    return docs.join(_sent(repeated_spans(docs, min_bytes), "spans"), "doc_id", "left").mapInArrow(report, schema)
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -304,7 +326,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A cut keeps characters whole, so a few more bytes than the span's may stay.  Null texts stay null.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             texts = []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
                 if spans:
@@ -321,5 +343,5 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = docs.columns
-    spans = bounded_broadcast(repeated_spans(docs, min_bytes).withColumnRenamed("spans", "_spans"))
+    spans = _sent(repeated_spans(docs, min_bytes).withColumnRenamed("spans", "_spans"), "_spans")
     return docs.join(spans, "doc_id", "left").mapInArrow(cut, docs.schema)
