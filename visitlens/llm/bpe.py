@@ -27,9 +27,9 @@ LOOSE_SPACE = regex.compile(r" (?:\s|$)")
 
 #: Encodings kept between batches of texts; beyond it they are computed anew.
 MAX_WORDS = 500_000
-MAX_PAIRS = 2_000_000
+MAX_PAIRS = 1_000_000
 #: Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 
 RESULT = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import without_ids
-from .words import NON_WORD, hash_words, mix, text_bytes
+from .words import NON_WORD, hash_words, mix, row_slices, text_bytes
 
 #: Positions that count ("1") and positions that may differ ("0").  Wherever the changed words are, at least one
 #: mask fits into every stretch with 13 equal words that make up 80 % of it.
@@ -64,7 +64,7 @@ def find_overlaps(
 
         def scan(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             index = SeedIndex(sent.value, min_equal_words, min_share)
-            for batch in batches:
+            for batch in row_slices(batches):
                 yield index.overlaps(batch)
 
         part = docs.select(F.col("doc_id").cast("bigint"), F.col("text")).mapInArrow(scan, RESULT)

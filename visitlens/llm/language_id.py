@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .words import text_bytes
+from .words import row_slices, text_bytes
 
 UNKNOWN = "und"
 #: The labelled text learned per language: at most this many documents and bytes.
@@ -32,8 +32,6 @@ _SYMBOLS = 64
 _PADDING = _SYMBOLS - 1
 _BLOCK = 512  # phrases end at block borders
 _LANES = 1 << 14  # blocks parsed side by side
-#: Texts are scored in slices of this many rows, so that memory doesn't follow the size of a batch.
-_SLICE_ROWS = 500
 
 RESULT = "doc_id bigint, lang_pred string, score double"
 
@@ -123,8 +121,7 @@ def identify(docs: DataFrame, models: Models) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*sent.value, UNKNOWN], object)
-        slices = (batch.slice(at, _SLICE_ROWS) for batch in batches for at in range(0, len(batch), _SLICE_ROWS))
-        for batch in slices:
+        for batch in row_slices(batches):
             texts = pc.fill_null(batch.column("text"), "")
             costs = _costs(texts, sent.value)
             order = np.argsort(costs, axis=1, kind="stable")

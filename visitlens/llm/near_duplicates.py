@@ -25,7 +25,7 @@ from ..operators.joins import bounded_broadcast
 from .components import connected_components
 from .groups import in_block_pairs, lowest_linked
 from .storage import stored
-from .words import hash_words, mix, shingle_hashes, text_bytes
+from .words import hash_words, mix, row_slices, shingle_hashes, text_bytes
 
 SKETCH_SIZE = 48
 #: An estimate may fall this much below the wanted similarity, over four standard deviations.
@@ -75,7 +75,7 @@ def _sets(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
 
 def _sketcher(shingle_words: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             sizes, ids, sketches = [], [], []
             for values in _sets(batch, shingle_words):
                 sizes.append(len(values))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import bounded_broadcast
 from ..session import partitions
 from .storage import stored
-from .words import _BASE, _power_tables, mix, text_bytes
+from .words import _BASE, _power_tables, mix, row_slices, text_bytes
 
 MIN_BYTES = 100
 _GRAM = 24
@@ -33,8 +33,6 @@ _HOT_KEY = 5_000
 
 #: Tables with arrays are broadcast if these hold at most so many entries in all.
 _SENT_ENTRIES = 2_000_000
-#: Documents whose texts and spans are Python objects at a time.
-_SLICE_ROWS = 500
 
 STRETCHES = "doc_id bigint, start bigint, size int, key bigint, digest bigint, again boolean"
 _RANGES = "doc_id bigint, first bigint, stop bigint"
@@ -87,13 +85,9 @@ def _sent(rows: DataFrame, arrays: str) -> DataFrame:
     return bounded_broadcast(rows, _SENT_ENTRIES, known_rows=entries)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, _SLICE_ROWS) for batch in batches for at in range(0, len(batch), _SLICE_ROWS))
-
-
 def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("first", pa.int64()), ("stop", pa.int64())]))
-    for batch in _slices(batches):
+    for batch in row_slices(batches):
         spans = [[{"first": first, "stop": stop} for first, stop in _merged(own)] for own in batch.column("spans").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], ["doc_id", "spans"])
 
@@ -181,7 +175,7 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each stretch."""
-    for batch in _slices(batches):
+    for batch in row_slices(batches):
         raw, bounds = text_bytes(batch.column("text"))
         data = raw.tobytes()
         places = batch.column("places")
@@ -303,7 +297,7 @@ def _without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
 def removal_report(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Per document its bytes, the removed bytes and maximal runs of them, and the digest of what remains."""
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in row_slices(batches):
             rows = []
             for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                 data, merged = (text or "").encode(), _merged(spans)
@@ -326,7 +320,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A cut keeps characters whole, so a few more bytes than the span's may stay.  Null texts stay null.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in row_slices(batches):
             texts = []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
                 if spans:

@@ -7,6 +7,8 @@ the whole buffer, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,11 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _PIECE = 1 << 19  # bytes hashed at a time, so that the working arrays stay in cache
 
 
+def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, so that the memory for a piece doesn't follow the size of a batch."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word (bijective)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
