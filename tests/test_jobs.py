@@ -46,6 +46,8 @@ def test_snapshot_keeps_nulls_empty_text_and_quotes(spark, tmp_path):
         (4, 'comma, "quote"\tand tab', dt.date(2025, 1, 4)),
         (5, "  Zentralhalle – Übergang  ", dt.date(2025, 1, 5)),
         (6, "two\nlines", dt.date(2025, 1, 6)),
+        (7, "\\N", dt.date(2025, 1, 7)),
+        (8, "\\\\N \\", None),
     ]
     df = spark.createDataFrame(rows, "id long, text string, d date")
     path = str(tmp_path / "snap")
