@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, data_root, duck
+from visitlens.operators import models as SM
 from visitlens.operators import seasonality as SE
 from visitlens.plans import seasonal as P
 from visitlens.plans import seasonal_sql as S
@@ -73,6 +75,29 @@ def test_per_poi_models_mostly_beat_their_mean(spark):
     assert (out.train_days >= 60).all()
 
 
+def test_season_count_search_beats_the_mean(spark):
+    root = data_root("sf0.01")
+    found = P.season_count_search(spark, root).toPandas()
+    best = found[found.is_best]
+    assert set(found.groupby("poi_id").n_seasons.apply(tuple)) == {(2, 3, 4, 6, 12)}
+    assert len(best) == found.poi_id.nunique() > 0
+    assert best.set_index("poi_id").mae_model.to_dict() == found.groupby("poi_id").mae_model.min().to_dict()
+    assert (best.mae_model * best.test_days).sum() < (best.mae_mean * best.test_days).sum()
+
+
+def test_season_count_search_finds_a_yearly_wave(spark):
+    """Visitors made for the test follow the features of three seasons exactly, so three seasons forecast them without error."""
+    first = dt.date(2023, 1, 1)
+    dates = spark.createDataFrame([(first + dt.timedelta(k),) for k in range(1000)], "calendar_dt date")
+    encoded = SE.season_arrays(dates, (2, 3, 4))
+    wave = F.round(1e6 * (F.col("seasons_3")[0] + 3 * F.col("seasons_3")[1] + 7 * F.col("seasons_3")[2])).cast("long")
+    series = encoded.select("*", F.lit(1).cast("long").alias("poi_id"), F.lit(6).cast("long").alias("provider_id"), wave.alias("visitors"))
+    late = series.where("calendar_dt >= '2024-12-01'").withColumn("poi_id", F.lit(2).cast("long"))
+    found = {r.n_seasons: r for r in SM.search_season_counts(series.union(late), (2, 3, 4), ("2025-01-01", "2025-04-01", "2025-07-01")).collect()}
+    assert {n for n, r in found.items() if r.is_best} == {3} and found[3].mae_model < 1 < found[2].mae_model
+    assert {r.poi_id for r in found.values()} == {1} and {r.test_days for r in found.values()} == {181}
+
+
 def test_neural_forecast_beats_the_mean_on_held_out_days(spark):
     out = P.seasonal_neural_forecast(spark, data_root("sf0.01")).toPandas()
     series = P.per_poi_seasonal_forecast(spark, data_root("sf0.01")).toPandas()

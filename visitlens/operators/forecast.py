@@ -36,10 +36,15 @@ def model_cells(predictions: DataFrame, model_name: str, start: str | None = Non
         rows = rows.where(F.col("calendar_dt") >= F.lit(start).cast("date"))
     if end is not None:
         rows = rows.where(F.col("calendar_dt") <= F.lit(end).cast("date"))
+    return mean_forecasts(rows, CELL_KEY)
+
+
+def mean_forecasts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The mean of the distinct predictions per ``keys``, as ``forecast_exact``."""
     # A set per cell drops repeated rows before the shuffle, so a cell predicted very often stays small.
-    values = rows.groupBy(*CELL_KEY).agg(F.collect_set(F.col("prediction").cast(EXACT)).alias("_p"))
+    values = rows.groupBy(*keys).agg(F.collect_set(F.col("prediction").cast(EXACT)).alias("_p"))
     total = F.aggregate("_p", F.lit(0).cast(EXACT), lambda total, p: (total + p).cast(EXACT))
-    return values.select(*CELL_KEY, F.try_divide(total, F.size("_p")).cast(EXACT).alias("forecast_exact"))
+    return values.select(*keys, F.try_divide(total, F.size("_p")).cast(EXACT).alias("forecast_exact"))
 
 
 def peer_average(predictions: DataFrame, opening_hours: DataFrame, model_name: str,
@@ -50,14 +55,19 @@ def peer_average(predictions: DataFrame, opening_hours: DataFrame, model_name: s
     and not-yet-live POIs count too).  The opening-hours semi join runs
     against the de-duplicated (POI, weekday, hour) dimension.
     """
+    cells = model_cells(predictions, model_name, start, end)
+    return peer_means(cells, opening_hours, PEER_KEY, hours_bound).select(
+        F.lit(model_name).alias("model_name"), *PEER_KEY, "avg_prediction"
+    )
+
+
+def peer_means(cells: DataFrame, opening_hours: DataFrame, keys: list[str], hours_bound: int | None = None) -> DataFrame:
+    """The rounded mean of ``forecast_exact`` per ``keys`` over the cells in regular opening hours."""
     hours = bounded_broadcast(expanded_opening_hours(opening_hours).select(
         *POI_KEY, F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
     ), known_rows=hours_bound)
-    cells = model_cells(predictions, model_name, start, end).withColumn("_weekday", weekday0("calendar_dt"))
-    counted = cells.join(hours, [*POI_KEY, "_weekday", "hour_local"], "left_semi")
-    return counted.groupBy(*PEER_KEY).agg(
-        F.round(F.avg("forecast_exact"), 0).cast("double").alias("avg_prediction")
-    ).select(F.lit(model_name).alias("model_name"), *PEER_KEY, "avg_prediction")
+    counted = cells.withColumn("_weekday", weekday0("calendar_dt")).join(hours, [*POI_KEY, "_weekday", "hour_local"], "left_semi")
+    return counted.groupBy(*keys).agg(F.round(F.avg("forecast_exact"), 0).cast("double").alias("avg_prediction"))
 
 
 def fill_forecast(cells: DataFrame, model_forecast: DataFrame, peers: DataFrame,

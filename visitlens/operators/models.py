@@ -111,6 +111,50 @@ def fit_poi_models(series: DataFrame, cutoff: str, min_train_days: int = 60) ->
     return _spread(series.select(*cols)).groupBy("poi_id", "provider_id").applyInPandas(fit_one, PER_POI_SCHEMA)
 
 
+SEASON_SEARCH_SCHEMA = ("poi_id bigint, provider_id bigint, n_seasons int, test_days bigint, mae_model double, "
+                        "mae_mean double, is_best boolean")
+
+
+def search_season_counts(series: DataFrame, season_counts: tuple[int, ...], quarters: tuple[str, ...],
+                         min_train_days: int = 60) -> DataFrame:
+    """Backtest one least-squares model per POI and number of seasons; the smallest error ``is_best``.
+
+    ``series`` has a POI's ``visitors`` per ``calendar_dt`` and an array
+    ``seasons_<n>`` for each of ``season_counts``.  ``quarters`` are the first
+    days of the periods to forecast, then the day after the last.  Each period
+    is forecast by a model (and a mean) of all days before it.  POIs with
+    fewer than ``min_train_days`` days before the first period, or none in any
+    period, are left out.  On a tie the fewest seasons are best.
+    """
+    starts = np.array(quarters, "datetime64[D]")
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        days = pdf["calendar_dt"].to_numpy().astype("datetime64[D]")
+        visitors = pdf["visitors"].to_numpy(float)
+        tested = (days >= starts[0]) & (days < starts[-1])
+        if (days < starts[0]).sum() < min_train_days or not tested.any():
+            return pd.DataFrame(columns=[part.split()[0] for part in SEASON_SEARCH_SCHEMA.split(", ")])
+        periods = [(days < a, (days >= a) & (days < b)) for a, b in zip(starts, starts[1:])]
+        mean = np.zeros(len(days))
+        for before, inside in periods:
+            mean[inside] = visitors[before].mean()
+        errors = []
+        for n in season_counts:
+            features = np.stack(pdf[f"seasons_{n}"].to_numpy())
+            forecast = np.zeros(len(days))
+            for before, inside in periods:
+                weights, *_ = np.linalg.lstsq(features[before], visitors[before], rcond=None)
+                forecast[inside] = np.maximum(features[inside] @ weights, 0.0)
+            errors.append(np.abs(forecast - visitors)[tested].mean())
+        return pd.DataFrame({
+            "poi_id": pdf["poi_id"].iloc[0], "provider_id": pdf["provider_id"].iloc[0], "n_seasons": season_counts,
+            "test_days": tested.sum(), "mae_model": errors, "mae_mean": np.abs(mean - visitors)[tested].mean(),
+            "is_best": np.arange(len(errors)) == np.argmin(errors),
+        })
+
+    return _spread(series).groupBy("poi_id", "provider_id").applyInPandas(search, SEASON_SEARCH_SCHEMA)
+
+
 def _spread(series: DataFrame) -> DataFrame:
     """Hash POI series over a fixed number of tasks.
 

@@ -97,6 +97,19 @@ def seasonal_features(dates: DataFrame, n: int = 4, shift: int = 2, date_col: st
     return curve.groupBy(date_col).agg(*[c.alias(name) for c, name in zip(sums, season_names(pairs))])
 
 
+def season_arrays(dates: DataFrame, season_counts: Sequence[int], date_col: str = "calendar_dt") -> DataFrame:
+    """One row per distinct date with an array ``seasons_<n>`` of its features for each number of seasons ``n``.
+
+    The anchors are the first days of the months divisible by ``12 / n``.
+    """
+    found = dates.select(date_col).distinct()
+    for n in season_counts:
+        names = season_names(anchors(n, 12 // n - 1))
+        features = seasonal_features(dates, n, 12 // n - 1, date_col)
+        found = found.join(features.select(date_col, F.array(*names).alias(f"seasons_{n}")), date_col)
+    return found
+
+
 def seasonal_features_long(dates: DataFrame, pairs: Sequence[tuple[int, int]],
                            date_col: str = "calendar_dt") -> DataFrame:
     """One row per distinct date and anchor: index, month, day and feature value (0 where no day belongs to the anchor)."""

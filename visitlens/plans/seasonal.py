@@ -91,6 +91,19 @@ def per_poi_seasonal_forecast(spark: SparkSession, root: str, cutoff: str = FORE
     return models.fit_poi_models(feats, cutoff, min_train_days)
 
 
+SEASON_COUNTS = (2, 3, 4, 6, 12)
+BACKTEST_QUARTERS = ("2025-01-01", "2025-04-01", "2025-07-01", "2025-10-01", "2026-01-01")
+
+
+def season_count_search(spark: SparkSession, root: str, season_counts: tuple[int, ...] = SEASON_COUNTS,
+                        quarters: tuple[str, ...] = BACKTEST_QUARTERS, provider_id: int = grid.MAIN_PROVIDER) -> DataFrame:
+    """Choose for each POI how many seasons to encode, by the errors of seasonal models over past quarters."""
+    counts = traffic.current_counts(Tables(spark, root).trackings.where(F.col("provider_id") == provider_id))
+    series = models.daily_series(counts, keys=("poi_id", "provider_id")).drop("cells")
+    encodings = bounded_broadcast(seasonality.season_arrays(_dates(spark, root).checkpoint(), season_counts).checkpoint())
+    return models.search_season_counts(series.join(encodings, "calendar_dt"), season_counts, quarters)
+
+
 ADAPT_MODEL = "fc_base_2024w40"
 ADAPT_TRAIN = ("2025-04-14", "2025-06-30")
 ADAPT_APPLY = ("2025-07-01", "2025-12-31")
