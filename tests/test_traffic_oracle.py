@@ -43,3 +43,10 @@ CASES = [
 def test_matches_reference_sql(spark, sf, name, job, sql, ordered):
     root = data_root(sf)
     assert_same_rows(job(spark, root), duck(root), sql, ordered=ordered)
+
+
+def test_comparison_reads_each_model_once(spark, sf001):
+    weekly = T.weekly_model_comparison(spark, sf001)
+    weekly.collect()
+    plan = weekly._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet [model_name") == 2 and "ReusedExchange" in plan

@@ -39,6 +39,16 @@ def model_cells(predictions: DataFrame, model_name: str, start: str | None = Non
     return mean_forecasts(rows, CELL_KEY)
 
 
+def joinable(predictions: DataFrame) -> DataFrame:
+    """The predictions that can join a cell: those without a NULL in their keys.
+
+    A join implies this filter for its own side only.  Spark shares a scan and
+    shuffle between equal plans, so a report that needs forecasts and their
+    peer averages states it for both.
+    """
+    return predictions.where(" and ".join(f"{key} is not null" for key in ("model_name", *CELL_KEY)))
+
+
 def mean_forecasts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The mean of the distinct predictions per ``keys``, as ``forecast_exact``."""
     # A set per cell drops repeated rows before the shuffle, so a cell predicted very often stays small.
@@ -62,12 +72,21 @@ def peer_average(predictions: DataFrame, opening_hours: DataFrame, model_name: s
 
 
 def peer_means(cells: DataFrame, opening_hours: DataFrame, keys: list[str], hours_bound: int | None = None) -> DataFrame:
-    """The rounded mean of ``forecast_exact`` per ``keys`` over the cells in regular opening hours."""
+    """The rounded mean of ``forecast_exact`` per ``keys`` over the cells in regular opening hours.
+
+    Cells outside them are marked, not filtered: a filter would move below the
+    aggregation of ``cells``, and a report that also needs the cells
+    themselves could then not share their scan and shuffle.
+    """
     hours = bounded_broadcast(expanded_opening_hours(opening_hours).select(
-        *POI_KEY, F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local")
+        *POI_KEY, F.col("dayofweek").alias("_weekday"), F.col("open_hour").alias("hour_local"), F.lit(True).alias("_regular")
     ), known_rows=hours_bound)
-    counted = cells.withColumn("_weekday", weekday0("calendar_dt")).join(hours, [*POI_KEY, "_weekday", "hour_local"], "left_semi")
-    return counted.groupBy(*keys).agg(F.round(F.avg("forecast_exact"), 0).cast("double").alias("avg_prediction"))
+    marked = cells.withColumn("_weekday", weekday0("calendar_dt")).join(hours, [*POI_KEY, "_weekday", "hour_local"], "left")
+    mean = F.avg(F.when(F.col("_regular"), F.col("forecast_exact")))
+    return (
+        marked.groupBy(*keys).agg(F.round(mean, 0).cast("double").alias("avg_prediction"), F.count("_regular").alias("_cells"))
+        .where("_cells > 0").drop("_cells")
+    )
 
 
 def fill_forecast(cells: DataFrame, model_forecast: DataFrame, peers: DataFrame,

@@ -30,7 +30,7 @@ def publish_forecast(spark: SparkSession, root: str, validation: tuple[str, str]
 
     def forecasts(window: tuple[str, str]) -> tuple[DataFrame, DataFrame]:
         inside = F.col("calendar_dt").between(*[F.lit(day).cast("date") for day in window])
-        own = forecast.mean_forecasts(t.predictions.where(inside), selection.MODEL_CELL)
+        own = forecast.mean_forecasts(forecast.joinable(t.predictions).where(inside), selection.MODEL_CELL)
         return own, forecast.peer_means(own, t.opening_hours, selection.MODEL_PEERS, hours_bound)
 
     models = t.predictions.select("model_name").distinct()

@@ -228,18 +228,20 @@ def weekly_actuals(spark: SparkSession, root: str, start: str = START, end: str
 def comparison_cells(spark: SparkSession, t: Tables, start: str, end: str, baseline: str,
                      evaluated: str) -> DataFrame:
     """Open cells the evaluated model predicted: its forecast cells are tested against the
-    open POI-days (the grid is not generated), then the other measures join on the cell key."""
+    open POI-days (the grid is not generated), then the other measures join on the cell key.
+
+    The baseline's forecasts and its peer averages come from one scan and shuffle."""
     bound = t.dimension_sizes()["open_hours"]
     cal = poi_calendar(spark, t, start, end, hours_bound=bound, spread=False)
     ev = fc.model_cells(t.predictions, evaluated, start, end).where(F.col("forecast_exact").isNotNull())
     cells = grid.keep_open_cells(ev, cal, group_labels(t), poi_days_bound(t, start, end))
+    predictions = fc.joinable(t.predictions)
     return reports.model_comparison_cells(
         cells,
         current_counts_in(t, start, end),
         cells,
-        fc.model_cells(t.predictions, baseline, start, end),
-        peers_bounded(t, fc.peer_average(t.predictions, t.opening_hours, baseline, start, end,
-                                         hours_bound=bound), start, end),
+        fc.model_cells(predictions, baseline, start, end),
+        peers_bounded(t, fc.peer_average(predictions, t.opening_hours, baseline, start, end, hours_bound=bound), start, end),
     )
 
 
