@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import weekday0
+from .joins import bounded_broadcast
 
 SEASONS = ["season_mar", "season_jun", "season_sep", "season_dec"]
 
@@ -177,7 +178,7 @@ def group_ratios(training_cells: DataFrame) -> DataFrame:
 
 def adapt(base: DataFrame, ratios: DataFrame) -> DataFrame:
     """Scale each cell's frozen base forecast by its group's learned ratio (1 if none was learned)."""
-    return base.join(F.broadcast(ratios), ["target_group_id"], "left").withColumn(
+    return base.join(bounded_broadcast(ratios), ["target_group_id"], "left").withColumn(
         "adapted_prediction", F.greatest(F.col("base_prediction") * F.coalesce("ratio", F.lit(1.0)), F.lit(0.0))
     ).drop("ratio")
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import bounded_broadcast
+
 
 def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """``df`` with ``name``: the 0-based row number within ``group`` in ``order``, and ``group_size``.
@@ -34,7 +36,7 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str =
         F.sum("_n").over(Window.partitionBy(group)).alias("group_size"),
     )
     return (
-        sorted_rows.join(F.broadcast(offsets), ["_part", group])
+        sorted_rows.join(bounded_broadcast(offsets), ["_part", group])
         .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint"))
         .drop("_part", "_pos", "_first", "_offset")
     )

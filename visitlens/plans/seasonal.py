@@ -129,9 +129,9 @@ def adapt_forecast(spark: SparkSession, root: str, model_name: str = ADAPT_MODEL
     counts = traffic.current_counts(
         t.trackings.where(F.col("calendar_dt").between(F.lit(train[0]).cast("date"), F.lit(train[1]).cast("date")))
     ).where(F.col("num_tracking").isNotNull())
-    groups = t.target_groups.select("target_group_id")
-    training = base_in(*train).join(counts, CELL_KEY, "inner").join(F.broadcast(groups), ["target_group_id"])
-    ratios = models.group_ratios(training)
+    groups = bounded_broadcast(t.target_groups.select("target_group_id"))
+    training = base_in(*train).join(counts, CELL_KEY, "inner").join(groups, ["target_group_id"])
+    ratios = models.group_ratios(training).checkpoint()  # one row per group, learned once
     return models.adapt(base_in(*apply), ratios).select(*CELL_KEY, "base_prediction", "adapted_prediction")
 
 

@@ -196,10 +196,11 @@ def filled_forecast(spark: SparkSession, root: str, model_name: str = BASELINE_M
     t = Tables(spark, root)
     bound = t.dimension_sizes()["open_hours"]
     cells = all_cells(spark, t, start, end, hours_bound=bound)
+    predictions = fc.joinable(t.predictions)
     filled = fc.fill_forecast(
         cells,
-        fc.model_cells(t.predictions, model_name, start, end),
-        peers_bounded(t, fc.peer_average(t.predictions, t.opening_hours, model_name, start, end,
+        fc.model_cells(predictions, model_name, start, end),
+        peers_bounded(t, fc.peer_average(predictions, t.opening_hours, model_name, start, end,
                                          hours_bound=bound), start, end),
     )
     return filled.select(*CELL_KEY, F.lit(model_name).alias("model_name"), "is_open", "prediction_type",

@@ -94,8 +94,9 @@ def campaign_delivery(spark: SparkSession, root: str, bookings: DataFrame, model
     """
     t = Tables(spark, root)
     hours = t.dimension_sizes()["open_hours"]
-    forecasts = forecast.model_cells(t.predictions, model_name, START, END)
-    peers = peers_bounded(t, forecast.peer_average(t.predictions, t.opening_hours, model_name, START, END, hours_bound=hours), START, END)
+    predictions = forecast.joinable(t.predictions)
+    forecasts = forecast.model_cells(predictions, model_name, START, END)
+    peers = peers_bounded(t, forecast.peer_average(predictions, t.opening_hours, model_name, START, END, hours_bound=hours), START, END)
     counted = open_facts(spark, t, START, END).where("num_tracking is not null").select(*CELL_KEY, "num_tracking", "is_open")
     exact = F.sum(F.col("prediction").cast(forecast.EXACT))
     daily = forecast.fill_forecast(counted, forecasts, peers).groupBy("poi_id", "calendar_dt").agg(
