@@ -55,6 +55,15 @@ def test_snapshot_keeps_nulls_empty_text_and_quotes(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_snapshot_of_repeated_text_is_small(spark, tmp_path):
+    df = spark.range(20_000).selectExpr("id", "'young_adults' AS bucket", "'female_15' AS gender_age").repartition(2)
+    path = str(tmp_path / "snap")
+    write_snapshot(df, path)
+    text = df.selectExpr("sum(length(concat_ws(',', id, bucket, gender_age)) + 1)").first()[0]
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < text / 4
+    assert sorted(read_snapshot(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
 def test_snapshot_roundtrip_of_hourly_actuals(spark):
     root = data_root("odd")
     assert_same_rows(traffic.snapshot_roundtrip(spark, root), duck(root), traffic_sql.HOURLY_ACTUALS_SQL)

@@ -29,9 +29,9 @@ def _texts(schema: StructType) -> list[str]:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV shards under ``path``."""
+    """Write ``df`` as headed CSV shards under ``path``, compressed with gzip: report rows repeat most of their text."""
     marked = {c: F.when(F.startswith(df[c], F.lit("\\")), F.concat(F.lit("\\"), df[c])).otherwise(df[c]) for c in _texts(df.schema)}
-    df.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path, compression="gzip")
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
