@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import data_root
 from visitlens.plans import calendars, census, traffic
@@ -51,3 +52,22 @@ def test_large_grid_is_not_broadcast(spark):
     guarded = grid.guard_cell_joins(t, 10**9, 1000)
     joined = guarded.join(spark.range(5).withColumnRenamed("id", "x"), "x")
     assert "SortMergeJoin" in joined._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_covered_pois_are_counted_in_tasks_that_follow_the_rows(spark, monkeypatch):
+    from visitlens.operators import forecast
+
+    monkeypatch.setattr(forecast, "COVERED_ROWS", 40)
+    hours = [*range(24), 24, 63, 64, -1, 1000, None]  # made-up hours, some of them no hour of a day
+    rows = spark.createDataFrame(
+        [("m", poi, 6, None if poi == 3 else f"2025-01-0{day}", h, g) for poi in (1, 2, 3) for day in (1, 2)
+         for h in hours for g in (1, 2, None) for _ in range(2)],
+        "model_name string, poi_id long, provider_id long, day string, hour_local int, target_group_id long",
+    ).withColumn("calendar_dt", F.to_date("day"))
+    found = forecast.model_covered_pois(rows)
+    # No task keeps the cells of a whole file: the first aggregation follows the exchange by POI-day.
+    below = plan_text(found).split("REPARTITION_BY_NUM")
+    assert len(below) == 2 and "Aggregate" not in below[1] and f", {1080 // 40 + 1})" in below[0].rsplit("Exchange", 1)[1]
+    assert {r.poi_id: (str(r.first_dt), str(r.last_dt), r.cells) for r in found.collect()} == {
+        1: ("2025-01-01", "2025-01-02", 2 * 29 * 2), 2: ("2025-01-01", "2025-01-02", 2 * 29 * 2), 3: ("None", "None", 0),
+    }

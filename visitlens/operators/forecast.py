@@ -22,6 +22,8 @@ from .joins import bounded_broadcast
 PEER_KEY = ["calendar_dt", "hour_local", "provider_id", "target_group_id"]
 # Decimal type for exact means of forecasts given to a few decimal places.
 EXACT = "decimal(28,10)"
+# Prediction rows per task when the cells of each POI are counted.
+COVERED_ROWS = 2_000_000
 
 
 def model_cells(predictions: DataFrame, model_name: str, start: str | None = None,
@@ -116,9 +118,24 @@ def fill_forecast(cells: DataFrame, model_forecast: DataFrame, peers: DataFrame,
 
 
 def model_covered_pois(predictions: DataFrame) -> DataFrame:
-    """The POIs each model covers, with first and last date and distinct cells."""
-    return predictions.groupBy("model_name", *POI_KEY).agg(
+    """The POIs each model covers, with first and last date and distinct cells.
+
+    All rows of a POI-day meet in one task, which keeps one set of hours per
+    target group, as bits of a number.  The number of tasks follows the rows,
+    so that the sets of one task stay small however large a file is.
+    """
+    spark = predictions.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, predictions.count() // COVERED_ROWS + 1)
+    poi_day = ["model_name", *POI_KEY, "calendar_dt"]
+    hours = (
+        predictions.select(*poi_day, "target_group_id", "hour_local").repartition(tasks, *poi_day)
+        # Bit k of block b stands for hour 64 * b + k, so any whole number counts as an hour.
+        .groupBy(*poi_day, "target_group_id", F.shiftright("hour_local", 6).alias("_block"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, hour_local)")).alias("_hours"))
+    )
+    known = F.col("calendar_dt").isNotNull() & F.col("target_group_id").isNotNull()
+    return hours.groupBy("model_name", *POI_KEY).agg(
         F.min("calendar_dt").alias("first_dt"),
         F.max("calendar_dt").alias("last_dt"),
-        F.count_distinct("calendar_dt", "hour_local", "target_group_id").alias("cells"),
+        F.coalesce(F.sum(F.when(known, F.bit_count("_hours"))), F.lit(0)).cast("bigint").alias("cells"),
     )
