@@ -54,6 +54,25 @@ def test_range_coder_round_trip(n, vocabulary):
     assert (token_files.unpack_ids(words, n, vocabulary, lanes) == ids).all()
 
 
+def test_known_words_are_not_walked_through_again():
+    class Known(dict):
+        def keys(self):
+            raise AssertionError("all known words visited")
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    encoder.letters, encoder.others = Known(), Known()
+    tokenizer = library("word_bpe_49k.json")
+    # made-up texts: signs beside letters and numbers, special tokens, rare white space and separators
+    for texts in (
+        ["", "  Hello, world! it's 2024, (one)...  two", "a\u2028b\u3000c\u00a0d", "x\u2013, y\u2013 z1, 12. don't, 'tis l'"],
+        ["Hello, again <|endoftext|> end<|endoftext|>, A\u0308rger; \u00c4rger", "\u01c5, \u4e2d\u6587. \U0001f600!", ","],
+        ["one\x1ctwo \x1d three, \x1f", "Hello,"], [" "], [],
+    ):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_token_files_round_trip(spark, tmp_path, monkeypatch):
     texts, tokenizer = odd_texts(), library("word_bpe_49k.json")
     docs = spark.createDataFrame([*((3 * k, text) for k, text in enumerate(texts)), (-1, None)], "doc_id long, text string")

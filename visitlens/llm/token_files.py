@@ -16,11 +16,12 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ _MAGIC = b"TID2"
 FILE_BYTES = 256 << 20
 #: Encodings of words kept at a time.
 MAX_WORDS = 1_000_000
-_GROUP_CHARS = 2_000_000
+_GROUP_CHARS = 8_000_000
 #: Signs that never join the letters before them; an apostrophe may.
 _CLOSING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -52,8 +53,8 @@ class _Model:
 
     def __init__(self, vocabulary: int, lanes: int):
         self.bits = max(18, int(vocabulary).bit_length() + 2)
-        self.next1, self.sure1 = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int64)
-        self.next2, self.sure2 = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
+        #: By the last id and by the last two: the id that followed, times 4, plus the confidence in it (0 to 3).
+        self.next1, self.next2 = np.zeros(vocabulary, np.int64), np.zeros(1 << 18, np.int64)
         self.counts = np.zeros(vocabulary, np.int64)
         self.right = np.ones((16, 3), np.int64)
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
@@ -82,19 +83,17 @@ class _Model:
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What orders 2 and 1 expect in each lane, and the row of their confidence."""
         self.context = (self.before * 40503 + self.last * 9973) & ((1 << 18) - 1)
-        self.expected2, self.expected1 = self.next2[self.context], self.next1[self.last]
-        self.sure = self.sure2[self.context], self.sure1[self.last]
-        self.row = self.sure[0] * 4 + self.sure[1]
+        self.known2, self.known1 = self.next2.take(self.context), self.next1.take(self.last)
+        self.expected2, self.expected1 = self.known2 >> 2, self.known1 >> 2
+        self.row = (self.known2 & 3) * 4 + (self.known1 & 3)
         return self.expected2, self.expected1, self.row
 
     def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
-        for table, sure, at, expected, known in (
-            (self.next2, self.sure2, self.context, self.expected2, self.sure[0]),
-            (self.next1, self.sure1, self.last, self.expected1, self.sure[1]),
-        ):
-            hit = expected == ids
-            table[at] = np.where(hit | (known > 0), expected, ids)
-            sure[at] = np.where(hit, np.minimum(known + 1, 3), np.maximum(known - 1, 0))
+        fresh = ids << 2
+        for table, at, known in ((self.next2, self.context, self.known2), (self.next1, self.last, self.known1)):
+            sure = known & 3
+            changed = np.where(sure > 0, known - 1, fresh)
+            table[at] = np.where(known ^ fresh == sure, known + (sure < 3), changed)
         self.right += np.bincount(self.row * 3 + kind, minlength=48).reshape(16, 3)
         self._share()
         self.before, self.last = self.last, ids
@@ -226,42 +225,56 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[str, bytes] = {}
+        #: Ids of words of letters alone, and of all other words and the signs that close a word.
+        self.letters: dict[str, bytes] = {}
+        self.others: dict[str, bytes] = {}
         tokens = self.tokenizer.get_vocab(True)
         self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self.ends_word[[k for token, k in tokens.items() if token.endswith("</w>")]] = True
 
-    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
-        # str.split() also splits at four separators that the vocabulary's pattern takes for ordinary signs.
-        split = [
-            self._SPACE.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts
-        ]
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        self._learn(set().union(*split) - self.words.keys())
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
-
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode distinct words: most are letters and a closing sign, and go to the tokenizer many at a time."""
-        closed = {word: word.rstrip(_CLOSING) for word in new}
-        bare = list({base for base in closed.values() if base.isalpha()} - self.words.keys())
-        for k in range(0, len(bare), 1000):
-            some = bare[k:k + 1000]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not texts:
+            return []
+        if any(c in text for text in texts for c in "\x1c\x1d\x1e\x1f"):
+            # Other splits also take these four separators for white space; the vocabulary's pattern takes them for signs.
+            split = pa.array([self._SPACE.split(text) for text in texts], pa.list_(pa.large_string()))
+        else:
+            split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._ids(words.dictionary), pa.large_binary()).take(words.indices)
+        _, borders, data = ids.buffers()
+        borders = np.frombuffer(borders, "<i8")[split.offsets.to_numpy()] // 4
+        return np.split(np.frombuffer(data or b"", "<u4", borders[-1]), borders[1:-1])
+
+    def _ids(self, distinct: pa.Array) -> list[bytes]:
+        """The ids of distinct words: most are letters and closing signs, which are encoded apart."""
+        if len(self.letters) + len(self.others) > MAX_WORDS:
+            self.letters.clear()
+            self.others.clear()
+        words, bases = (
+            strings.to_numpy(zero_copy_only=False).tolist() for strings in (distinct, pc.utf8_rtrim(distinct, characters=_CLOSING))
+        )
+        begin = list(map(self.letters.get, bases))
+        # A view of the known words is never subtracted: that would walk through all of them.
+        self._learn_letters(list({base for base, ids in zip(bases, begin) if ids is None and base.isalpha()}))
+        begin = [self.letters.get(base, b"") if ids is None else ids for base, ids in zip(bases, begin)]
+        rest = [word[len(base):] if ids else word for word, base, ids in zip(words, bases, begin)]
+        self._learn_others([word for word in set(rest) if word not in self.others])
+        return [ids + end for ids, end in zip(begin, map(self.others.__getitem__, rest))]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Words of letters go to the tokenizer many at a time; where their ends don't show, they are left out."""
+        for k in range(0, len(words), 1000):
+            some = words[k:k + 1000]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(some):
                 data, borders = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self.words.update(zip(some, (data[a:b] for a, b in zip(borders, borders[1:]))))
-        closed = {word: base for word, base in closed.items() if base and word != base and base in self.words}
-        self._encode_singly({word[len(base):] for word, base in closed.items()} | (new - closed.keys()) - self.words.keys())
-        for word, base in closed.items():
-            self.words[word] = self.words[base] + self.words[word[len(base):]]
-
-    def _encode_singly(self, words: set[str]) -> None:
-        some = list(words)
-        for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
+                self.letters.update(zip(some, (data[a:b] for a, b in zip(borders, borders[1:]))))
+
+    def _learn_others(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.others[word] = np.array(found.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
