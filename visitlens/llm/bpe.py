@@ -20,14 +20,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .memory import releasing
+
 #: How texts are split before merging: contractions, letters, numbers, other signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CHUNKS = regex.compile(r" (?=\S)")
 LOOSE_SPACE = regex.compile(r" (?:\s|$)")
 
-#: Encodings kept between batches of texts; beyond it they are computed anew.
-MAX_WORDS = 500_000
-MAX_PAIRS = 1_000_000
+#: Encodings kept between groups of texts; beyond it they are computed anew.  Words are only looked up for new chunks, so few are enough.
+MAX_WORDS = 50_000
+MAX_CHUNKS = 300_000
+MAX_PAIRS = 250_000
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 500_000
 
@@ -129,18 +132,19 @@ class ByteBpe:
         ]
         # A space before a visible character always starts a word.
         chunks = [CHUNKS.split(part) if LOOSE_SPACE.search(part) else part.split(" ") for own in parts for part in own[::2]]
-        if len(self.chunks) > MAX_WORDS:
+        if len(self.chunks) > MAX_CHUNKS:
             self.chunks.clear()
         new: set[str] = set()
         for own in chunks:
             new.update(own[1:])
-        new -= self.chunks.keys()
+        # A view of what is known is never subtracted: that would walk through all of it.
+        new = {chunk for chunk in new if chunk not in self.chunks}
         first = [WORDS.findall(own[0]) for own in chunks]
         rest = {chunk: WORDS.findall(" " + chunk) for chunk in new}
         words = {word for own in first for word in own}.union(*rest.values())
         if len(self.words) > MAX_WORDS:
             self.words.clear()
-        self.learn(words - self.words.keys())
+        self.learn([word for word in words if word not in self.words])
         code, chunk_code = self.words.__getitem__, self.chunks.__getitem__
         self.chunks.update((chunk, b"".join(map(code, own))) for chunk, own in rest.items())
         codes = (b"".join(map(code, own)) + b"".join(map(chunk_code, more[1:])) for own, more in zip(first, chunks))
@@ -190,6 +194,7 @@ def map_encoded(docs: DataFrame, make, schema: str, vocabulary_file: str | None
     with open(path, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteBpe(sent.value)
         for batch in batches:

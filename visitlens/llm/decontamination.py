@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .memory import releasing
 from .storage import without_ids
 from .words import NON_WORD, hash_words, mix, row_slices, text_bytes
 
@@ -62,6 +63,7 @@ def find_overlaps(
         block = items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k))
         sent = spark.sparkContext.broadcast(block.select("item_id", "text").toArrow())
 
+        @releasing
         def scan(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             index = SeedIndex(sent.value, min_equal_words, min_share)
             for batch in row_slices(batches):

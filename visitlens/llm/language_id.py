@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .memory import releasing
 from .words import row_slices, text_bytes
 
 UNKNOWN = "und"
@@ -119,6 +120,7 @@ def identify(docs: DataFrame, models: Models) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(models)
 
+    @releasing
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*sent.value, UNKNOWN], object)
         for batch in row_slices(batches):

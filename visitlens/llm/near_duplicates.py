@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import bounded_broadcast
 from .components import connected_components
 from .groups import in_block_pairs, lowest_linked
+from .memory import releasing
 from .storage import stored
 from .words import hash_words, mix, row_slices, shingle_hashes, text_bytes
 
@@ -74,6 +75,7 @@ def _sets(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
 
 
 def _sketcher(shingle_words: int):
+    @releasing
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             sizes, ids, sketches = [], [], []
@@ -247,6 +249,7 @@ def _padded(column: pa.ListArray) -> np.ndarray:
 
 def _links(docs: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Confirm links on full sets within each cluster; enough of them to connect what belongs together."""
+    @releasing
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [values.tobytes() for values in _sets(batch, shingle_words)]

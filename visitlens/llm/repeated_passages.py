@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
 from ..session import partitions
+from .memory import releasing
 from .storage import stored
 from .words import _BASE, _power_tables, mix, row_slices, text_bytes
 
@@ -110,6 +111,7 @@ def _stretches(min_bytes: int):
     """Runs of consecutive windows with the same key: where they start, how many bytes they cover."""
     grams = min_bytes - _GRAM + 1
 
+    @releasing
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, bounds = text_bytes(batch.column("text"))
@@ -173,6 +175,7 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:width - size], values[size - width:]) if width < size else values
 
 
+@releasing
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each stretch."""
     for batch in row_slices(batches):
@@ -296,6 +299,7 @@ def _without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def removal_report(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Per document its bytes, the removed bytes and maximal runs of them, and the digest of what remains."""
+    @releasing
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             rows = []
@@ -319,6 +323,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     A cut keeps characters whole, so a few more bytes than the span's may stay.  Null texts stay null.
     """
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             texts = []
